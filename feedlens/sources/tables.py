@@ -49,3 +49,15 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(table_path(tables_dir, name))
+
+
+def small_values(df: DataFrame, column: str, limit: int = 10_000) -> list:
+    """Distinct values of a configuration column, read on the driver with a size check.
+
+    For configuration tables only (the report's arm list): raises if there
+    are more than ``limit`` values rather than pulling a data-sized list.
+    """
+    rows = df.select(column).distinct().limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"{column}: more than {limit} configured values")
+    return sorted(r[0] for r in rows if r[0] is not None)
