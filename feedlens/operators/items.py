@@ -339,9 +339,11 @@ ITEM_POOL_COUNTS_SQL = (
     + "CAST((SELECT count(*) FROM pool) AS BIGINT) AS after_tag_filter"
 )
 
-ITEM_POOL_REJECTIONS_SQL = (
-    "WITH " + _AUTHORS_CTE + "," + _versions_cte("2018040512") + "," + _pool_cte("20180705120000") + rf""",
-win AS (SELECT * FROM item_log WHERE stat_date >= '2018040512' AND content_id IS NOT NULL),
+def rejections_sql(start: str, as_of: str) -> str:
+    """DuckDB SQL of the pool outcome of every item in the lookback from ``start``."""
+    return (
+        "WITH " + _AUTHORS_CTE + "," + _versions_cte(start) + "," + _pool_cte(as_of) + rf""",
+win AS (SELECT * FROM item_log WHERE stat_date >= '{start}' AND content_id IS NOT NULL),
 flags AS (
   SELECT {_TRIM.format('content_id')} AS content_id,
     bool_or(COALESCE(TRY_CAST({_TRIM.format('status')} AS DOUBLE) = 1, false)) AS pub,
@@ -356,12 +358,21 @@ flags AS (
 SELECT f.content_id,
   CASE WHEN NOT f.pub THEN 'not_published' WHEN NOT f.fld THEN 'missing_fields' WHEN NOT f.tim THEN 'bad_time'
        WHEN EXISTS (SELECT 1 FROM banned b WHERE b.author_id = v.author_id) THEN 'banned_author'
-       WHEN v.publish_time > '20180705120000' THEN 'future'
+       WHEN v.publish_time > '{as_of}' THEN 'future'
        WHEN v.content_id IN (SELECT content_id FROM tag_banned) THEN 'banned_tag'
        ELSE 'in_pool' END AS outcome
 FROM flags f LEFT JOIN versions v ON v.content_id = f.content_id
 """
-)
+    )
+
+
+ITEM_POOL_REJECTIONS_SQL = rejections_sql("2018040512", "20180705120000")
+
+
+def pool_sql(start: str, as_of: str) -> str:
+    """DuckDB SQL of the pool as of ``as_of`` with the lookback from ``start``."""
+    return "WITH " + _AUTHORS_CTE + "," + _versions_cte(start) + "," + _pool_cte(as_of) + "SELECT * FROM pool"
+
 
 ITEM_POOL_DIFF_SQL = (
     "WITH " + _AUTHORS_CTE

@@ -60,10 +60,12 @@ def report_events(raw: DataFrame, day: str | None = None, gate: bool = True) ->
         F.coalesce(name == CLICK_EVENT, F.lit(False)).alias("is_click"),
         F.coalesce(is_dwell, F.lit(False)).alias("is_dwell"),
         F.when(is_dwell, int_part(F.col("event_values")["duration"])).alias("dur"),
+        F.col("event_infos")["_time_"].alias("event_time"),
+        F.col("event_values")["content_id"].alias("content_id"),
     )
 
 
-def arm_metrics(events: DataFrame, keys: list[str] | None = None) -> DataFrame:
+def arm_metrics(events: DataFrame, keys: list[str] | None = None, all_rows: bool = False) -> DataFrame:
     """Exact per-arm and whole-app metrics of :func:`report_events` rows.
 
     Returns one row per ``keys`` and raw arm value (``total`` false) and one
@@ -72,7 +74,9 @@ def arm_metrics(events: DataFrame, keys: list[str] | None = None) -> DataFrame:
     ``dwell_rows``, ``dwell_parsed`` and ``duration`` (NULL if none parsed).
     """
     keys = list(keys or [])
-    relevant = events.where(F.col("is_exp") | F.col("is_click") | F.col("is_dwell"))
+    # Only exposure, click and dwell rows carry metrics; with ``all_rows`` every
+    # key value with any row still gets its (zero) metrics.
+    relevant = events if all_rows else events.where(F.col("is_exp") | F.col("is_click") | F.col("is_dwell"))
     per_device = relevant.groupingSets(
         [[*keys, "arm", "umid"], [*keys, "umid"]], *keys, "arm", "umid"
     ).agg(
