@@ -48,16 +48,18 @@ def encode_action_value(values: Column, value_key: Column, second_key: Column, h
     )
 
 
-def normalize_actions(raw: DataFrame, rules: DataFrame, day: str) -> DataFrame:
-    """Action rows of arrival day ``day``.
+def normalize_actions(raw: DataFrame, rules: DataFrame, day: str | None, keep_day: bool = False) -> DataFrame:
+    """Action rows of arrival day ``day`` (every day if None).
 
     Keeps rows whose ``stat_date`` starts with ``day``, whose client passes the
     text version gate, that have a device (``_umid_``) and whose
     ``content_id`` is a non-zero number. No deduplication: repeats stay.
+    With ``keep_day`` the arrival day is kept as a bigint ``stat_date``.
     """
     values = F.col("event_values")
+    on_day = F.lit(True) if day is None else F.col("stat_date").startswith(day)
     kept = raw.where(
-        F.col("stat_date").startswith(day)
+        on_day
         & version_gate(F.col("pkg_ver"))
         & F.col("platform")["_umid_"].isNotNull()
         & is_nonzero_number(values["content_id"])
@@ -67,6 +69,7 @@ def normalize_actions(raw: DataFrame, rules: DataFrame, day: str) -> DataFrame:
         values["content_id"].alias("content_id"),
         F.col("event_infos")["_name_"].alias("actions"),
         values.alias("event_values"),
+        F.substring("stat_date", 1, 8).cast("bigint").alias("stat_date"),
     )
     r = rules.select(
         F.col("event_name").alias("rule_event"),
@@ -83,6 +86,7 @@ def normalize_actions(raw: DataFrame, rules: DataFrame, day: str) -> DataFrame:
         encode_action_value(
             F.col("event_values"), F.col("value_key"), F.col("second_key"), F.col("rule_event").isNotNull()
         ).alias("actions_value"),
+        *(["stat_date"] if keep_day else []),
     )
 
 

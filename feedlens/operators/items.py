@@ -50,7 +50,11 @@ def author_rank(c_status: Column, c_time: Column) -> Column:
 
 def latest_author_status(author_status: DataFrame) -> DataFrame:
     """Newest valid status row per trimmed author id."""
-    rows = valid_author_rows(author_status)
+    return reduce_author_status(valid_author_rows(author_status))
+
+
+def reduce_author_status(rows: DataFrame) -> DataFrame:
+    """Keep the winning row per author of validated status rows (an idempotent maximum)."""
     best = rows.groupBy("author_id").agg(
         F.max(author_rank(F.col("author_status"), F.col("update_time"))).alias("best")
     )
@@ -103,10 +107,25 @@ def version_rank() -> Column:
     return F.struct(*[F.col(c) for c in order])
 
 
+def reduce_versions(normalised: DataFrame) -> DataFrame:
+    """Keep the winning row per ``content_id`` of already normalised versions.
+
+    The choice is a maximum, so it is associative, commutative and
+    idempotent: merging batches in any order, or replaying one, gives the
+    same result.
+    """
+    best = normalised.groupBy("content_id").agg(F.max(version_rank()).alias("v"))
+    return best.select("content_id", *[F.col(f"v.{c}").alias(c) for c in ITEM_COLUMNS[1:]])
+
+
+def normalised_versions(rows: DataFrame) -> DataFrame:
+    """Item log rows that are valid published versions, in the pool's column form."""
+    return _normalised_versions(rows)
+
+
 def newest_versions(rows: DataFrame) -> DataFrame:
     """One row per trimmed ``content_id``: the winning valid published version."""
-    best = _normalised_versions(rows).groupBy("content_id").agg(F.max(version_rank()).alias("v"))
-    return best.select("content_id", *[F.col(f"v.{c}").alias(c) for c in ITEM_COLUMNS[1:]])
+    return reduce_versions(_normalised_versions(rows))
 
 
 def latest_item_versions(item_log: DataFrame, as_of: str | None, day_offset: int = 0, month_offset: int = -3) -> DataFrame:
@@ -321,6 +340,8 @@ ITEM_LOOKBACK_WINDOW_SQL = "SELECT * FROM item_log WHERE stat_date >= '201804051
 
 LATEST_ITEM_VERSIONS_SQL = "WITH " + _versions_cte("2018040512") + "SELECT * FROM versions"
 
+ITEM_VERSION_MERGE_SQL = "WITH " + _versions_cte(None) + "SELECT * FROM versions"
+
 ITEM_TAGS_SQL = "WITH " + _versions_cte("2018040512") + "SELECT * FROM tags"
 
 BANNED_TAG_ITEMS_SQL = "WITH " + _versions_cte("2018040512") + """

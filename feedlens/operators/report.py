@@ -73,11 +73,22 @@ def arm_metrics(events: DataFrame, keys: list[str] | None = None, all_rows: bool
     ``exp_rows``, ``pv``, ``pv_device``, ``click_rows``, ``uv``, ``uv_device``,
     ``dwell_rows``, ``dwell_parsed`` and ``duration`` (NULL if none parsed).
     """
+    return combine_device_counters(device_counters(events, keys, all_rows), keys)
+
+
+def device_counters(events: DataFrame, keys: list[str] | None = None, all_rows: bool = False) -> DataFrame:
+    """Stage one of :func:`arm_metrics`: row counters per keys, arm and device.
+
+    Rows per ``(keys, arm, umid)`` plus, through a grouping set, per
+    ``(keys, umid)`` with ``total`` true. Counters of separate batches of
+    rows can be unioned and combined later, which is how the streaming
+    report keeps exact device counts.
+    """
     keys = list(keys or [])
     # Only exposure, click and dwell rows carry metrics; with ``all_rows`` every
     # key value with any row still gets its (zero) metrics.
     relevant = events if all_rows else events.where(F.col("is_exp") | F.col("is_click") | F.col("is_dwell"))
-    per_device = relevant.groupingSets(
+    return relevant.groupingSets(
         [[*keys, "arm", "umid"], [*keys, "umid"]], *keys, "arm", "umid"
     ).agg(
         (F.grouping("arm") == 1).alias("total"),
@@ -87,8 +98,22 @@ def arm_metrics(events: DataFrame, keys: list[str] | None = None, all_rows: bool
         F.count("dur").alias("dwell_parsed"),
         F.sum("dur").alias("dur_sum"),
     )
+
+
+def combine_device_counters(counters: DataFrame, keys: list[str] | None = None, merge_batches: bool = False) -> DataFrame:
+    """Stage two of :func:`arm_metrics`: sum counters and count devices per keys and arm.
+
+    With ``merge_batches`` the counters of one device from several batches
+    are summed first.
+    """
+    keys = list(keys or [])
+    if merge_batches:
+        counters = counters.groupBy(*keys, "total", "arm", "umid").agg(
+            *[F.sum(c).alias(c) for c in ("exp_rows", "click_rows", "dwell_rows", "dwell_parsed")],
+            F.sum("dur_sum").alias("dur_sum"),
+        )
     has_dev = F.col("umid").isNotNull()
-    return per_device.groupBy(*keys, "total", "arm").agg(
+    return counters.groupBy(*keys, "total", "arm").agg(
         F.sum("exp_rows").alias("exp_rows"),
         F.coalesce(F.sum(F.when(has_dev, F.col("exp_rows"))), F.lit(0)).alias("pv"),
         F.count_if(has_dev & (F.col("exp_rows") > 0)).alias("pv_device"),

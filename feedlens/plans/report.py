@@ -92,7 +92,10 @@ def report_backfill(
     report = R.report_by_day(raw, arms, days)
     # One scan and one write for the whole range: every day of the range has
     # its six rows, so a dynamic overwrite replaces exactly those days.
-    overwrite_present_partitions(report.select(*R.REPORT_COLUMNS, "stat_date"), location, one_file_per_partition=True)
+    overwrite_present_partitions(
+        report.select(*R.REPORT_COLUMNS, F.col("stat_date").cast("bigint").alias("stat_date")),
+        location, one_file_per_partition=True,
+    )
     back = read_partitioned(spark, location, REPORT_SCHEMA)
     return back.where(F.col("stat_date").between(int(first), int(last))).select(
         "stat_date", *R.REPORT_COLUMNS

@@ -33,15 +33,22 @@ def ensure_table(
     spark: SparkSession,
     location: str,
     schema: T.StructType,
-    partition_col: str = "stat_date",
+    partition_col: str | list[str] = "stat_date",
     fmt: str = "parquet",
 ) -> str:
-    """Register (creating if absent) a table at ``location`` partitioned by a bigint column."""
+    """Register (creating if absent) a table at ``location`` with the given partition columns.
+
+    ``schema`` holds the data columns and, optionally, the partition columns;
+    a partition column missing from it is a ``BIGINT``.
+    """
+    parts = [partition_col] if isinstance(partition_col, str) else list(partition_col)
     name = table_name_for(location)
-    data = T.StructType([f for f in schema.fields if f.name != partition_col])
+    types = {f.name: f.dataType.simpleString() for f in schema.fields}
+    data = T.StructType([f for f in schema.fields if f.name not in parts])
+    part_ddl = ", ".join(f"`{p}` {types.get(p, 'bigint').upper()}" for p in parts)
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS `{name}` ({_ddl(data)}, `{partition_col}` BIGINT) "
-        f"USING {fmt} PARTITIONED BY (`{partition_col}`) LOCATION '{_quote_path(location)}'"
+        f"CREATE TABLE IF NOT EXISTS `{name}` ({_ddl(data)}, {part_ddl}) "
+        f"USING {fmt} PARTITIONED BY ({', '.join(f'`{p}`' for p in parts)}) LOCATION '{_quote_path(location)}'"
     )
     return name
 
@@ -81,21 +88,22 @@ def overwrite_partition(
 
 
 def overwrite_present_partitions(
-    df: DataFrame, location: str, partition_col: str = "stat_date", fmt: str = "parquet",
+    df: DataFrame, location: str, partition_col: str | list[str] = "stat_date", fmt: str = "parquet",
     one_file_per_partition: bool = False,
 ) -> str:
     """Replace every partition that ``df`` has rows for, in one write; others stay.
 
     Use it when each partition written is known to be non-empty (a report has
-    rows for every day it covers); to empty a partition use
-    :func:`overwrite_partition`.
+    rows for every day it covers, a micro-batch owns its batch partition); to
+    empty a partition use :func:`overwrite_partition`.
     """
     spark = df.sparkSession
-    data_cols = [c for c in df.columns if c != partition_col]
-    ordered = df.select(*data_cols, df[partition_col].cast("bigint").alias(partition_col))
+    parts = [partition_col] if isinstance(partition_col, str) else list(partition_col)
+    data_cols = [c for c in df.columns if c not in parts]
+    ordered = df.select(*data_cols, *parts)
     if one_file_per_partition:
-        ordered = ordered.repartition(partition_col)
-    name = ensure_table(spark, location, ordered.schema, partition_col, fmt)
+        ordered = ordered.repartition(*parts)
+    name = ensure_table(spark, location, ordered.schema, parts, fmt)
     ordered.write.option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True)
     return name
 

@@ -43,12 +43,27 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def _is_dir(spark: SparkSession, location: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(path) and fs.getFileStatus(path).isDirectory())
+
+
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read input table ``name`` as a file stream with its declared schema."""
+    """Read input table ``name`` as a file stream with its declared schema.
+
+    A table stored as a folder of files is streamed as that folder (new files
+    are new input); a table stored as one file is streamed from its parent
+    folder, restricted to that file name.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(tables_dir, name))
+    path = table_path(tables_dir, name)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", path.rsplit("/", 1)[1]).parquet(tables_dir)
 
 
 def small_values(df: DataFrame, column: str, limit: int = 10_000) -> list:
