@@ -58,15 +58,24 @@ def author_status_merge(
     return read_current(spark, location, AUTHOR_STATE_SCHEMA)
 
 
+def _batch_days(batch_id: str) -> list[str]:
+    """Days covered by a merge batch id ``first-last`` (or a single day)."""
+    first, _, last = batch_id.partition("-")
+    return day_range(first, last or first)
+
+
 def item_version_merge(
     spark: SparkSession, tables_dir: str, first: str = "20180101", last: str = "20180708",
-    location: str | None = None,
+    location: str | None = None, days_per_snapshot: int = 7,
 ) -> DataFrame:
-    """Merge the item log into the current version table one arrival day at a time.
-
-    Days already merged (a complete snapshot exists for them) are skipped, so
-    a restart resumes at the first unmerged day; days without rows change
-    nothing and are not written.
+    """Merge the item log into the current version table by arrival day.
+
+    Pending days are merged in order, up to ``days_per_snapshot`` consecutive
+    days per stored snapshot (1 gives one snapshot per day). A snapshot is
+    the atomic unit of progress: after a stop the next run resumes at the
+    first day not covered by a complete snapshot. Because the merge keeps the
+    winning version under a total order, the table is the same whatever the
+    grouping of days, and replaying a day changes nothing.
     """
     location = location or run_dir(spark, "item_versions_current")
     item_log = read_table(spark, tables_dir, "item_log")
@@ -79,12 +88,17 @@ def item_version_merge(
         & (F.length(digits_only(F.col("publish_time"))) >= 10) & (F.length(digits_only(F.col("update_time"))) >= 10)
     )
     present = set(small_values(in_range, "day", limit=len(days)))
-    done = merged_batches(spark, location)
-    for d in days:
-        if d in done or d not in present:
+    done = {d for b in merged_batches(spark, location) for d in _batch_days(b)}
+    pending = [d for d in days if d not in done]
+    for k in range(0, len(pending), max(1, days_per_snapshot)):
+        chunk = pending[k:k + max(1, days_per_snapshot)]
+        with_rows = [d for d in chunk if d in present]
+        if not with_rows:
             continue
-        batch = I.normalised_versions(item_log.where(F.col("stat_date").startswith(d)))
-        merge_item_batch(spark, location, d, batch)
+        on_days = F.substring("stat_date", 1, 8).isin(*with_rows)
+        batch = I.normalised_versions(item_log.where(on_days))
+        batch_id = chunk[0] if len(chunk) == 1 else f"{chunk[0]}-{chunk[-1]}"
+        merge_item_batch(spark, location, batch_id, batch)
     return read_current(spark, location, ITEM_STATE_SCHEMA)
 
 
