@@ -104,7 +104,11 @@ def overwrite_present_partitions(
     if one_file_per_partition:
         ordered = ordered.repartition(*parts)
     name = ensure_table(spark, location, ordered.schema, parts, fmt)
-    ordered.write.option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True)
+    # A write to the table's path honours the per-write dynamic overwrite mode
+    # (the session-wide default stays untouched).
+    ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).format(
+        fmt
+    ).save(location)
     return name
 
 
