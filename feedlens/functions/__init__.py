@@ -14,6 +14,7 @@ from feedlens.functions.columns import (
     is_nonzero_number,
     numeric_version_gate,
     strip_control,
+    version_filter,
     version_gate,
 )
 from feedlens.functions.dates import day_range, lookback_start, shift_hour_text, valid_day
@@ -36,5 +37,6 @@ __all__ = [
     "shift_hour_text",
     "strip_control",
     "valid_day",
+    "version_filter",
     "version_gate",
 ]

@@ -46,6 +46,15 @@ def version_gate(pkg_ver: Column, minimum: str = MIN_CLIENT_VERSION) -> Column:
     return F.coalesce(pkg_ver >= F.lit(minimum), F.lit(False))
 
 
+def version_filter(pkg_ver: Column, minimum: str = MIN_CLIENT_VERSION) -> Column:
+    """The text version gate as a plain comparison, for ``where`` clauses.
+
+    Equivalent to :func:`version_gate` as a filter (NULL rows drop either
+    way), and simple enough for Spark to push into the Parquet scan.
+    """
+    return pkg_ver >= F.lit(minimum)
+
+
 def numeric_version_gate(pkg_ver: Column, minimum: str = MIN_CLIENT_VERSION) -> Column:
     """Compare dotted integer versions part by part, a missing part counting as 0.
 

@@ -16,7 +16,7 @@ from feedlens.functions.columns import (
     CLICK_EVENT,
     EXPOSURE_EVENTS,
     is_nonzero_number,
-    version_gate,
+    version_filter,
 )
 
 ACTION_COLUMNS = ["imei", "algo_v", "content_id", "actions", "actions_value"]
@@ -60,7 +60,7 @@ def normalize_actions(raw: DataFrame, rules: DataFrame, day: str | None, keep_da
     on_day = F.lit(True) if day is None else F.col("stat_date").startswith(day)
     kept = raw.where(
         on_day
-        & version_gate(F.col("pkg_ver"))
+        & version_filter(F.col("pkg_ver"))
         & F.col("platform")["_umid_"].isNotNull()
         & is_nonzero_number(values["content_id"])
     ).select(

@@ -18,6 +18,7 @@ from feedlens.functions.columns import (
     int_part,
     numeric_version_gate,
     strip_control,
+    version_filter,
     version_gate,
 )
 
@@ -149,7 +150,7 @@ def reason_counts(classified: DataFrame, keys: list[str] | None = None) -> DataF
 def dwell_by_page(raw: DataFrame, day: str) -> DataFrame:
     """Stays, devices and dwell time per page name (as given) on a day, version-gated."""
     rows = raw.where(
-        F.col("stat_date").startswith(day) & version_gate(F.col("pkg_ver"))
+        F.col("stat_date").startswith(day) & version_filter(F.col("pkg_ver"))
         & (F.col("event_infos")["_name_"] == DWELL_EVENT)
     ).select(
         F.col("event_values")["page_name"].alias("page_name"),
@@ -166,7 +167,7 @@ def dwell_rows(raw: DataFrame, day: str) -> DataFrame:
     """Version-gated dwell rows of the report's pages on a day, with parsed duration."""
     name = F.col("event_infos")["_name_"]
     return raw.where(
-        F.col("stat_date").startswith(day) & version_gate(F.col("pkg_ver"))
+        F.col("stat_date").startswith(day) & version_filter(F.col("pkg_ver"))
         & (name == DWELL_EVENT) & F.col("event_values")["page_name"].isin(*DWELL_PAGES)
     ).select(
         F.col("event_values")["page_name"].alias("page_name"),

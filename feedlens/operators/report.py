@@ -27,7 +27,7 @@ from feedlens.functions.columns import (
     EXPOSURE_EVENTS,
     day_of,
     int_part,
-    version_gate,
+    version_filter,
 )
 
 APP = "app"
@@ -48,7 +48,7 @@ def report_events(raw: DataFrame, day: str | None = None, gate: bool = True) ->
     if day is not None:
         cond = F.col("stat_date").startswith(day)
     if gate:
-        cond = cond & version_gate(F.col("pkg_ver"))
+        cond = cond & version_filter(F.col("pkg_ver"))
     name = F.col("event_infos")["_name_"]
     page = F.col("event_values")["page_name"]
     is_dwell = (name == DWELL_EVENT) & page.isin(*DWELL_PAGES)

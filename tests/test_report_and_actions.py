@@ -1,7 +1,6 @@
 """Report and action table on a small hand-built day, including odd rows."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from feedlens.operators import actions as A
 from feedlens.operators import report as R
