@@ -174,6 +174,12 @@ def banned_tag_items(versions: DataFrame, ban_list: DataFrame) -> DataFrame:
     return hits.groupBy("content_id").agg(F.array_sort(F.collect_set("tag_id")).alias("banned_tag_ids"))
 
 
+def drop_banned_tags(versions: DataFrame, ban_list: DataFrame) -> DataFrame:
+    """Versions without any well-formed tag entry whose id is banned (an anti-join)."""
+    flagged = banned_tag_items(versions, ban_list).select("content_id")
+    return versions.join(flagged, "content_id", "left_anti")
+
+
 def _pool_candidates(versions: DataFrame, banned: DataFrame, as_of: str, ban_list: DataFrame) -> DataFrame:
     """Versions left after the author and future checks, flagged for banned tags."""
     allowed = versions.join(banned, "author_id", "left_anti").where(F.col("publish_time") <= F.lit(as_of))
