@@ -165,6 +165,28 @@ def arm_ctr_trend(raw: DataFrame, arms: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- recommendations
 
 
+def with_row_index(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
+    """Add a 1-based global row number in ``order``, computed without a single-task window.
+
+    The rows are range-partitioned and sorted by Spark; each row's number is
+    its position inside its partition plus the number of rows in the
+    partitions before it (a tiny per-partition count). The sorted input is
+    checkpointed first so both passes see the same partitioning.
+    """
+    sorted_rows = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).withColumn(
+        "_mid", F.monotonically_increasing_id()
+    ).checkpoint()
+    sizes = sorted_rows.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per partition: the window orders a few hundred rows at most.
+    offsets = sizes.select(
+        "_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset")
+    )
+    within = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
+    return sorted_rows.join(offsets, "_pid").select(
+        *df.columns, (F.col("_offset") + within + 1).alias(name)
+    )
+
+
 def training_ratings(ratings: DataFrame) -> DataFrame:
     """Ratings summed per device and item over events and days."""
     return ratings.groupBy("imei", "item_id").agg(F.sum("rating").alias("rating"))
@@ -173,8 +195,7 @@ def training_ratings(ratings: DataFrame) -> DataFrame:
 def popularity(train: DataFrame) -> DataFrame:
     """Items ranked by their total training rating (ties by id), rank 1 first."""
     pop = train.groupBy("item_id").agg(F.sum("rating").alias("pop"))
-    # The window orders the item catalogue, one row per item.
-    return pop.select("item_id", "pop", F.row_number().over(Window.orderBy(F.col("pop").desc(), "item_id")).alias("rank"))
+    return with_row_index(pop, [F.col("pop").desc(), F.col("item_id")], "rank")
 
 
 def _top_unrated(candidates: DataFrame, train: DataFrame, k: int, score: str) -> DataFrame:
@@ -197,11 +218,11 @@ def fit_factors(train: DataFrame, seed: int = 7) -> tuple[DataFrame, DataFrame]:
 
     Returns ``(imei, uf)`` and ``(item_id, if)`` factor tables.
     """
-    ids_u = train.select("imei").distinct()
-    ids_i = train.select("item_id").distinct()
-    # ALS needs int ids: dense ranks over the id text (one row per device / item).
-    ids_u = ids_u.withColumn("u", F.dense_rank().over(Window.orderBy("imei")) - 1)
-    ids_i = ids_i.withColumn("i", F.dense_rank().over(Window.orderBy("item_id")) - 1)
+    # ALS needs int ids: number the distinct ids in text order, distributed.
+    ids_u = with_row_index(train.select("imei").distinct(), [F.col("imei")], "u").withColumn("u", F.col("u").cast("int"))
+    ids_i = with_row_index(train.select("item_id").distinct(), [F.col("item_id")], "i").withColumn(
+        "i", F.col("i").cast("int")
+    )
     data = train.join(ids_u, "imei").join(ids_i, "item_id").select("u", "i", F.log1p("rating").alias("r"))
     als = ALS(
         userCol="u", itemCol="i", ratingCol="r", implicitPrefs=True, rank=16, maxIter=10,
