@@ -8,15 +8,22 @@ folder: on a cluster every executor must see them.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by the session; raise if the cluster names none."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
+    """The shared folder named by the session.
+
+    On a cluster the session must name one (``spark.checkpoint.dir``); in
+    local mode, where every task runs on this machine, a missing setting is
+    filled with a new temporary folder, also used for checkpoints.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="feedlens-local-"))
         base = spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError(
