@@ -296,3 +296,63 @@ SELECT name, pv, pv_device, uv, uv_device, duration,
 FROM d
 ORDER BY seq NULLS LAST
 """
+
+
+def report_by_day_sql(days_sql: str, stat_date_first: bool = True) -> str:
+    """DuckDB SQL of the daily report for each day listed by ``days_sql`` (one ``day`` column)."""
+    cols = "name, pv, pv_device, uv, uv_device, duration, pv_ctr, uv_ctr, duration_pp"
+    select = f"CAST(day AS BIGINT) AS stat_date, {cols}" if stat_date_first else f"{cols}, CAST(day AS BIGINT) AS stat_date"
+    return rf"""
+WITH days AS ({days_sql}),
+ev AS (
+  SELECT substr(stat_date, 1, 8) AS day, platform['_umid_'] AS u, event_infos['_name_'] AS n,
+         event_values['algoVersion'] AS arm, event_values['page_name'] AS page,
+         TRY_CAST(regexp_extract(event_values['duration'], '^\s*([+-]?\d+)(\.\d*)?\s*$', 1) AS BIGINT) AS dur
+  FROM raw_events
+  WHERE pkg_ver >= '1.0.7' AND substr(stat_date, 1, 8) IN (SELECT day FROM days)
+),
+names AS (SELECT arm AS name, seq, false AS total FROM report_arms UNION ALL SELECT 'app', NULL, true),
+grid AS (SELECT * FROM days, names),
+m AS (
+  SELECT g.day, g.name, g.total,
+    count(*) FILTER (WHERE ev.n IN ('content_exposure', 'channel_item_exposure')) AS exp_rows,
+    count(ev.u) FILTER (WHERE ev.n IN ('content_exposure', 'channel_item_exposure')) AS pv,
+    count(DISTINCT ev.u) FILTER (WHERE ev.n IN ('content_exposure', 'channel_item_exposure')) AS pv_device,
+    count(*) FILTER (WHERE ev.n = 'content_click') AS click_rows,
+    count(ev.u) FILTER (WHERE ev.n = 'content_click') AS uv,
+    count(DISTINCT ev.u) FILTER (WHERE ev.n = 'content_click') AS uv_device,
+    count(ev.dur) FILTER (WHERE ev.n = 'page_stay_time'
+      AND ev.page IN ('page_main_command', 'Page_video_details', 'Page_graphic_details')) AS dur_n,
+    sum(ev.dur) FILTER (WHERE ev.n = 'page_stay_time'
+      AND ev.page IN ('page_main_command', 'Page_video_details', 'Page_graphic_details')) AS dur_sum
+  FROM grid g LEFT JOIN ev ON ev.day = g.day AND (g.total OR ev.arm = g.name)
+  GROUP BY g.day, g.name, g.total
+),
+d AS (
+  SELECT day, name,
+    CAST(CASE WHEN exp_rows > 0 THEN pv WHEN total THEN 0 ELSE -1 END AS BIGINT) AS pv,
+    CAST(CASE WHEN exp_rows > 0 THEN pv_device WHEN total THEN 0 ELSE -1 END AS BIGINT) AS pv_device,
+    CAST(CASE WHEN click_rows > 0 THEN uv WHEN total THEN 0 ELSE -1 END AS BIGINT) AS uv,
+    CAST(CASE WHEN click_rows > 0 THEN uv_device WHEN total THEN 0 ELSE -1 END AS BIGINT) AS uv_device,
+    CAST(CASE WHEN dur_n > 0 THEN dur_sum ELSE -1 END AS BIGINT) AS duration
+  FROM m
+),
+r AS (
+  SELECT day, name, pv, pv_device, uv, uv_device, duration,
+    CAST(uv AS DOUBLE) / NULLIF(pv, 0) AS pv_ctr,
+    CAST(uv_device AS DOUBLE) / NULLIF(pv_device, 0) AS uv_ctr,
+    CAST(duration AS DOUBLE) / NULLIF(pv_device, 0) AS duration_pp
+  FROM d
+)
+SELECT {select} FROM r
+"""
+
+
+# DuckDB SQL of the report for 2018-06-25 to 2018-07-08, for two stored days, and for every arrival day.
+REPORT_BACKFILL_SQL = report_by_day_sql(
+    "SELECT strftime(DATE '2018-06-25' + CAST(i AS INTEGER), '%Y%m%d') AS day FROM range(14) t(i)"
+)
+REPORT_PARTITION_RERUN_SQL = report_by_day_sql(
+    "SELECT * FROM (VALUES ('20180701'), ('20180702')) t(day)", stat_date_first=False
+)
+STREAM_DAILY_REPORT_SQL = report_by_day_sql("SELECT DISTINCT substr(stat_date, 1, 8) AS day FROM raw_events")

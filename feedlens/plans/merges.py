@@ -162,3 +162,25 @@ def daily_batch_run(
     # One record per job: a fresh rerun stores the same partitions again, so
     # any complete record of a job holds the same row count.
     return spark.read.schema(RECORD_SCHEMA).parquet(*records.values()).orderBy(order)
+
+
+def _daily_batch_sql() -> str:
+    from feedlens.operators.actions import _ACTIONS_CTE
+    from feedlens.operators.interactions import _user_events_cte
+    from feedlens.operators.items import pool_sql
+
+    ratings = "WITH " + _user_events_cte("stat_date LIKE '20180702%'") + (
+        "SELECT DISTINCT imei, content_id, event_name FROM user_events"
+    )
+    return f"""
+SELECT 'action_table_build' AS job, CAST(20180702 AS BIGINT) AS stat_date,
+  CAST((SELECT count(*) FROM (WITH {_ACTIONS_CTE} SELECT * FROM actions)) AS BIGINT) AS rows
+UNION ALL SELECT 'daily_ab_report', 20180702, 6
+UNION ALL SELECT 'item_pool_build', 20180702,
+  CAST((SELECT count(*) FROM ({pool_sql("2018040223", "20180702235959")})) AS BIGINT)
+UNION ALL SELECT 'user_item_rating_build', 20180702, CAST((SELECT count(*) FROM ({ratings})) AS BIGINT)
+"""
+
+
+# DuckDB SQL of the rows each job of the 20180702 batch stores.
+DAILY_BATCH_RUN_SQL = _daily_batch_sql()
