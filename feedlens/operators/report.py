@@ -356,3 +356,40 @@ REPORT_PARTITION_RERUN_SQL = report_by_day_sql(
     "SELECT * FROM (VALUES ('20180701'), ('20180702')) t(day)", stat_date_first=False
 )
 STREAM_DAILY_REPORT_SQL = report_by_day_sql("SELECT DISTINCT substr(stat_date, 1, 8) AS day FROM raw_events")
+
+
+def _part_sql(metric_sql: str) -> str:
+    return rf"""
+WITH ev AS (
+  SELECT platform['_umid_'] AS u, event_infos['_name_'] AS n, event_values['algoVersion'] AS arm,
+         event_values['page_name'] AS page,
+         TRY_CAST(regexp_extract(event_values['duration'], '^\s*([+-]?\d+)(\.\d*)?\s*$', 1) AS BIGINT) AS dur
+  FROM raw_events WHERE stat_date LIKE '20180702%' AND pkg_ver >= '1.0.7'
+),
+names AS (SELECT arm AS name, false AS total FROM report_arms UNION ALL SELECT 'app', true),
+m AS (
+  SELECT nm.name, nm.total, {metric_sql}
+  FROM names nm LEFT JOIN ev ON nm.total OR ev.arm = nm.name
+  GROUP BY nm.name, nm.total
+)
+SELECT * EXCLUDE (total, rows_) FROM m WHERE total OR rows_ > 0
+"""
+
+
+_EXP = "ev.n IN ('content_exposure', 'channel_item_exposure')"
+_DWELL = "ev.n = 'page_stay_time' AND ev.page IN ('page_main_command', 'Page_video_details', 'Page_graphic_details')"
+
+# DuckDB SQL of the report's three parts for 20180702.
+EXPOSURE_STATS_SQL = _part_sql(
+    f"CAST(count(ev.u) FILTER (WHERE {_EXP}) AS BIGINT) AS pv, "
+    f"CAST(count(DISTINCT ev.u) FILTER (WHERE {_EXP}) AS BIGINT) AS pv_device, "
+    f"count(*) FILTER (WHERE {_EXP}) AS rows_"
+)
+CLICK_STATS_SQL = _part_sql(
+    "CAST(count(ev.u) FILTER (WHERE ev.n = 'content_click') AS BIGINT) AS uv, "
+    "CAST(count(DISTINCT ev.u) FILTER (WHERE ev.n = 'content_click') AS BIGINT) AS uv_device, "
+    "count(*) FILTER (WHERE ev.n = 'content_click') AS rows_"
+)
+DWELL_STATS_SQL = _part_sql(
+    f"CAST(sum(ev.dur) FILTER (WHERE {_DWELL}) AS BIGINT) AS duration, count(*) FILTER (WHERE {_DWELL}) AS rows_"
+)
