@@ -248,3 +248,113 @@ SELECT arm, CAST(count(*) AS BIGINT) AS devices, CAST(count(*) FILTER (WHERE s.k
   (count(*) FILTER (WHERE s.k > 1))::DOUBLE / count(*) AS share
 FROM p JOIN s USING (u) GROUP BY arm
 """
+
+
+def position_band(position: Column) -> Column:
+    """Exposure position band: 1-5, 6-10, 11-20, 21-50, 51+, or unknown."""
+    return (
+        F.when(position.isNull() | (position < 1), "unknown")
+        .when(position <= 5, "1-5")
+        .when(position <= 10, "6-10")
+        .when(position <= 20, "11-20")
+        .when(position <= 50, "21-50")
+        .otherwise("51+")
+    )
+
+
+def position_ctr(raw: DataFrame, arms: DataFrame, day: str) -> DataFrame:
+    """Share of exposed (device, item) pairs that are clicked, by position band and arm.
+
+    An exposure example is a distinct (arm, device, item) over the day's
+    gated exposure rows, at its best (smallest) position; it is clicked when
+    a gated click of the same device and item exists that day. Rows: each
+    configured arm and ``app`` per band that has examples.
+    """
+    ev = report_events(raw, day).where(F.col("umid").isNotNull() & F.col("content_id").isNotNull())
+    exposures = ev.where("is_exp").select("arm", "umid", "content_id", "position")
+    examples = exposures.groupBy("arm", "umid", "content_id").agg(F.min("position").alias("position"))
+    clicked = ev.where("is_click").select("umid", "content_id").distinct().withColumn("clicked", F.lit(True))
+    j = examples.join(clicked, ["umid", "content_id"], "left").select(
+        "arm", "umid", "content_id", position_band(F.col("position")).alias("band"),
+        F.coalesce("clicked", F.lit(False)).alias("clicked"),
+    )
+    # The app row counts each (device, item) once, at its best position over all arms.
+    app = examples.groupBy("umid", "content_id").agg(F.min("position").alias("position")).join(
+        clicked, ["umid", "content_id"], "left"
+    ).select(
+        F.lit(APP).alias("name"), position_band(F.col("position")).alias("band"),
+        F.coalesce("clicked", F.lit(False)).alias("clicked"),
+    )
+    listed = j.join(arms.select("arm"), "arm", "left_semi").select(F.col("arm").alias("name"), "band", "clicked")
+    m = listed.unionByName(app).groupBy("name", "band").agg(
+        F.count(F.lit(1)).alias("examples"), F.count_if("clicked").alias("clicked")
+    )
+    return m.select("name", "band", "examples", "clicked", _ratio(F.col("clicked"), F.col("examples")).alias("ctr"))
+
+
+def arm_next_day_return(raw: DataFrame, arms: DataFrame, day: str, next_day: str) -> DataFrame:
+    """Devices exposed under each arm on ``day`` and the share seen again on ``next_day``.
+
+    A device returns when any gated row of ``next_day`` (by arrival day)
+    carries its ``_umid_``. One row per configured arm and ``app``.
+    """
+    exposed = report_events(raw, day).where(F.col("is_exp") & F.col("umid").isNotNull())
+    pairs = exposed.groupingSets([["arm", "umid"], ["umid"]], "arm", "umid").agg(
+        (F.grouping("arm") == 1).alias("total")
+    )
+    back = report_events(raw, next_day).where(F.col("umid").isNotNull()).select("umid").distinct().withColumn(
+        "returned", F.lit(True)
+    )
+    flagged = pairs.join(back, "umid", "left")
+    m = _named(flagged.groupBy("total", "arm").agg(
+        F.count(F.lit(1)).alias("devices"), F.count_if(F.col("returned").isNotNull()).alias("returned")
+    ))
+    j = report_names(arms).join(m, ["name", "total"], "left")
+    return j.orderBy(F.col("seq").asc_nulls_last()).select(
+        "name", c("devices"), c("returned"), _ratio(F.coalesce("returned", F.lit(0)), F.col("devices")).alias("share")
+    )
+
+
+# DuckDB SQL stating the two queries above for 20180702 (next day 20180703).
+POSITION_CTR_SQL = f"""
+WITH ev AS (
+  SELECT event_values['algoVersion'] AS arm, platform['_umid_'] AS u, event_values['content_id'] AS c,
+         event_infos['_name_'] AS n, TRY_CAST(event_values['position'] AS INTEGER) AS pos
+  FROM raw_events WHERE {_GATED.format(day='20180702')}
+    AND platform['_umid_'] IS NOT NULL AND event_values['content_id'] IS NOT NULL
+), ex AS (
+  SELECT arm, u, c, min(pos) AS pos FROM ev WHERE n IN ('content_exposure', 'channel_item_exposure') GROUP BY 1, 2, 3
+), clk AS (SELECT DISTINCT u, c FROM ev WHERE n = 'content_click'),
+lab AS (
+  SELECT arm AS name, pos, EXISTS (SELECT 1 FROM clk WHERE clk.u = ex.u AND clk.c = ex.c) AS clicked
+  FROM ex WHERE arm IN (SELECT arm FROM report_arms)
+  UNION ALL
+  SELECT 'app', min(pos), bool_or(EXISTS (SELECT 1 FROM clk WHERE clk.u = ex.u AND clk.c = ex.c)) FROM ex GROUP BY u, c
+), b AS (
+  SELECT name, clicked,
+    CASE WHEN pos IS NULL OR pos < 1 THEN 'unknown' WHEN pos <= 5 THEN '1-5' WHEN pos <= 10 THEN '6-10'
+         WHEN pos <= 20 THEN '11-20' WHEN pos <= 50 THEN '21-50' ELSE '51+' END AS band
+  FROM lab
+)
+SELECT name, band, CAST(count(*) AS BIGINT) AS examples, CAST(count(*) FILTER (WHERE clicked) AS BIGINT) AS clicked,
+  (count(*) FILTER (WHERE clicked))::DOUBLE / count(*) AS ctr
+FROM b GROUP BY 1, 2
+"""
+
+ARM_NEXT_DAY_RETURN_SQL = f"""
+WITH ex AS (
+  SELECT DISTINCT event_values['algoVersion'] AS arm, platform['_umid_'] AS u
+  FROM raw_events WHERE {_GATED.format(day='20180702')} AND {_EXP} AND platform['_umid_'] IS NOT NULL
+), nxt AS (
+  SELECT DISTINCT platform['_umid_'] AS u FROM raw_events
+  WHERE {_GATED.format(day='20180703')} AND platform['_umid_'] IS NOT NULL
+), names AS (SELECT arm AS name, false AS total FROM report_arms UNION ALL SELECT 'app', true),
+d AS (
+  SELECT nm.name, nm.total, ex.u FROM names nm JOIN ex ON NOT nm.total AND ex.arm = nm.name
+  UNION SELECT 'app', true, u FROM ex
+)
+SELECT nm.name, CAST(count(d.u) AS BIGINT) AS devices,
+  CAST(count(d.u) FILTER (WHERE d.u IN (SELECT u FROM nxt)) AS BIGINT) AS returned,
+  (count(d.u) FILTER (WHERE d.u IN (SELECT u FROM nxt)))::DOUBLE / NULLIF(count(d.u), 0) AS share
+FROM names nm LEFT JOIN d ON d.name = nm.name GROUP BY nm.name
+"""

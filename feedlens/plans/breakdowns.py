@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.functions.dates import day_range, valid_day
+from feedlens.functions.dates import day_range, shift_hour_text, valid_day
 from feedlens.operators import breakdowns as B
 from feedlens.operators import items as I
 from feedlens.operators import pool_ctr as C
@@ -87,3 +87,16 @@ def unpooled_item_exposures(spark: SparkSession, tables_dir: str, day: str = "20
         read_table(spark, tables_dir, "ban_list"), as_of,
     )
     return C.unpooled_item_exposures(day_actions(spark, tables_dir, day), outcomes)
+
+
+def position_ctr(spark: SparkSession, tables_dir: str, day: str = "20180702") -> DataFrame:
+    """Clicked share of exposed device-item pairs by position band and arm."""
+    raw, arms = _raw_arms(spark, tables_dir)
+    return B.position_ctr(raw, arms, valid_day(day))
+
+
+def arm_next_day_return(spark: SparkSession, tables_dir: str, day: str = "20180702") -> DataFrame:
+    """Devices exposed under each arm on the day and the share that return the next day."""
+    raw, arms = _raw_arms(spark, tables_dir)
+    nxt = shift_hour_text(valid_day(day), day_offset=1)
+    return B.arm_next_day_return(raw, arms, day, nxt)
