@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -249,21 +248,19 @@ def stream_event_dedup(
     schema = SCHEMAS["raw_events"] + ", batch bigint"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        keyed = row_key(batch).dropDuplicates(["row_key"]).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            hours = small_values(keyed, "stat_date", limit=1_000_000)
-            if not hours:
-                return
-            fresh = keyed
-            if path_exists(spark, location):
-                earlier = spark.read.schema(schema).parquet(location).where(
-                    F.col("stat_date").isin(*hours) & (F.col("batch") < batch_id)
-                )
-                fresh = keyed.join(row_key(earlier).select("row_key"), "row_key", "left_anti")
-            out = fresh.select(*cols, F.lit(batch_id).cast("bigint").alias("batch"))
-            overwrite_present_partitions(out, location, ["stat_date", "batch"])
-        finally:
-            keyed.unpersist()
+        # A narrow first pass finds the arrival hours; the rows themselves are
+        # not cached (wide map columns make in-memory batches expensive).
+        hours = small_values(batch.select("stat_date"), "stat_date", limit=1_000_000)
+        if not hours:
+            return
+        fresh = row_key(batch).dropDuplicates(["row_key"])
+        if path_exists(spark, location):
+            earlier = spark.read.schema(schema).parquet(location).where(
+                F.col("stat_date").isin(*hours) & (F.col("batch") < batch_id)
+            )
+            fresh = fresh.join(row_key(earlier).select("row_key"), "row_key", "left_anti")
+        out = fresh.select(*cols, F.lit(batch_id).cast("bigint").alias("batch"))
+        overwrite_present_partitions(out, location, ["stat_date", "batch"])
 
     _for_each_batch(stream_table(spark, tables_dir, "raw_events", max_files_per_trigger), per_batch, checkpoint)
     return spark.read.schema(schema).parquet(location).select(*cols)
@@ -285,15 +282,14 @@ def stream_raw_event_validation(
     quarantine = f"{location.rstrip('/')}_quarantine"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        # Two passes over the micro-batch (rejects, then counts) instead of
+        # caching rows with wide map columns.
         classified = P.classify_raw_events(batch, None).withColumn("day", day_of(F.col("stat_date")))
-        classified = classified.withColumn("batch", F.lit(batch_id).cast("bigint")).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            rejected = classified.where(F.col("reason") != P.ACCEPTED)
-            overwrite_present_partitions(rejected, quarantine, ["day", "batch"])
-            counts = P.reason_counts(classified, ["day"]).withColumn("batch", F.lit(batch_id).cast("bigint"))
-            overwrite_present_partitions(counts, location, "batch")
-        finally:
-            classified.unpersist()
+        classified = classified.withColumn("batch", F.lit(batch_id).cast("bigint"))
+        rejected = classified.where(F.col("reason") != P.ACCEPTED)
+        overwrite_present_partitions(rejected, quarantine, ["day", "batch"])
+        counts = P.reason_counts(classified, ["day"]).withColumn("batch", F.lit(batch_id).cast("bigint"))
+        overwrite_present_partitions(counts, location, "batch")
 
     _for_each_batch(stream_table(spark, tables_dir, "raw_events", max_files_per_trigger), per_batch, checkpoint)
     counts = spark.read.schema("day string, reason string, n bigint, batch bigint").parquet(location)
