@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import CLICK_EVENT, EXPOSURE_EVENTS, day_of, strip_control
+from feedlens.operators.joins import split_hot_join
 from feedlens.operators.report import arm_metrics, report_events
 
 # Pseudo-count of the smoothed prior click rates.
@@ -82,7 +83,9 @@ def click_features(examples: DataFrame) -> DataFrame:
             (F.sum("c").over(before) + 1) / (F.sum("e").over(before) + 4), F.lit(0.25)
         ).alias("base"),
     )
-    j = examples.join(dev, ["umid", "day"], "left").join(item, ["content_id", "day"], "left").join(base, "day", "left")
+    # A hot device or item has many examples on one day; split those keys out of the shuffle.
+    j = split_hot_join(examples, dev, ["umid", "day"], "left")
+    j = split_hot_join(j, item, ["content_id", "day"], "left").join(base, "day", "left")
     pos = F.coalesce(F.col("position").cast("double"), F.lit(30.0))
     return j.select(
         "day", "umid", "content_id", "label",
@@ -110,7 +113,7 @@ def click_prediction(raw: DataFrame, train_days: list[str], score_day: str) -> D
     cond = F.lit(False)
     for d in days:
         cond = cond | F.col("stat_date").startswith(d)
-    feats = click_features(exposure_examples(raw.where(cond)))
+    feats = click_features(exposure_examples(raw.where(cond)).checkpoint())
     model = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),
@@ -248,7 +251,8 @@ def blended_recommendations(
         "imei", F.explode(F.sequence(F.lit(1), F.coalesce("n_rated", F.lit(0)) + k)).alias("rank")
     )
     pop = popularity(train)
-    cands = need.join(pop, "rank")
+    # Every device needs ranks 1..k: those rank keys are hot by construction.
+    cands = split_hot_join(need, pop, ["rank"], "inner")
     score = -F.col("rank").cast("double")
     if factors is not None and weight > 0:
         uf, itf = factors

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.columns import CLICK_EVENT, EXPOSURE_EVENTS, strip_control
 from feedlens.operators.items import parse_tags
+from feedlens.operators.joins import split_hot_join
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -53,7 +54,7 @@ def channel_ctr(actions: DataFrame, pool: DataFrame) -> DataFrame:
 
 def author_ctr(actions: DataFrame, pool: DataFrame) -> DataFrame:
     """Exposures, clicks, exposed items, exposed devices and CTR per pool author."""
-    j = per_item(actions, with_device=True).join(_pool_items(pool, "author_id"), "item", "inner")
+    j = split_hot_join(per_item(actions, with_device=True), _pool_items(pool, "author_id"), ["item"], "inner")
     # One aggregation over two grouping sets: per (author, item) for items and
     # per (author, device) for devices; the second stage sums them per author.
     g = j.groupingSets([["author_id", "item"], ["author_id", "imei"]], "author_id", "item", "imei").agg(
@@ -115,7 +116,7 @@ def unpooled_item_exposures(actions: DataFrame, outcomes: DataFrame) -> DataFram
     """
     exp = per_item(actions.where(F.col("actions").isin(*EXPOSURE_EVENTS)), with_device=True)
     o = outcomes.select(F.col("content_id").alias("item"), "outcome")
-    j = exp.join(o, "item", "left").withColumn("outcome", F.coalesce("outcome", F.lit("unknown")))
+    j = split_hot_join(exp, o, ["item"], "left").withColumn("outcome", F.coalesce("outcome", F.lit("unknown")))
     j = j.where(F.col("outcome") != "in_pool")
     g = j.groupingSets([["outcome", "item"], ["outcome", "imei"]], "outcome", "item", "imei").agg(
         (F.grouping("item") == 1).alias("by_device"),
