@@ -288,6 +288,8 @@ def rating_recommendations(
     out (trained on the days before it, scored by hit rate, ties to the
     smaller weight), then the factors are refitted on all days.
     """
+    # Staged once: the validation below reads the ratings several times.
+    daily_ratings = daily_ratings.checkpoint()
     last = daily_ratings.agg(F.max("stat_date")).first()[0]
     fit_part = training_ratings(daily_ratings.where(F.col("stat_date") < last))
     held = daily_ratings.where(F.col("stat_date") == last).select("imei", "item_id").distinct().join(

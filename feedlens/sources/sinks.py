@@ -13,6 +13,7 @@ import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -89,13 +90,19 @@ def overwrite_partition(
 
 def overwrite_present_partitions(
     df: DataFrame, location: str, partition_col: str | list[str] = "stat_date", fmt: str = "parquet",
-    one_file_per_partition: bool = False,
+    one_file_per_partition: bool = False, tasks_per_partition: int | None = None,
 ) -> str:
     """Replace every partition that ``df`` has rows for, in one write; others stay.
 
     Use it when each partition written is known to be non-empty (a report has
     rows for every day it covers, a micro-batch owns its batch partition); to
     empty a partition use :func:`overwrite_partition`.
+
+    ``one_file_per_partition`` sends each partition's rows to one task (for
+    small outputs). ``tasks_per_partition`` spreads each partition over at
+    most that many tasks by a hash of the row, which bounds the file count
+    (tasks times partitions otherwise) while a hot partition still gets
+    several writers.
     """
     spark = df.sparkSession
     parts = [partition_col] if isinstance(partition_col, str) else list(partition_col)
@@ -103,6 +110,12 @@ def overwrite_present_partitions(
     ordered = df.select(*data_cols, *parts)
     if one_file_per_partition:
         ordered = ordered.repartition(*parts)
+    elif tasks_per_partition:
+        types = dict(ordered.dtypes)
+        # Maps cannot be hashed; their entry arrays can.
+        hashed = [F.map_entries(c) if types[c].startswith("map<") else F.col(c) for c in data_cols]
+        spread = F.pmod(F.xxhash64(*hashed), F.lit(tasks_per_partition))
+        ordered = ordered.repartition(*[F.col(p) for p in parts], spread)
     name = ensure_table(spark, location, ordered.schema, parts, fmt)
     # A write to the table's path honours the per-write dynamic overwrite mode
     # (the session-wide default stays untouched).

@@ -260,7 +260,7 @@ def stream_event_dedup(
             )
             fresh = fresh.join(row_key(earlier).select("row_key"), "row_key", "left_anti")
         out = fresh.select(*cols, F.lit(batch_id).cast("bigint").alias("batch"))
-        overwrite_present_partitions(out, location, ["stat_date", "batch"])
+        overwrite_present_partitions(out, location, ["stat_date", "batch"], tasks_per_partition=4)
 
     _for_each_batch(stream_table(spark, tables_dir, "raw_events", max_files_per_trigger), per_batch, checkpoint)
     return spark.read.schema(schema).parquet(location).select(*cols)
@@ -287,7 +287,7 @@ def stream_raw_event_validation(
         classified = P.classify_raw_events(batch, None).withColumn("day", day_of(F.col("stat_date")))
         classified = classified.withColumn("batch", F.lit(batch_id).cast("bigint"))
         rejected = classified.where(F.col("reason") != P.ACCEPTED)
-        overwrite_present_partitions(rejected, quarantine, ["day", "batch"])
+        overwrite_present_partitions(rejected, quarantine, ["day", "batch"], tasks_per_partition=4)
         counts = P.reason_counts(classified, ["day"]).withColumn("batch", F.lit(batch_id).cast("bigint"))
         overwrite_present_partitions(counts, location, "batch")
 
