@@ -55,6 +55,20 @@ def version_filter(pkg_ver: Column, minimum: str = MIN_CLIENT_VERSION) -> Column
     return pkg_ver >= F.lit(minimum)
 
 
+def client_gate(pkg_ver: Column, version_order: str = "text", minimum: str = MIN_CLIENT_VERSION) -> Column:
+    """Filter predicate of the client version gate in the chosen order.
+
+    ``"text"`` (the default) is the feed's long-standing text comparison, in
+    which ``'1.0.10'`` fails; ``"numeric"`` compares the dotted integer parts,
+    so ``'1.0.10'`` passes and malformed versions fail.
+    """
+    if version_order == "text":
+        return version_filter(pkg_ver, minimum)
+    if version_order == "numeric":
+        return F.coalesce(numeric_version_gate(pkg_ver, minimum), F.lit(False))
+    raise ValueError(f"version_order must be 'text' or 'numeric', got {version_order!r}")
+
+
 def numeric_version_gate(pkg_ver: Column, minimum: str = MIN_CLIENT_VERSION) -> Column:
     """Compare dotted integer versions part by part, a missing part counting as 0.
 

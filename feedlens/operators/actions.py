@@ -16,7 +16,7 @@ from feedlens.functions.columns import (
     CLICK_EVENT,
     EXPOSURE_EVENTS,
     is_nonzero_number,
-    version_filter,
+    client_gate,
 )
 
 ACTION_COLUMNS = ["imei", "algo_v", "content_id", "actions", "actions_value"]
@@ -48,7 +48,9 @@ def encode_action_value(values: Column, value_key: Column, second_key: Column, h
     )
 
 
-def normalize_actions(raw: DataFrame, rules: DataFrame, day: str | None, keep_day: bool = False) -> DataFrame:
+def normalize_actions(
+    raw: DataFrame, rules: DataFrame, day: str | None, keep_day: bool = False, version_order: str = "text"
+) -> DataFrame:
     """Action rows of arrival day ``day`` (every day if None).
 
     Keeps rows whose ``stat_date`` starts with ``day``, whose client passes the
@@ -60,7 +62,7 @@ def normalize_actions(raw: DataFrame, rules: DataFrame, day: str | None, keep_da
     on_day = F.lit(True) if day is None else F.col("stat_date").startswith(day)
     kept = raw.where(
         on_day
-        & version_filter(F.col("pkg_ver"))
+        & client_gate(F.col("pkg_ver"), version_order)
         & F.col("platform")["_umid_"].isNotNull()
         & is_nonzero_number(values["content_id"])
     ).select(

@@ -81,13 +81,15 @@ def status_published(status: Column) -> Column:
     return F.coalesce(strip_control(status).try_cast("double") == 1.0, F.lit(False))
 
 
-def _normalised_versions(rows: DataFrame) -> DataFrame:
+def _normalised_versions(rows: DataFrame, published_only: bool = True) -> DataFrame:
     """Published rows with required fields, trimmed keys and digit-only times."""
     required = (
         F.col("content_id").isNotNull() & F.col("publish_time").isNotNull()
         & F.col("channel").isNotNull() & F.col("update_time").isNotNull()
     )
-    out = rows.where(status_published(F.col("status")) & required).select(
+    if published_only:
+        required = required & status_published(F.col("status"))
+    out = rows.where(required).select(
         strip_control(F.col("content_id")).alias("content_id"),
         "type",
         "author_id",
@@ -128,14 +130,22 @@ def newest_versions(rows: DataFrame) -> DataFrame:
     return reduce_versions(_normalised_versions(rows))
 
 
-def latest_item_versions(item_log: DataFrame, as_of: str | None, day_offset: int = 0, month_offset: int = -3) -> DataFrame:
+def latest_item_versions(
+    item_log: DataFrame, as_of: str | None, day_offset: int = 0, month_offset: int = -3,
+    honor_takedowns: bool = False,
+) -> DataFrame:
     """Newest valid published version per item changed in the lookback before ``as_of``.
 
-    With ``as_of`` None the whole log counts (no lookback). The status test
-    comes before the choice, so a later takedown does not remove an item.
+    With ``as_of`` None the whole log counts (no lookback). By default the
+    status test comes before the choice, so a later takedown does not remove
+    an item; with ``honor_takedowns`` the newest valid version is chosen among
+    all statuses and the item is kept only if that version is published.
     """
     rows = item_log if as_of is None else item_lookback_window(item_log, as_of, day_offset, month_offset)
-    return newest_versions(rows)
+    if not honor_takedowns:
+        return newest_versions(rows)
+    newest = reduce_versions(_normalised_versions(rows, published_only=False))
+    return newest.where(status_published(F.col("status")))
 
 
 def parse_tags(tag: Column) -> Column:

@@ -27,7 +27,7 @@ from feedlens.functions.columns import (
     EXPOSURE_EVENTS,
     day_of,
     int_part,
-    version_filter,
+    client_gate,
 )
 
 APP = "app"
@@ -37,18 +37,19 @@ REPORT_COLUMNS = [
 ]
 
 
-def report_events(raw: DataFrame, day: str | None = None, gate: bool = True) -> DataFrame:
+def report_events(raw: DataFrame, day: str | None = None, gate: bool = True, version_order: str = "text") -> DataFrame:
     """Project the raw log to the fields the report reads.
 
     Keeps rows whose ``stat_date`` starts with ``day`` (all rows if None) and,
-    with ``gate``, whose client version passes the text gate. Map values are
+    with ``gate``, whose client version passes the gate (text order by
+    default, see :func:`client_gate`). Map values are
     extracted here, before any shuffle, so only these narrow columns move.
     """
     cond = F.lit(True)
     if day is not None:
         cond = F.col("stat_date").startswith(day)
     if gate:
-        cond = cond & version_filter(F.col("pkg_ver"))
+        cond = cond & client_gate(F.col("pkg_ver"), version_order)
     name = F.col("event_infos")["_name_"]
     page = F.col("event_values")["page_name"]
     is_dwell = (name == DWELL_EVENT) & page.isin(*DWELL_PAGES)
@@ -181,9 +182,15 @@ def finish_report(joined: DataFrame, missing: int | None = -1, keys: list[str] |
     return out
 
 
-def daily_ab_report(raw: DataFrame, arms: DataFrame, day: str, missing: int | None = -1) -> DataFrame:
-    """Six-row (per configured arm, plus ``app``) A/B report of one arrival day."""
-    metrics = arm_metrics(report_events(raw, day))
+def daily_ab_report(
+    raw: DataFrame, arms: DataFrame, day: str, missing: int | None = -1, version_order: str = "text"
+) -> DataFrame:
+    """Six-row (per configured arm, plus ``app``) A/B report of one arrival day.
+
+    ``missing`` fills metrics of arms without rows (``None`` leaves NULLs);
+    ``version_order="numeric"`` lets ``1.0.10`` and later clients pass the gate.
+    """
+    metrics = arm_metrics(report_events(raw, day, version_order=version_order))
     report = finish_report(_joined(metrics, arms, []), missing)
     return report.orderBy(F.col("seq").asc_nulls_last()).select(*REPORT_COLUMNS)
 
