@@ -91,10 +91,3 @@ def arms(spark):
     return frame(spark, "report_arms", [
         ("v_ctr2", 1), ("v_lr_v1", 2), ("welfare_v1", 3), ("cartoon_v1", 4), ("animation_v1", 5),
     ])
-
-
-def write_tables(spark, folder: str, **tables) -> str:
-    """Store hand-built DataFrames as ``<name>.parquet`` folders for the table jobs."""
-    for name, df in tables.items():
-        df.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
-    return folder
