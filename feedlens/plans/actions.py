@@ -20,11 +20,11 @@ ACTION_SCHEMA = (
 )
 
 
-def day_actions(spark: SparkSession, tables_dir: str, day: str) -> DataFrame:
+def day_actions(spark: SparkSession, tables_dir: str, day: str, version_order: str = "text") -> DataFrame:
     """The day's normalised action rows, computed from the raw log."""
     raw = read_table(spark, tables_dir, "raw_events")
     rules = read_table(spark, tables_dir, "event_rules")
-    return A.normalize_actions(raw, rules, valid_day(day))
+    return A.normalize_actions(raw, rules, valid_day(day), version_order=version_order)
 
 
 def store_actions(actions: DataFrame, location: str, day: str) -> int:
@@ -40,7 +40,8 @@ def normalize_actions(spark: SparkSession, tables_dir: str, day: str = "20180702
 
 
 def action_table_build(
-    spark: SparkSession, tables_dir: str, day: str = "20180702", location: str | None = None
+    spark: SparkSession, tables_dir: str, day: str = "20180702", location: str | None = None,
+    version_order: str = "text",
 ) -> DataFrame:
     """Daily job: store the day's action rows as partition ``day`` and return them.
 
@@ -48,7 +49,7 @@ def action_table_build(
     computed from the stored partition rather than by rescanning the raw log.
     """
     location = location or run_dir(spark, "action_table")
-    written = store_actions(day_actions(spark, tables_dir, day), location, day)
+    written = store_actions(day_actions(spark, tables_dir, day, version_order), location, day)
     stored = read_partitioned(spark, location, ACTION_SCHEMA, day)
     log.info("actions of %s: %d rows", day, written)
     for row in A.arm_action_share(stored).toLocalIterator():

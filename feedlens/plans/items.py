@@ -45,9 +45,12 @@ def item_lookback_window(spark: SparkSession, tables_dir: str, as_of: str = "201
     return I.item_lookback_window(read_table(spark, tables_dir, "item_log"), as_of, day_offset, month_offset)
 
 
-def latest_item_versions(spark: SparkSession, tables_dir: str, as_of: str = "20180705120000") -> DataFrame:
+def latest_item_versions(
+    spark: SparkSession, tables_dir: str, as_of: str = "20180705120000", honor_takedowns: bool = False
+) -> DataFrame:
     """Newest valid published version of each item changed in the lookback."""
-    return _versions(spark, tables_dir, as_of)
+    item_log = read_table(spark, tables_dir, "item_log")
+    return I.latest_item_versions(item_log, as_of, honor_takedowns=honor_takedowns)
 
 
 def item_tags(spark: SparkSession, tables_dir: str, as_of: str = "20180705120000") -> DataFrame:

@@ -28,7 +28,7 @@ def store_report(report: DataFrame, location: str, day: str) -> None:
 
 def daily_ab_report(
     spark: SparkSession, tables_dir: str, day: str = "20180702", location: str | None = None,
-    missing: int | None = -1,
+    missing: int | None = -1, version_order: str = "text",
 ) -> DataFrame:
     """Compute the day's six report rows, store them as partition ``day``, return them.
 
@@ -38,7 +38,7 @@ def daily_ab_report(
     valid_day(day)
     raw, arms = _inputs(spark, tables_dir)
     location = location or run_dir(spark, "daily_ab_report")
-    store_report(R.daily_ab_report(raw, arms, day, missing), location, day)
+    store_report(R.daily_ab_report(raw, arms, day, missing, version_order), location, day)
     back = read_partitioned(spark, location, REPORT_SCHEMA, day)
     return back.join(R.report_names(arms).select("name", "seq"), "name", "left").orderBy(
         F.col("seq").asc_nulls_last()
