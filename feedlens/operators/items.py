@@ -190,7 +190,7 @@ def drop_banned_tags(versions: DataFrame, ban_list: DataFrame) -> DataFrame:
     return versions.join(flagged, "content_id", "left_anti")
 
 
-def _pool_candidates(versions: DataFrame, banned: DataFrame, as_of: str, ban_list: DataFrame) -> DataFrame:
+def pool_candidates(versions: DataFrame, banned: DataFrame, as_of: str, ban_list: DataFrame) -> DataFrame:
     """Versions left after the author and future checks, flagged for banned tags."""
     allowed = versions.join(banned, "author_id", "left_anti").where(F.col("publish_time") <= F.lit(as_of))
     flagged_ids = banned_tag_items(versions, ban_list).select("content_id", F.lit(True).alias("banned_tag"))
@@ -204,13 +204,13 @@ def item_pool(versions: DataFrame, banned: DataFrame, ban_list: DataFrame, as_of
     is published after ``as_of`` (as text) or if a well-formed tag entry has a
     banned id. There is no fallback to an older version.
     """
-    cands = _pool_candidates(versions, banned, as_of, ban_list)
+    cands = pool_candidates(versions, banned, as_of, ban_list)
     return cands.where(F.col("banned_tag").isNull()).select(*ITEM_COLUMNS)
 
 
 def item_pool_counts(versions: DataFrame, banned: DataFrame, ban_list: DataFrame, as_of: str) -> DataFrame:
     """Pool size before and after the banned-tag filter, from one pass."""
-    cands = _pool_candidates(versions, banned, as_of, ban_list)
+    cands = pool_candidates(versions, banned, as_of, ban_list)
     return cands.agg(
         F.count(F.lit(1)).alias("before_tag_filter"),
         F.count_if(F.col("banned_tag").isNull()).alias("after_tag_filter"),

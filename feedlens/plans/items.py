@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from feedlens.functions.dates import lookback_start, valid_day
 from feedlens.operators import items as I
@@ -81,9 +82,21 @@ def item_pool_build(
     valid_day(day)
     lookback_start(as_of)
     location = location or run_dir(spark, "item_pool")
-    overwrite_partition(pool(spark, tables_dir, as_of), location, day)
-    for row in item_pool_counts(spark, tables_dir, as_of).toLocalIterator():
-        log.info("pool of %s: %d before the tag filter, %d after", as_of, row[0], row[1])
+    ban_list = read_table(spark, tables_dir, "ban_list")
+    cands = I.pool_candidates(_versions(spark, tables_dir, as_of), _banned(spark, tables_dir), as_of, ban_list)
+    # Both reported counts are observed on the write itself: no second pass.
+    seen = Observation("item_pool_counts")
+    counted = cands.observe(
+        seen,
+        F.count(F.lit(1)).alias("before_tag_filter"),
+        F.count_if(F.col("banned_tag").isNull()).alias("after_tag_filter"),
+    )
+    overwrite_partition(counted.where(F.col("banned_tag").isNull()).select(*I.ITEM_COLUMNS), location, day)
+    counts = seen.get
+    log.info(
+        "pool of %s: %d before the tag filter, %d after",
+        as_of, counts.get("before_tag_filter", 0), counts.get("after_tag_filter", 0),
+    )
     return read_partitioned(spark, location, POOL_SCHEMA, day).select(*I.ITEM_COLUMNS)
 
 
