@@ -171,7 +171,7 @@ def arm_item_ctr(actions: DataFrame, arms: DataFrame) -> DataFrame:
 
 
 # DuckDB SQL of the day's action rows (20180702), shared by the statistics below.
-_ACTIONS_CTE = r"""
+DAY_ACTIONS_CTE = r"""
 kept AS (
   SELECT platform['_umid_'] AS imei, event_values['algoVersion'] AS arm,
          event_values['content_id'] AS content_id, event_infos['_name_'] AS actions, event_values AS v
@@ -192,27 +192,27 @@ actions AS (
 )
 """
 
-NORMALIZE_ACTIONS_SQL = "WITH " + _ACTIONS_CTE + "SELECT imei, algo_v, content_id, actions, actions_value FROM actions"
+NORMALIZE_ACTIONS_SQL = "WITH " + DAY_ACTIONS_CTE + "SELECT imei, algo_v, content_id, actions, actions_value FROM actions"
 
 ACTION_TABLE_BUILD_SQL = (
-    "WITH " + _ACTIONS_CTE
+    "WITH " + DAY_ACTIONS_CTE
     + "SELECT imei, algo_v, content_id, actions, actions_value, CAST(20180702 AS BIGINT) AS stat_date FROM actions"
 )
 
-ARM_ACTION_SHARE_SQL = "WITH " + _ACTIONS_CTE + """
+ARM_ACTION_SHARE_SQL = "WITH " + DAY_ACTIONS_CTE + """
 SELECT algo_v, CAST(count(*) AS BIGINT) AS n, count(*) / (SELECT count(*) FROM actions)::DOUBLE AS share
 FROM actions GROUP BY algo_v
 """
 
-ACTION_TYPE_COUNTS_SQL = "WITH " + _ACTIONS_CTE + """,
+ACTION_TYPE_COUNTS_SQL = "WITH " + DAY_ACTIONS_CTE + """,
 rep AS (SELECT * FROM actions WHERE algo_v IN (SELECT arm FROM report_arms))
 SELECT actions, CAST(count(*) AS BIGINT) AS n, CAST((SELECT count(*) FROM rep) AS BIGINT) AS total
 FROM rep GROUP BY actions
 """
 
-IDENTIFIED_ACTION_COUNT_SQL = "WITH " + _ACTIONS_CTE + "SELECT CAST(count(imei) AS BIGINT) AS n FROM actions"
+IDENTIFIED_ACTION_COUNT_SQL = "WITH " + DAY_ACTIONS_CTE + "SELECT CAST(count(imei) AS BIGINT) AS n FROM actions"
 
-CTR_FROM_ACTIONS_SQL = "WITH " + _ACTIONS_CTE + """
+CTR_FROM_ACTIONS_SQL = "WITH " + DAY_ACTIONS_CTE + """
 SELECT a.arm AS algo_v,
   count(*) FILTER (WHERE x.actions = 'content_click')::DOUBLE
     / NULLIF(count(*) FILTER (WHERE x.actions IN ('content_exposure', 'channel_item_exposure')), 0) AS pv_ctr,
@@ -222,7 +222,7 @@ FROM report_arms a LEFT JOIN actions x ON x.algo_v = a.arm
 GROUP BY a.arm
 """
 
-ITEM_CTR_SQL = "WITH " + _ACTIONS_CTE + """,
+ITEM_CTR_SQL = "WITH " + DAY_ACTIONS_CTE + """,
 m AS (
   SELECT content_id,
     count(*) FILTER (WHERE actions IN ('content_exposure', 'channel_item_exposure')) AS exposures,
@@ -237,7 +237,7 @@ SELECT content_id, CAST(exposures AS BIGINT) AS exposures, CAST(clicks AS BIGINT
 FROM m WHERE exposures > 0 OR clicks > 0
 """
 
-ARM_ITEM_CTR_SQL = "WITH " + _ACTIONS_CTE + """,
+ARM_ITEM_CTR_SQL = "WITH " + DAY_ACTIONS_CTE + """,
 m AS (
   SELECT algo_v, content_id,
     count(*) FILTER (WHERE actions IN ('content_exposure', 'channel_item_exposure')) AS exposures,

@@ -131,11 +131,11 @@ def unpooled_item_exposures(actions: DataFrame, outcomes: DataFrame) -> DataFram
 
 
 def _pool_breakdown_sql(select: str, extra_ctes: str = "") -> str:
-    from feedlens.operators.actions import _ACTIONS_CTE
+    from feedlens.operators.actions import DAY_ACTIONS_CTE
     from feedlens.operators.items import pool_sql
 
     return (
-        "WITH " + _ACTIONS_CTE + ", pool AS (" + pool_sql("2018040300", "20180703000000") + ")"
+        "WITH " + DAY_ACTIONS_CTE + ", pool AS (" + pool_sql("2018040300", "20180703000000") + ")"
         + r""", x AS (
   SELECT regexp_replace(content_id, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS item, imei, actions,
     actions IN ('content_exposure', 'channel_item_exposure') AS e, actions = 'content_click' AS k
@@ -181,11 +181,11 @@ FRESH_ITEM_EXPOSURE_SQL = _pool_breakdown_sql(
 
 
 def _unpooled_sql() -> str:
-    from feedlens.operators.actions import _ACTIONS_CTE
+    from feedlens.operators.actions import DAY_ACTIONS_CTE
     from feedlens.operators.items import rejections_sql
 
     return (
-        "WITH " + _ACTIONS_CTE + ", rej AS (" + rejections_sql("2018040300", "20180703000000") + ")"
+        "WITH " + DAY_ACTIONS_CTE + ", rej AS (" + rejections_sql("2018040300", "20180703000000") + ")"
         + r""", x AS (
   SELECT regexp_replace(content_id, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS item, imei
   FROM actions WHERE actions IN ('content_exposure', 'channel_item_exposure')

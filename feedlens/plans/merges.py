@@ -15,7 +15,7 @@ from feedlens.plans.actions import action_table_build
 from feedlens.plans.interactions import user_item_rating_build
 from feedlens.plans.items import item_pool_build
 from feedlens.plans.report import daily_ab_report
-from feedlens.sources.snapshots import _fs, merge_batch, merged_batches, read_current
+from feedlens.sources.snapshots import filesystem, merge_batch, merged_batches, read_current
 from feedlens.sources.storage import run_dir
 from feedlens.sources.tables import read_table, small_values
 
@@ -110,7 +110,7 @@ RECORD_SCHEMA = "job string, stat_date bigint, rows bigint"
 
 def _finished(spark: SparkSession, progress: str, day: str) -> dict[str, str]:
     """Complete job records of ``day``: job name to record folder."""
-    fs, root = _fs(spark, f"{progress}/stat_date={day}")
+    fs, root = filesystem(spark, f"{progress}/stat_date={day}")
     if not fs.exists(root):
         return {}
     jvm = spark.sparkContext._jvm
@@ -165,16 +165,16 @@ def daily_batch_run(
 
 
 def _daily_batch_sql() -> str:
-    from feedlens.operators.actions import _ACTIONS_CTE
-    from feedlens.operators.interactions import _user_events_cte
+    from feedlens.operators.actions import DAY_ACTIONS_CTE
+    from feedlens.operators.interactions import user_events_cte
     from feedlens.operators.items import pool_sql
 
-    ratings = "WITH " + _user_events_cte("stat_date LIKE '20180702%'") + (
+    ratings = "WITH " + user_events_cte("stat_date LIKE '20180702%'") + (
         "SELECT DISTINCT imei, content_id, event_name FROM user_events"
     )
     return f"""
 SELECT 'action_table_build' AS job, CAST(20180702 AS BIGINT) AS stat_date,
-  CAST((SELECT count(*) FROM (WITH {_ACTIONS_CTE} SELECT * FROM actions)) AS BIGINT) AS rows
+  CAST((SELECT count(*) FROM (WITH {DAY_ACTIONS_CTE} SELECT * FROM actions)) AS BIGINT) AS rows
 UNION ALL SELECT 'daily_ab_report', 20180702, 6
 UNION ALL SELECT 'item_pool_build', 20180702,
   CAST((SELECT count(*) FROM ({pool_sql("2018040223", "20180702235959")})) AS BIGINT)

@@ -32,7 +32,7 @@ class Snapshot:
     path: str
 
 
-def _fs(spark: SparkSession, location: str):
+def filesystem(spark: SparkSession, location: str):
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
@@ -40,13 +40,13 @@ def _fs(spark: SparkSession, location: str):
 
 def path_exists(spark: SparkSession, location: str) -> bool:
     """Whether ``location`` exists (driver-side metadata call)."""
-    fs, path = _fs(spark, location)
+    fs, path = filesystem(spark, location)
     return bool(fs.exists(path))
 
 
 def list_snapshots(spark: SparkSession, location: str) -> list[Snapshot]:
     """Complete snapshots under ``location``, oldest first (driver-side listing only)."""
-    fs, root = _fs(spark, location)
+    fs, root = filesystem(spark, location)
     if not fs.exists(root):
         return []
     jvm = spark.sparkContext._jvm

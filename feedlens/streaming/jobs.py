@@ -298,16 +298,16 @@ def stream_raw_event_validation(
 
 # DuckDB SQL stating the final tables of the streams over the whole log.
 def _all_days_sql() -> dict[str, str]:
-    from feedlens.operators.actions import _ACTIONS_CTE
-    from feedlens.operators.interactions import _user_events_cte
+    from feedlens.operators.actions import DAY_ACTIONS_CTE
+    from feedlens.operators.interactions import user_events_cte
 
-    actions = _ACTIONS_CTE.replace("stat_date LIKE '20180702%' AND ", "").replace(
+    actions = DAY_ACTIONS_CTE.replace("stat_date LIKE '20180702%' AND ", "").replace(
         "event_values AS v\n", "event_values AS v, stat_date AS sd\n"
     ).replace("content_id, actions,\n", "content_id, actions, CAST(substr(sd, 1, 8) AS BIGINT) AS stat_date,\n")
     return {
         "actions": "WITH " + actions
         + "SELECT imei, algo_v, content_id, actions, actions_value, stat_date FROM actions",
-        "user_events": "WITH " + _user_events_cte("true").replace(
+        "user_events": "WITH " + user_events_cte("true").replace(
             "event_infos['_time_'] AS t\n", "event_infos['_time_'] AS t, stat_date\n"
         ).replace("rate,\n         CASE", "rate, stat_date,\n         CASE").replace(
             "SELECT imei, content_id, event_name, rate, time FROM ue1",
