@@ -184,17 +184,31 @@ def banned_tag_items(versions: DataFrame, ban_list: DataFrame) -> DataFrame:
     return hits.groupBy("content_id").agg(F.array_sort(F.collect_set("tag_id")).alias("banned_tag_ids"))
 
 
+def flag_banned_tags(versions: DataFrame, ban_list: DataFrame) -> DataFrame:
+    """Versions with ``banned_tag``: whether a well-formed tag entry has a banned id.
+
+    Each version's tag ids are exploded (an empty or NULL tag keeps the row),
+    looked up in the small banned-id list and folded back per item. The
+    fold groups by the version's own columns, which the versions are already
+    partitioned by (``content_id``), so no new shuffle and no second scan of
+    the item log are needed.
+    """
+    ids = banned_tag_ids(ban_list).withColumn("hit", F.lit(True))
+    tag_ids = F.transform(parse_tags(F.col("tag")), lambda t: t["tag_id"])
+    exploded = versions.select(*ITEM_COLUMNS, F.explode_outer(tag_ids).alias("tag_id"))
+    hits = exploded.join(ids, "tag_id", "left")
+    return hits.groupBy(*ITEM_COLUMNS).agg(F.coalesce(F.max("hit"), F.lit(False)).alias("banned_tag"))
+
+
 def drop_banned_tags(versions: DataFrame, ban_list: DataFrame) -> DataFrame:
-    """Versions without any well-formed tag entry whose id is banned (an anti-join)."""
-    flagged = banned_tag_items(versions, ban_list).select("content_id")
-    return versions.join(flagged, "content_id", "left_anti")
+    """Versions without any well-formed tag entry whose id is banned."""
+    return flag_banned_tags(versions, ban_list).where(~F.col("banned_tag")).select(*ITEM_COLUMNS)
 
 
 def pool_candidates(versions: DataFrame, banned: DataFrame, as_of: str, ban_list: DataFrame) -> DataFrame:
-    """Versions left after the author and future checks, flagged for banned tags."""
-    allowed = versions.join(banned, "author_id", "left_anti").where(F.col("publish_time") <= F.lit(as_of))
-    flagged_ids = banned_tag_items(versions, ban_list).select("content_id", F.lit(True).alias("banned_tag"))
-    return allowed.join(flagged_ids, "content_id", "left")
+    """Versions left after the author and future checks, with their ``banned_tag`` flag."""
+    flagged = flag_banned_tags(versions, ban_list)
+    return flagged.join(banned, "author_id", "left_anti").where(F.col("publish_time") <= F.lit(as_of))
 
 
 def item_pool(versions: DataFrame, banned: DataFrame, ban_list: DataFrame, as_of: str) -> DataFrame:
@@ -205,7 +219,7 @@ def item_pool(versions: DataFrame, banned: DataFrame, ban_list: DataFrame, as_of
     banned id. There is no fallback to an older version.
     """
     cands = pool_candidates(versions, banned, as_of, ban_list)
-    return cands.where(F.col("banned_tag").isNull()).select(*ITEM_COLUMNS)
+    return cands.where(~F.col("banned_tag")).select(*ITEM_COLUMNS)
 
 
 def item_pool_counts(versions: DataFrame, banned: DataFrame, ban_list: DataFrame, as_of: str) -> DataFrame:
@@ -213,7 +227,7 @@ def item_pool_counts(versions: DataFrame, banned: DataFrame, ban_list: DataFrame
     cands = pool_candidates(versions, banned, as_of, ban_list)
     return cands.agg(
         F.count(F.lit(1)).alias("before_tag_filter"),
-        F.count_if(F.col("banned_tag").isNull()).alias("after_tag_filter"),
+        F.count_if(~F.col("banned_tag")).alias("after_tag_filter"),
     )
 
 
@@ -237,17 +251,15 @@ def item_pool_rejections(
         F.max(published & fields).alias("any_fields"),
         F.max(published & fields & times).alias("any_times"),
     )
-    flags = versions.join(
+    flagged = flag_banned_tags(versions, ban_list)
+    flags = flagged.join(
         banned.select(F.col("author_id").alias("banned_author_id"), F.lit(True).alias("author_banned")),
-        versions["author_id"] == F.col("banned_author_id"), "left",
-    ).join(
-        banned_tag_items(versions, ban_list).select("content_id", F.lit(True).alias("tag_banned")),
-        "content_id", "left",
+        flagged["author_id"] == F.col("banned_author_id"), "left",
     ).select(
         "content_id",
         F.coalesce("author_banned", F.lit(False)).alias("author_banned"),
         (F.col("publish_time") > F.lit(as_of)).alias("future"),
-        F.coalesce("tag_banned", F.lit(False)).alias("tag_banned"),
+        F.col("banned_tag").alias("tag_banned"),
     )
     j = per_item.join(flags, "content_id", "left")
     outcome = (

@@ -89,9 +89,9 @@ def item_pool_build(
     counted = cands.observe(
         seen,
         F.count(F.lit(1)).alias("before_tag_filter"),
-        F.count_if(F.col("banned_tag").isNull()).alias("after_tag_filter"),
+        F.count_if(~F.col("banned_tag")).alias("after_tag_filter"),
     )
-    overwrite_partition(counted.where(F.col("banned_tag").isNull()).select(*I.ITEM_COLUMNS), location, day)
+    overwrite_partition(counted.where(~F.col("banned_tag")).select(*I.ITEM_COLUMNS), location, day)
     counts = seen.get
     log.info(
         "pool of %s: %d before the tag filter, %d after",

@@ -24,8 +24,12 @@ def plan_of(df) -> str:
     return out.getvalue()
 
 
+def scans_of(plan: str, table: str) -> int:
+    return len(re.findall(r"Scan parquet[^\n]*\n(?:[^\n]*\n){0,6}?Location: [^\n]*" + table + r"\.parquet", plan))
+
+
 def raw_scans(plan: str) -> int:
-    return len(re.findall(r"Scan parquet[^\n]*\n(?:[^\n]*\n){0,6}?Location: [^\n]*raw_events\.parquet", plan))
+    return scans_of(plan, "raw_events")
 
 
 @pytest.fixture(scope="module")
@@ -78,3 +82,9 @@ def test_top_one_is_an_aggregation(tables):
     plan = plan_of(I.latest_item_versions(tables["item_log"], "20180705120000"))
     assert "HashAggregate" in plan or "ObjectHashAggregate" in plan or "SortAggregate" in plan
     assert "Window" not in plan
+
+
+def test_pool_reads_the_item_log_once(tables):
+    _, scans = _jobs(tables)["item_pool"]
+    plan = plan_of(_jobs(tables)["item_pool"][0])
+    assert scans == 0 and scans_of(plan, "item_log") == 1
