@@ -231,27 +231,37 @@ def item_pool_counts(versions: DataFrame, banned: DataFrame, ban_list: DataFrame
     )
 
 
-def item_pool_rejections(
-    window_rows: DataFrame, versions: DataFrame, banned: DataFrame, ban_list: DataFrame, as_of: str
-) -> DataFrame:
+def item_pool_rejections(window_rows: DataFrame, banned: DataFrame, ban_list: DataFrame, as_of: str) -> DataFrame:
     """First pool rule each item of the lookback window fails, or ``in_pool``.
 
-    ``window_rows`` are the item log rows of the lookback; ``versions`` the
-    newest versions chosen from them.
+    ``window_rows`` are the item log rows of the lookback. One aggregation
+    per trimmed item gives both the rule flags over its rows and its newest
+    valid version (the same choice as :func:`newest_versions`), so the log
+    is read once.
     """
     published = status_published(F.col("status"))
     fields = (
         F.col("publish_time").isNotNull() & F.col("channel").isNotNull() & F.col("update_time").isNotNull()
     )
-    times = (F.length(digits_only(F.col("publish_time"))) >= 10) & (F.length(digits_only(F.col("update_time"))) >= 10)
+    pt, ut = digits_only(F.col("publish_time")), digits_only(F.col("update_time"))
+    valid = published & fields & (F.length(pt) >= 10) & (F.length(ut) >= 10)
+    version = F.struct(
+        pt.alias("publish_time"), ut.alias("update_time"), F.col("type"), F.col("author_id"),
+        F.col("author").alias("author_name"), strip_control(F.col("channel")).alias("channel"),
+        F.col("tag"), F.col("status"),
+    )
     per_item = window_rows.where(F.col("content_id").isNotNull()).groupBy(
         strip_control(F.col("content_id")).alias("content_id")
     ).agg(
         F.max(published).alias("any_published"),
         F.max(published & fields).alias("any_fields"),
-        F.max(published & fields & times).alias("any_times"),
+        F.max(valid).alias("any_times"),
+        F.max(F.when(valid, version)).alias("v"),
     )
-    flagged = flag_banned_tags(versions, ban_list)
+    newest = per_item.where(F.col("v").isNotNull()).select(
+        "content_id", *[F.col(f"v.{c}").alias(c) for c in ITEM_COLUMNS[1:]]
+    )
+    flagged = flag_banned_tags(newest, ban_list)
     flags = flagged.join(
         banned.select(F.col("author_id").alias("banned_author_id"), F.lit(True).alias("author_banned")),
         flagged["author_id"] == F.col("banned_author_id"), "left",
@@ -261,7 +271,7 @@ def item_pool_rejections(
         (F.col("publish_time") > F.lit(as_of)).alias("future"),
         F.col("banned_tag").alias("tag_banned"),
     )
-    j = per_item.join(flags, "content_id", "left")
+    j = per_item.drop("v").join(flags, "content_id", "left")
     outcome = (
         F.when(~F.col("any_published"), "not_published")
         .when(~F.col("any_fields"), "missing_fields")

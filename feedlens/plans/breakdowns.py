@@ -82,10 +82,7 @@ def unpooled_item_exposures(spark: SparkSession, tables_dir: str, day: str = "20
     """Exposures of items outside the pool, by the reason they are excluded."""
     item_log = read_table(spark, tables_dir, "item_log")
     window_rows = I.item_lookback_window(item_log, as_of)
-    outcomes = I.item_pool_rejections(
-        window_rows, I.newest_versions(window_rows), _banned(spark, tables_dir),
-        read_table(spark, tables_dir, "ban_list"), as_of,
-    )
+    outcomes = I.item_pool_rejections(window_rows, _banned(spark, tables_dir), read_table(spark, tables_dir, "ban_list"), as_of)
     return C.unpooled_item_exposures(day_actions(spark, tables_dir, day), outcomes)
 
 

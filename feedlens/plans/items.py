@@ -110,10 +110,7 @@ def item_pool_counts(spark: SparkSession, tables_dir: str, as_of: str = "2018070
 def item_pool_rejections(spark: SparkSession, tables_dir: str, as_of: str = "20180705120000") -> DataFrame:
     """First pool rule each item of the lookback fails, or ``in_pool``."""
     window_rows = I.item_lookback_window(read_table(spark, tables_dir, "item_log"), as_of)
-    versions = I.newest_versions(window_rows)
-    return I.item_pool_rejections(
-        window_rows, versions, _banned(spark, tables_dir), read_table(spark, tables_dir, "ban_list"), as_of
-    )
+    return I.item_pool_rejections(window_rows, _banned(spark, tables_dir), read_table(spark, tables_dir, "ban_list"), as_of)
 
 
 def item_pool_diff(spark: SparkSession, tables_dir: str, as_of_before: str = "20180704120000",

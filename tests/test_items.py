@@ -84,7 +84,7 @@ def test_rejections_match_pool(author_status, ban_list, item_log):
     window_rows = I.item_lookback_window(item_log, AS_OF)
     versions = I.newest_versions(window_rows)
     banned = I.banned_authors(I.latest_author_status(author_status), ban_list)
-    out = {r.content_id: r.outcome for r in I.item_pool_rejections(window_rows, versions, banned, ban_list, AS_OF).collect()}
+    out = {r.content_id: r.outcome for r in I.item_pool_rejections(window_rows, banned, ban_list, AS_OF).collect()}
     assert out["i3"] == "future" and out["i4"] == "banned_author" and out["i6"] == "banned_tag"
     assert out["i8"] == "banned_tag" and out["i9"] == "bad_time" and "i10" not in out
     pool = {r.content_id for r in I.item_pool(versions, banned, ban_list, AS_OF).collect()}
