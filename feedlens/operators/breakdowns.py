@@ -296,18 +296,22 @@ def arm_next_day_return(raw: DataFrame, arms: DataFrame, day: str, next_day: str
     """Devices exposed under each arm on ``day`` and the share seen again on ``next_day``.
 
     A device returns when any gated row of ``next_day`` (by arrival day)
-    carries its ``_umid_``. One row per configured arm and ``app``.
+    carries its ``_umid_``. One scan of both days and one aggregation per
+    device: whether it was exposed, the set of arms it was exposed under (at
+    most the number of arm values) and whether it came back.
     """
-    exposed = report_events(raw, day).where(F.col("is_exp") & F.col("umid").isNotNull())
-    pairs = exposed.groupingSets([["arm", "umid"], ["umid"]], "arm", "umid").agg(
-        (F.grouping("arm") == 1).alias("total")
-    )
-    back = report_events(raw, next_day).where(F.col("umid").isNotNull()).select("umid").distinct().withColumn(
-        "returned", F.lit(True)
-    )
-    flagged = pairs.join(back, "umid", "left")
-    m = _named(flagged.groupBy("total", "arm").agg(
-        F.count(F.lit(1)).alias("devices"), F.count_if(F.col("returned").isNotNull()).alias("returned")
+    ev = report_events(raw.where(F.col("stat_date").startswith(day) | F.col("stat_date").startswith(next_day)))
+    ev = ev.where(F.col("umid").isNotNull()).withColumn("on_day", F.col("stat_date").startswith(day))
+    exposed_today = F.col("on_day") & F.col("is_exp")
+    per_dev = ev.groupBy("umid").agg(
+        F.max(exposed_today).alias("exposed"),
+        F.collect_set(F.when(exposed_today, F.col("arm"))).alias("arms"),
+        F.max(~F.col("on_day")).alias("returned"),
+    ).where(F.col("exposed"))
+    app = per_dev.select(F.lit(True).alias("total"), F.lit(None).cast("string").alias("arm"), "returned")
+    by_arm = per_dev.select(F.lit(False).alias("total"), F.explode("arms").alias("arm"), "returned")
+    m = _named(app.unionByName(by_arm).groupBy("total", "arm").agg(
+        F.count(F.lit(1)).alias("devices"), F.count_if("returned").alias("returned")
     ))
     j = report_names(arms).join(m, ["name", "total"], "left")
     return j.orderBy(F.col("seq").asc_nulls_last()).select(

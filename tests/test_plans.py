@@ -51,6 +51,8 @@ def _jobs(t):
         "unexposed_clicks": (B.unexposed_clicks(raw, arms, "20180702"), 1),
         "dwell_by_page": (P.dwell_by_page(raw, "20180702"), 1),
         "channel_ctr": (C.channel_ctr(actions, pool), 1),
+        "arm_next_day_return": (B.arm_next_day_return(raw, arms, "20180702", "20180703"), 1),
+        "arm_contamination": (B.arm_contamination(raw, arms, "20180702"), 1),
         "item_pool": (pool, 0),
     }
 
