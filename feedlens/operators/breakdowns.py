@@ -308,9 +308,13 @@ def arm_next_day_return(raw: DataFrame, arms: DataFrame, day: str, next_day: str
         F.collect_set(F.when(exposed_today, F.col("arm"))).alias("arms"),
         F.max(~F.col("on_day")).alias("returned"),
     ).where(F.col("exposed"))
-    app = per_dev.select(F.lit(True).alias("total"), F.lit(None).cast("string").alias("arm"), "returned")
-    by_arm = per_dev.select(F.lit(False).alias("total"), F.explode("arms").alias("arm"), "returned")
-    m = _named(app.unionByName(by_arm).groupBy("total", "arm").agg(
+    # One row for the app and one per arm of each device, from a single explode.
+    keys = F.concat(
+        F.array(F.struct(F.lit(True).alias("total"), F.lit(None).cast("string").alias("arm"))),
+        F.transform("arms", lambda a: F.struct(F.lit(False).alias("total"), a.alias("arm"))),
+    )
+    rows = per_dev.select(F.explode(keys).alias("k"), "returned").select("k.total", "k.arm", "returned")
+    m = _named(rows.groupBy("total", "arm").agg(
         F.count(F.lit(1)).alias("devices"), F.count_if("returned").alias("returned")
     ))
     j = report_names(arms).join(m, ["name", "total"], "left")
