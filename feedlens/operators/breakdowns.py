@@ -102,12 +102,20 @@ def arm_hourly_ctr(raw: DataFrame, arm_names: list[str], day: str) -> DataFrame:
     """
     ev = report_events(raw, day).withColumn("hour", F.col("stat_date"))
     m = _named(arm_metrics(ev, ["hour"], all_rows=True))
-    hours = m.where(F.col("total")).select("hour")
-    grid = hours.select("hour", F.explode(F.array(*[F.lit(a) for a in arm_names], F.lit(APP))).alias("name"))
-    per_name = m.where(F.col("total") | F.col("name").isin(*arm_names)).select("hour", "name", "pv", "uv")
-    j = grid.join(per_name, ["hour", "name"], "left")
-    pv, uv = F.coalesce("pv", F.lit(0)), F.coalesce("uv", F.lit(0))
-    return j.select("hour", "name", pv.alias("pv"), uv.alias("uv"), _ratio(uv, pv).alias("pv_ctr"))
+
+    def entry(name, pv, uv):
+        return F.struct(name.alias("name"), pv.cast("bigint").alias("pv"), uv.cast("bigint").alias("uv"))
+
+    # Each hour's app row also emits a zero row per configured arm (one branch,
+    # one scan); the max keeps an arm's real counts where it has rows.
+    entries = F.when(
+        F.col("total"),
+        F.array(entry(F.lit(APP), F.col("pv"), F.col("uv")), *[entry(F.lit(a), F.lit(0), F.lit(0)) for a in arm_names]),
+    ).otherwise(F.array(entry(F.col("name"), F.col("pv"), F.col("uv"))))
+    rows = m.select("hour", F.explode(entries).alias("x")).select("hour", "x.*")
+    rows = rows.where(F.col("name").isin(*arm_names, APP))
+    g = rows.groupBy("hour", "name").agg(F.max("pv").alias("pv"), F.max("uv").alias("uv"))
+    return g.select("hour", "name", "pv", "uv", _ratio(F.col("uv"), F.col("pv")).alias("pv_ctr"))
 
 
 def unexposed_clicks(raw: DataFrame, arms: DataFrame, day: str) -> DataFrame:
@@ -267,31 +275,42 @@ def position_ctr(raw: DataFrame, arms: DataFrame, day: str) -> DataFrame:
 
     An exposure example is a distinct (arm, device, item) over the day's
     gated exposure rows, at its best (smallest) position; it is clicked when
-    a gated click of the same device and item exists that day. Rows: each
-    configured arm and ``app`` per band that has examples.
+    a gated click of the same device and item exists that day. The ``app``
+    row counts each (device, item) once, at its best position over all arms.
+    One scan: rows are reduced per (device, item, arm), then per (device,
+    item) with the short list of its arms, and exploded into report rows.
     """
-    ev = report_events(raw, day).where(F.col("umid").isNotNull() & F.col("content_id").isNotNull())
-    exposures = ev.where("is_exp").select("arm", "umid", "content_id", "position")
-    examples = exposures.groupBy("arm", "umid", "content_id").agg(F.min("position").alias("position"))
-    clicked = ev.where("is_click").select("umid", "content_id").distinct().withColumn("clicked", F.lit(True))
-    j = examples.join(clicked, ["umid", "content_id"], "left").select(
-        "arm", "umid", "content_id", position_band(F.col("position")).alias("band"),
-        F.coalesce("clicked", F.lit(False)).alias("clicked"),
+    ev = report_events(raw, day).where(
+        F.col("umid").isNotNull() & F.col("content_id").isNotNull() & (F.col("is_exp") | F.col("is_click"))
     )
-    # The app row counts each (device, item) once, at its best position over all arms.
-    app = examples.groupBy("umid", "content_id").agg(F.min("position").alias("position")).join(
-        clicked, ["umid", "content_id"], "left"
-    ).select(
-        F.lit(APP).alias("name"), position_band(F.col("position")).alias("band"),
-        F.coalesce("clicked", F.lit(False)).alias("clicked"),
+    per_arm = ev.groupBy("umid", "content_id", "arm").agg(
+        F.max("is_exp").alias("exposed"),
+        F.max("is_click").alias("clicked"),
+        F.min(F.when(F.col("is_exp"), F.col("position"))).alias("position"),
     )
-    listed = j.join(arms.select("arm"), "arm", "left_semi").select(F.col("arm").alias("name"), "band", "clicked")
-    m = listed.unionByName(app).groupBy("name", "band").agg(
+    per_pair = per_arm.groupBy("umid", "content_id").agg(
+        F.max("clicked").alias("clicked"),
+        F.collect_list(F.when(F.col("exposed"), F.struct("arm", "position"))).alias("arms"),
+    ).where(F.size("arms") > 0)
+    best = F.array_min(F.transform("arms", lambda a: a["position"]))
+    entries = F.concat(
+        F.array(F.struct(F.lit(APP).alias("name"), best.alias("position"))),
+        F.transform("arms", lambda a: F.struct(a["arm"].alias("name"), a["position"].alias("position"))),
+    )
+    listed = small_names(arms)
+    rows = per_pair.select("clicked", F.explode(entries).alias("x")).select("x.name", "x.position", "clicked")
+    rows = rows.join(listed, "name", "left_semi")
+    m = rows.groupBy("name", position_band(F.col("position")).alias("band")).agg(
         F.count(F.lit(1)).alias("examples"), F.count_if("clicked").alias("clicked")
     )
     return m.select("name", "band", "examples", "clicked", _ratio(F.col("clicked"), F.col("examples")).alias("ctr"))
 
 
+def small_names(arms: DataFrame) -> DataFrame:
+    """The report's row names (configured arms and ``app``) as a one-column table."""
+    return report_names(arms).select("name")
+
+
 def arm_next_day_return(raw: DataFrame, arms: DataFrame, day: str, next_day: str) -> DataFrame:
     """Devices exposed under each arm on ``day`` and the share seen again on ``next_day``.
 

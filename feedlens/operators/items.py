@@ -184,20 +184,21 @@ def banned_tag_items(versions: DataFrame, ban_list: DataFrame) -> DataFrame:
     return hits.groupBy("content_id").agg(F.array_sort(F.collect_set("tag_id")).alias("banned_tag_ids"))
 
 
-def flag_banned_tags(versions: DataFrame, ban_list: DataFrame) -> DataFrame:
-    """Versions with ``banned_tag``: whether a well-formed tag entry has a banned id.
-
-    Each version's tag ids are exploded (an empty or NULL tag keeps the row),
-    looked up in the small banned-id list and folded back per item. The
-    fold groups by the version's own columns, which the versions are already
-    partitioned by (``content_id``), so no new shuffle and no second scan of
-    the item log are needed.
+def flag_banned_tags(df: DataFrame, ban_list: DataFrame, tag: Column | None = None) -> DataFrame:
+    """``df`` with ``banned_tag``: whether a well-formed entry of ``tag`` has a banned id.
+
+    Each row's tag ids are exploded (an empty or NULL tag keeps the row),
+    looked up in the small banned-id list and folded back per row. The fold
+    groups by the row's own columns, which include the key the rows are
+    already partitioned by (``content_id``), so it needs no new shuffle and
+    no second scan of the item log.
     """
-    ids = banned_tag_ids(ban_list).withColumn("hit", F.lit(True))
-    tag_ids = F.transform(parse_tags(F.col("tag")), lambda t: t["tag_id"])
-    exploded = versions.select(*ITEM_COLUMNS, F.explode_outer(tag_ids).alias("tag_id"))
-    hits = exploded.join(ids, "tag_id", "left")
-    return hits.groupBy(*ITEM_COLUMNS).agg(F.coalesce(F.max("hit"), F.lit(False)).alias("banned_tag"))
+    tag = F.col("tag") if tag is None else tag
+    ids = banned_tag_ids(ban_list).select(F.col("tag_id").alias("_tag_id"), F.lit(True).alias("_hit"))
+    tag_ids = F.transform(parse_tags(tag), lambda t: t["tag_id"])
+    exploded = df.select(*df.columns, F.explode_outer(tag_ids).alias("_tag_id"))
+    hits = exploded.join(ids, "_tag_id", "left")
+    return hits.groupBy(*df.columns).agg(F.coalesce(F.max("_hit"), F.lit(False)).alias("banned_tag"))
 
 
 def drop_banned_tags(versions: DataFrame, ban_list: DataFrame) -> DataFrame:
@@ -258,20 +259,17 @@ def item_pool_rejections(window_rows: DataFrame, banned: DataFrame, ban_list: Da
         F.max(valid).alias("any_times"),
         F.max(F.when(valid, version)).alias("v"),
     )
-    newest = per_item.where(F.col("v").isNotNull()).select(
-        "content_id", *[F.col(f"v.{c}").alias(c) for c in ITEM_COLUMNS[1:]]
-    )
-    flagged = flag_banned_tags(newest, ban_list)
-    flags = flagged.join(
+    # The newest version's tag and author are checked on the same rows, in one branch.
+    flagged = flag_banned_tags(per_item, ban_list, F.col("v.tag"))
+    j = flagged.join(
         banned.select(F.col("author_id").alias("banned_author_id"), F.lit(True).alias("author_banned")),
-        flagged["author_id"] == F.col("banned_author_id"), "left",
+        F.col("v.author_id") == F.col("banned_author_id"), "left",
     ).select(
-        "content_id",
+        "content_id", "any_published", "any_fields", "any_times",
         F.coalesce("author_banned", F.lit(False)).alias("author_banned"),
-        (F.col("publish_time") > F.lit(as_of)).alias("future"),
+        F.coalesce(F.col("v.publish_time") > F.lit(as_of), F.lit(False)).alias("future"),
         F.col("banned_tag").alias("tag_banned"),
     )
-    j = per_item.drop("v").join(flags, "content_id", "left")
     outcome = (
         F.when(~F.col("any_published"), "not_published")
         .when(~F.col("any_fields"), "missing_fields")

@@ -214,36 +214,27 @@ def report_by_day(raw: DataFrame, arms: DataFrame, days: list[str], missing: int
     )
 
 
-def _listed_or_app(metrics: DataFrame, arms: DataFrame) -> DataFrame:
-    """Keep the app row and rows of configured arms (exact match), named."""
-    listed = metrics.where(~F.col("total")).join(arms.select(F.col("arm")), on="arm", how="left_semi")
-    app = metrics.where(F.col("total"))
-    return listed.unionByName(app).withColumn(
-        "name", F.when(F.col("total"), F.lit(APP)).otherwise(F.col("arm"))
-    )
-
+def _part(raw: DataFrame, arms: DataFrame, day: str, rows_col: str) -> DataFrame:
+    """Report rows of ``app`` (always) and of configured arms with ``rows_col`` > 0.
 
-def _with_app(metrics: DataFrame) -> DataFrame:
-    """Guarantee an ``app`` row even when the day has no matching rows."""
-    spark = metrics.sparkSession
-    app = spark.range(1).select(F.lit(True).alias("total"))
-    return metrics.unionByName(
-        app.join(metrics.where(F.col("total")).select("total"), on="total", how="left_anti"),
-        allowMissingColumns=True,
-    )
+    The metrics are joined onto the report's names in a single branch, so
+    the log is scanned once.
+    """
+    m = arm_metrics(report_events(raw, day))
+    m = m.withColumn("name", F.when(F.col("total"), F.lit(APP)).otherwise(F.col("arm"))).drop("arm")
+    j = report_names(arms).join(m, ["name", "total"], "left")
+    return j.where(F.col("total") | (F.coalesce(F.col(rows_col), F.lit(0)) > 0))
 
 
 def exposure_stats(raw: DataFrame, arms: DataFrame, day: str) -> DataFrame:
     """Exposures and exposed devices for ``app`` and each configured arm with exposures."""
-    m = _with_app(arm_metrics(report_events(raw, day)))
-    m = _listed_or_app(m, arms).where(F.col("total") | (F.col("exp_rows") > 0))
+    m = _part(raw, arms, day, "exp_rows")
     return m.select("name", F.coalesce("pv", F.lit(0)).alias("pv"), F.coalesce("pv_device", F.lit(0)).alias("pv_device"))
 
 
 def click_stats(raw: DataFrame, arms: DataFrame, day: str) -> DataFrame:
     """Clicks and clicking devices for ``app`` and each configured arm with clicks."""
-    m = _with_app(arm_metrics(report_events(raw, day)))
-    m = _listed_or_app(m, arms).where(F.col("total") | (F.col("click_rows") > 0))
+    m = _part(raw, arms, day, "click_rows")
     return m.select("name", F.coalesce("uv", F.lit(0)).alias("uv"), F.coalesce("uv_device", F.lit(0)).alias("uv_device"))
 
 
@@ -253,8 +244,7 @@ def dwell_stats(raw: DataFrame, arms: DataFrame, day: str) -> DataFrame:
     An arm appears when it has at least one qualifying row; ``duration`` is
     NULL when no duration parses.
     """
-    m = _with_app(arm_metrics(report_events(raw, day)))
-    m = _listed_or_app(m, arms).where(F.col("total") | (F.col("dwell_rows") > 0))
+    m = _part(raw, arms, day, "dwell_rows")
     return m.select("name", F.col("duration").alias("duration"))
 
 
