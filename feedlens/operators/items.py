@@ -300,6 +300,56 @@ def item_pool_diff(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def pools_of_two_times(item_log: DataFrame, banned: DataFrame, ban_list: DataFrame, as_of_a: str, as_of_b: str) -> DataFrame:
+    """Per item, its pool row as of ``as_of_a`` (``a``) and as of ``as_of_b`` (``b``), from one scan.
+
+    Each as-of time has its own lookback start; the log is read once from the
+    earlier start and both newest versions are chosen in one aggregation
+    (each over its own window). ``a`` or ``b`` is NULL where the item is not
+    in that pool.
+    """
+    start_a, start_b = lookback_start(as_of_a), lookback_start(as_of_b)
+    rows = item_log.where(F.col("stat_date") >= F.lit(min(start_a, start_b))).select(
+        F.col("stat_date"), *[c for c in ITEM_LOG_COLUMNS if c != "stat_date"]
+    )
+    required = (
+        F.col("content_id").isNotNull() & F.col("publish_time").isNotNull()
+        & F.col("channel").isNotNull() & F.col("update_time").isNotNull() & status_published(F.col("status"))
+    )
+    pt, ut = digits_only(F.col("publish_time")), digits_only(F.col("update_time"))
+    valid = rows.where(required & (F.length(pt) >= 10) & (F.length(ut) >= 10))
+    version = F.struct(
+        pt.alias("publish_time"), ut.alias("update_time"), F.col("type"), F.col("author_id"),
+        F.col("author").alias("author_name"), strip_control(F.col("channel")).alias("channel"),
+        F.col("tag"), F.col("status"),
+    )
+    per_item = valid.groupBy(strip_control(F.col("content_id")).alias("content_id")).agg(
+        F.max(F.when(F.col("stat_date") >= F.lit(start_a), version)).alias("a"),
+        F.max(F.when(F.col("stat_date") >= F.lit(start_b), version)).alias("b"),
+    )
+    flagged = flag_banned_tags(per_item, ban_list, F.col("a.tag")).withColumnRenamed("banned_tag", "tag_a")
+    flagged = flag_banned_tags(flagged, ban_list, F.col("b.tag")).withColumnRenamed("banned_tag", "tag_b")
+    ids = banned.select(F.col("author_id").alias("_banned"))
+    ba = ids.select(F.col("_banned").alias("_banned_a"))
+    bb = ids.select(F.col("_banned").alias("_banned_b"))
+    j = flagged.join(ba, F.col("a.author_id") == F.col("_banned_a"), "left").join(
+        bb, F.col("b.author_id") == F.col("_banned_b"), "left"
+    )
+    in_a = F.col("a").isNotNull() & F.col("_banned_a").isNull() & (F.col("a.publish_time") <= F.lit(as_of_a)) & ~F.col("tag_a")
+    in_b = F.col("b").isNotNull() & F.col("_banned_b").isNull() & (F.col("b.publish_time") <= F.lit(as_of_b)) & ~F.col("tag_b")
+    return j.select("content_id", F.when(in_a, F.col("a")).alias("a"), F.when(in_b, F.col("b")).alias("b"))
+
+
+def item_pool_diff_of(pools: DataFrame) -> DataFrame:
+    """Items added, removed or changed between the two pools of :func:`pools_of_two_times`."""
+    change = (
+        F.when(F.col("a").isNull() & F.col("b").isNotNull(), "added")
+        .when(F.col("b").isNull() & F.col("a").isNotNull(), "removed")
+        .when(~F.col("a").eqNullSafe(F.col("b")), "changed")
+    )
+    return pools.select("content_id", change.alias("change")).where(F.col("change").isNotNull())
+
+
 # DuckDB SQL stating the pool rules independently of the plans above, for the
 # as-of time 20180705120000 (lookback from 2018040512) unless named otherwise.
 _TRIM = r"regexp_replace({0}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"

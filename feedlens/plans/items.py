@@ -115,5 +115,9 @@ def item_pool_rejections(spark: SparkSession, tables_dir: str, as_of: str = "201
 
 def item_pool_diff(spark: SparkSession, tables_dir: str, as_of_before: str = "20180704120000",
                    as_of_after: str = "20180705120000") -> DataFrame:
-    """Items added, removed or changed between the pools of two as-of times."""
-    return I.item_pool_diff(pool(spark, tables_dir, as_of_before), pool(spark, tables_dir, as_of_after))
+    """Items added, removed or changed between the pools of two as-of times (one log scan)."""
+    pools = I.pools_of_two_times(
+        read_table(spark, tables_dir, "item_log"), _banned(spark, tables_dir),
+        read_table(spark, tables_dir, "ban_list"), as_of_before, as_of_after,
+    )
+    return I.item_pool_diff_of(pools)

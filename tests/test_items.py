@@ -98,3 +98,14 @@ def test_pool_diff(spark, author_status, ban_list, item_log):
     diff = {r.content_id: r.change for r in I.item_pool_diff(a, b).collect()}
     assert diff["i1"] == "added"
     assert all(v in ("added", "removed", "changed") for v in diff.values())
+
+
+def test_one_scan_diff_equals_two_pools(author_status, ban_list, item_log):
+    banned = I.banned_authors(I.latest_author_status(author_status), ban_list)
+    a, b = "20180701120000", AS_OF
+    two = I.item_pool_diff(
+        I.item_pool(I.latest_item_versions(item_log, a), banned, ban_list, a),
+        I.item_pool(I.latest_item_versions(item_log, b), banned, ban_list, b),
+    )
+    one = I.item_pool_diff_of(I.pools_of_two_times(item_log, banned, ban_list, a, b))
+    assert sorted(tuple(r) for r in one.collect()) == sorted(tuple(r) for r in two.collect())
