@@ -329,11 +329,18 @@ def pools_of_two_times(item_log: DataFrame, banned: DataFrame, ban_list: DataFra
     )
     flagged = flag_banned_tags(per_item, ban_list, F.col("a.tag")).withColumnRenamed("banned_tag", "tag_a")
     flagged = flag_banned_tags(flagged, ban_list, F.col("b.tag")).withColumnRenamed("banned_tag", "tag_b")
-    ids = banned.select(F.col("author_id").alias("_banned"))
-    ba = ids.select(F.col("_banned").alias("_banned_a"))
-    bb = ids.select(F.col("_banned").alias("_banned_b"))
-    j = flagged.join(ba, F.col("a.author_id") == F.col("_banned_a"), "left").join(
-        bb, F.col("b.author_id") == F.col("_banned_b"), "left"
+    # Both versions' authors meet the ban list in one join, folded back per item.
+    keyed = flagged.select(
+        *flagged.columns,
+        F.explode(F.array(
+            F.struct(F.lit("a").alias("side"), F.col("a.author_id").alias("author_id")),
+            F.struct(F.lit("b").alias("side"), F.col("b.author_id").alias("author_id")),
+        )).alias("_who"),
+    ).select(*flagged.columns, F.col("_who.side").alias("_side"), F.col("_who.author_id").alias("author_id"))
+    hits = keyed.join(banned.select("author_id", F.lit(True).alias("_hit")), "author_id", "left")
+    j = hits.groupBy(*flagged.columns).agg(
+        F.max(F.when(F.col("_side") == "a", F.col("_hit"))).alias("_banned_a"),
+        F.max(F.when(F.col("_side") == "b", F.col("_hit"))).alias("_banned_b"),
     )
     in_a = F.col("a").isNotNull() & F.col("_banned_a").isNull() & (F.col("a.publish_time") <= F.lit(as_of_a)) & ~F.col("tag_a")
     in_b = F.col("b").isNotNull() & F.col("_banned_b").isNull() & (F.col("b.publish_time") <= F.lit(as_of_b)) & ~F.col("tag_b")
