@@ -90,3 +90,33 @@ def test_pool_reads_the_item_log_once(tables):
     _, scans = _jobs(tables)["item_pool"]
     plan = plan_of(_jobs(tables)["item_pool"][0])
     assert scans == 0 and scans_of(plan, "item_log") == 1
+
+
+SINGLE_SCAN_JOBS = [
+    ("report", "exposure_stats"), ("report", "click_stats"), ("report", "dwell_stats"),
+    ("actions", "normalize_actions"), ("actions", "arm_action_share"), ("actions", "action_type_counts"),
+    ("actions", "item_ctr"), ("actions", "arm_item_ctr"),
+    ("items", "latest_author_status"), ("items", "banned_authors"), ("items", "latest_item_versions"),
+    ("items", "item_tags"), ("items", "banned_tag_items"), ("items", "item_pool_counts"),
+    ("items", "item_pool_rejections"), ("items", "item_pool_diff"),
+    ("interactions", "user_events_extract"), ("interactions", "item_hot_value"),
+    ("profiles", "client_version_mix"), ("profiles", "duplicate_event_profile"), ("profiles", "late_event_profile"),
+    ("profiles", "daily_active_devices"), ("profiles", "dwell_by_page"), ("profiles", "dwell_per_item"),
+    ("profiles", "video_play_progress"), ("profiles", "approx_arm_devices"), ("profiles", "approx_daily_active_devices"),
+    ("profiles", "approx_dwell_quantiles"), ("profiles", "approx_top_items"),
+    ("breakdowns", "weekly_arm_report"), ("breakdowns", "report_by_event_day"), ("breakdowns", "arm_ctr_intervals"),
+    ("breakdowns", "arm_hourly_ctr"), ("breakdowns", "unexposed_clicks"), ("breakdowns", "arm_contamination"),
+    ("breakdowns", "channel_ctr"), ("breakdowns", "tag_ctr"), ("breakdowns", "fresh_item_exposure"),
+    ("breakdowns", "position_ctr"), ("breakdowns", "arm_next_day_return"),
+    ("models", "arm_ctr_trend_model"),
+]
+
+
+@pytest.mark.parametrize("module, name", SINGLE_SCAN_JOBS)
+def test_each_table_is_read_at_most_once(spark, sf001, module, name):
+    import importlib
+
+    job = getattr(importlib.import_module(f"feedlens.plans.{module}"), name)
+    plan = plan_of(job(spark, sf001))
+    for table in ("raw_events", "item_log", "author_status"):
+        assert scans_of(plan, table) <= 1, (name, table)
