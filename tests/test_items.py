@@ -109,3 +109,11 @@ def test_one_scan_diff_equals_two_pools(author_status, ban_list, item_log):
     )
     one = I.item_pool_diff_of(I.pools_of_two_times(item_log, banned, ban_list, a, b))
     assert sorted(tuple(r) for r in one.collect()) == sorted(tuple(r) for r in two.collect())
+
+
+def test_drop_banned_tags(ban_list, item_log):
+    versions = I.latest_item_versions(item_log, AS_OF)
+    kept = {r.content_id for r in I.drop_banned_tags(versions, ban_list).collect()}
+    flagged = {r.content_id for r in I.banned_tag_items(versions, ban_list).collect()}
+    assert kept == {r.content_id for r in versions.collect()} - flagged
+    assert "i6" in flagged and "i8" in flagged and "i7" in kept and "i11" in kept
