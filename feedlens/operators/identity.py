@@ -79,7 +79,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     current = edges.checkpoint()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint()
-        same = nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty()
+        # Both edge sets are distinct; one full outer join finds any edge in only one.
+        diff = nxt.withColumn("_new", F.lit(True)).join(
+            current.withColumn("_old", F.lit(True)), ["a", "b"], "full_outer"
+        ).where(F.col("_new").isNull() | F.col("_old").isNull())
+        same = diff.isEmpty()
         current = nxt
         if same:
             break
