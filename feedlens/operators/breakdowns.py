@@ -21,7 +21,7 @@ def _ratio(num: Column, den: Column) -> Column:
     return F.try_divide(num.cast("double"), den.cast("double"))
 
 
-def c(name: str) -> Column:
+def zero_if_missing(name: str) -> Column:
     """A count column, 0 where the left join found no metrics."""
     return F.coalesce(F.col(name), F.lit(0)).alias(name)
 
@@ -41,7 +41,7 @@ def weekly_arm_report(raw: DataFrame, arms: DataFrame, days: list[str]) -> DataF
     """Exposures, clicks and devices per arm and app over several days, devices counted once."""
     m = _named(arm_metrics(report_events(raw.where(_days_filter(days)))))
     j = report_names(arms).join(m, ["name", "total"], "left")
-    out = j.select("name", "seq", c("pv"), c("pv_device"), c("uv"), c("uv_device"))
+    out = j.select("name", "seq", zero_if_missing("pv"), zero_if_missing("pv_device"), zero_if_missing("uv"), zero_if_missing("uv_device"))
     return out.orderBy(F.col("seq").asc_nulls_last()).select(
         "name", "pv", "pv_device", "uv", "uv_device",
         _ratio(F.col("uv"), F.col("pv")).alias("pv_ctr"),
@@ -62,7 +62,7 @@ def report_by_event_day(raw: DataFrame, arms: DataFrame, days: list[str]) -> Dat
     names = report_names(arms).withColumn("event_day", F.explode(F.array(*[F.lit(d) for d in days])))
     j = names.join(m, ["event_day", "name", "total"], "left")
     return j.select(
-        "event_day", "name", c("pv"), c("pv_device"), c("uv"), c("uv_device"),
+        "event_day", "name", zero_if_missing("pv"), zero_if_missing("pv_device"), zero_if_missing("uv"), zero_if_missing("uv_device"),
     ).withColumn("pv_ctr", _ratio(F.col("uv"), F.col("pv")))
 
 
@@ -338,7 +338,7 @@ def arm_next_day_return(raw: DataFrame, arms: DataFrame, day: str, next_day: str
     ))
     j = report_names(arms).join(m, ["name", "total"], "left")
     return j.orderBy(F.col("seq").asc_nulls_last()).select(
-        "name", c("devices"), c("returned"), _ratio(F.coalesce("returned", F.lit(0)), F.col("devices")).alias("share")
+        "name", zero_if_missing("devices"), zero_if_missing("returned"), _ratio(F.coalesce("returned", F.lit(0)), F.col("devices")).alias("share")
     )
 
 

@@ -136,8 +136,8 @@ def report_names(arms: DataFrame) -> DataFrame:
     return listed.unionByName(app)
 
 
-def _joined(metrics: DataFrame, arms: DataFrame, keys: list[str]) -> DataFrame:
-    """Left-join metrics onto the report rows (optionally per key value)."""
+def _joined(metrics: DataFrame, arms: DataFrame) -> DataFrame:
+    """Left-join metrics onto the report rows."""
     m = metrics.withColumn("name", F.when(F.col("total"), F.lit(APP)).otherwise(F.col("arm"))).drop("arm")
     return report_names(arms).join(m, on=["name", "total"], how="left")
 
@@ -191,7 +191,7 @@ def daily_ab_report(
     ``version_order="numeric"`` lets ``1.0.10`` and later clients pass the gate.
     """
     metrics = arm_metrics(report_events(raw, day, version_order=version_order))
-    report = finish_report(_joined(metrics, arms, []), missing)
+    report = finish_report(_joined(metrics, arms), missing)
     return report.orderBy(F.col("seq").asc_nulls_last()).select(*REPORT_COLUMNS)
 
 
