@@ -342,6 +342,36 @@ def arm_next_day_return(raw: DataFrame, arms: DataFrame, day: str, next_day: str
     )
 
 
+def arm_dwell_per_session(raw: DataFrame, arms: DataFrame, day: str) -> DataFrame:
+    """Dwell time per app session and arm on a day, to compare engagement depth.
+
+    A session is a distinct (``_umid_``, ``_session_``) of the day's gated
+    rows, both present. It counts for ``app`` and for every arm it has an
+    exposure under; its dwell is the report's dwell sum over its rows (feed,
+    video and article pages; NULL when no duration parses). One scan and one
+    aggregation per session; a session's arm set is bounded by the arm values.
+    """
+    ev = report_events(raw, day).where(F.col("umid").isNotNull() & F.col("session").isNotNull())
+    per_session = ev.groupBy("umid", "session").agg(
+        F.sum("dur").alias("dwell"),
+        F.collect_set(F.when(F.col("is_exp"), F.col("arm"))).alias("arms"),
+    )
+    keys = F.concat(
+        F.array(F.struct(F.lit(True).alias("total"), F.lit(None).cast("string").alias("arm"))),
+        F.transform("arms", lambda a: F.struct(F.lit(False).alias("total"), a.alias("arm"))),
+    )
+    rows = per_session.select(F.explode(keys).alias("k"), "dwell").select("k.total", "k.arm", "dwell")
+    m = _named(rows.groupBy("total", "arm").agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum("dwell").alias("dwell"),
+        F.count("dwell").alias("sessions_with_dwell"),
+    ))
+    j = report_names(arms).join(m, ["name", "total"], "left")
+    return j.orderBy(F.col("seq").asc_nulls_last()).select(
+        "name", zero_if_missing("sessions"), zero_if_missing("sessions_with_dwell"), F.col("dwell"),
+        _ratio(F.col("dwell"), F.col("sessions")).alias("dwell_per_session"),
+    )
+
+
 # DuckDB SQL stating the two queries above for 20180702 (next day 20180703).
 POSITION_CTR_SQL = f"""
 WITH ev AS (
@@ -385,3 +415,25 @@ SELECT nm.name, CAST(count(d.u) AS BIGINT) AS devices,
   (count(d.u) FILTER (WHERE d.u IN (SELECT u FROM nxt)))::DOUBLE / NULLIF(count(d.u), 0) AS share
 FROM names nm LEFT JOIN d ON d.name = nm.name GROUP BY nm.name
 """
+
+# DuckDB SQL of the dwell per session and arm on 20180702.
+ARM_DWELL_PER_SESSION_SQL = rf"""
+WITH ev AS (
+  SELECT platform['_umid_'] AS u, event_infos['_session_'] AS sess, event_infos['_name_'] AS n,
+         event_values['algoVersion'] AS arm,
+         CASE WHEN event_infos['_name_'] = 'page_stay_time'
+               AND event_values['page_name'] IN ('page_main_command', 'Page_video_details', 'Page_graphic_details')
+              THEN TRY_CAST(regexp_extract(event_values['duration'], '^\s*([+-]?\d+)(\.\d*)?\s*$', 1) AS BIGINT) END AS dur
+  FROM raw_events WHERE {_GATED.format(day='20180702')}
+    AND platform['_umid_'] IS NOT NULL AND event_infos['_session_'] IS NOT NULL
+), s AS (SELECT u, sess, sum(dur) AS dwell FROM ev GROUP BY 1, 2),
+sa AS (SELECT DISTINCT u, sess, arm FROM ev WHERE {_EXP.replace("event_infos['_name_']", "n")} AND arm IS NOT NULL),
+rows AS (
+  SELECT 'app' AS name, dwell FROM s
+  UNION ALL SELECT sa.arm, s.dwell FROM sa JOIN s USING (u, sess)
+)
+SELECT a.name, CAST(count(r.name) AS BIGINT) AS sessions, CAST(count(r.dwell) AS BIGINT) AS sessions_with_dwell,
+  CAST(sum(r.dwell) AS BIGINT) AS dwell, sum(r.dwell)::DOUBLE / NULLIF(count(r.name), 0) AS dwell_per_session
+FROM (SELECT arm AS name FROM report_arms UNION ALL SELECT 'app') a LEFT JOIN rows r ON r.name = a.name
+GROUP BY a.name
+"""

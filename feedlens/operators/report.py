@@ -64,6 +64,7 @@ def report_events(raw: DataFrame, day: str | None = None, gate: bool = True, ver
         F.col("event_infos")["_time_"].alias("event_time"),
         F.col("event_values")["content_id"].alias("content_id"),
         F.col("event_values")["position"].try_cast("int").alias("position"),
+        F.col("event_infos")["_session_"].alias("session"),
     )
 
 

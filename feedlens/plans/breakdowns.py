@@ -97,3 +97,9 @@ def arm_next_day_return(spark: SparkSession, tables_dir: str, day: str = "201807
     raw, arms = _raw_arms(spark, tables_dir)
     nxt = shift_hour_text(valid_day(day), day_offset=1)
     return B.arm_next_day_return(raw, arms, day, nxt)
+
+
+def arm_dwell_per_session(spark: SparkSession, tables_dir: str, day: str = "20180702") -> DataFrame:
+    """Dwell time per app session, for the app and each configured arm."""
+    raw, arms = _raw_arms(spark, tables_dir)
+    return B.arm_dwell_per_session(raw, arms, valid_day(day))

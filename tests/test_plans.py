@@ -107,7 +107,7 @@ SINGLE_SCAN_JOBS = [
     ("breakdowns", "weekly_arm_report"), ("breakdowns", "report_by_event_day"), ("breakdowns", "arm_ctr_intervals"),
     ("breakdowns", "arm_hourly_ctr"), ("breakdowns", "unexposed_clicks"), ("breakdowns", "arm_contamination"),
     ("breakdowns", "channel_ctr"), ("breakdowns", "tag_ctr"), ("breakdowns", "fresh_item_exposure"),
-    ("breakdowns", "position_ctr"), ("breakdowns", "arm_next_day_return"),
+    ("breakdowns", "position_ctr"), ("breakdowns", "arm_next_day_return"), ("breakdowns", "arm_dwell_per_session"),
     ("models", "arm_ctr_trend_model"),
 ]
 
