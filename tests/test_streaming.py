@@ -65,6 +65,9 @@ def test_dedup_stream(spark, split_tables, workdir):
     distinct = S.row_key(raw).select("row_key").distinct().count()
     assert out.count() == distinct
     assert S.row_key(out).select("row_key").distinct().count() == distinct
+    # A restart from the same checkpoint emits no row twice.
+    again = S.stream_event_dedup(spark, split_tables, location=f"{workdir}/d", checkpoint=f"{workdir}/c", max_files_per_trigger=1)
+    assert again.count() == distinct
 
 
 def test_validation_stream(spark, split_tables, workdir):
