@@ -217,6 +217,20 @@ def stream_item_version_upsert(
 # ---------------------------------------------------------------- dedup and validation
 
 
+# Columns that identify a raw row: its maps as key-sorted entries, the version and the hour.
+CANONICAL_KEY = ["_p", "_i", "_v", "pkg_ver", "stat_date"]
+
+
+def canonical(df: DataFrame) -> DataFrame:
+    """Add the maps as key-sorted entry arrays, so equal rows have equal, groupable keys."""
+    return df.select(
+        "*",
+        P.canonical_map(F.col("platform")).alias("_p"),
+        P.canonical_map(F.col("event_infos")).alias("_i"),
+        P.canonical_map(F.col("event_values")).alias("_v"),
+    )
+
+
 def row_key(df: DataFrame) -> DataFrame:
     """Add ``row_key``: a text equal for two raw rows exactly when all five columns are.
 
@@ -240,8 +254,9 @@ def stream_event_dedup(
 
     Repeats are exact copies, so they share ``stat_date``: each micro-batch
     is deduplicated within itself and then against the rows already stored
-    for the arrival hours it touches (from earlier batches only), and written
-    under its batch id. A replayed batch overwrites its own rows.
+    for the arrival hours it touches (from earlier batches only), comparing
+    the maps as key-sorted entry arrays, and written under its batch id. A
+    replayed batch overwrites its own rows.
     """
     location, checkpoint = _dirs(spark, "stream_event_dedup", location, checkpoint)
     cols = ["platform", "event_infos", "event_values", "pkg_ver", "stat_date"]
@@ -253,12 +268,15 @@ def stream_event_dedup(
         hours = small_values(batch.select("stat_date"), "stat_date", limit=1_000_000)
         if not hours:
             return
-        fresh = row_key(batch).dropDuplicates(["row_key"])
+        fresh = canonical(batch).dropDuplicates(CANONICAL_KEY)
         if path_exists(spark, location):
-            earlier = spark.read.schema(schema).parquet(location).where(
+            earlier = canonical(spark.read.schema(schema).parquet(location).where(
                 F.col("stat_date").isin(*hours) & (F.col("batch") < batch_id)
-            )
-            fresh = fresh.join(row_key(earlier).select("row_key"), "row_key", "left_anti")
+            )).select(*[F.col(k).alias(f"_e{k}") for k in CANONICAL_KEY])
+            same = F.lit(True)
+            for k in CANONICAL_KEY:
+                same = same & fresh[k].eqNullSafe(earlier[f"_e{k}"])
+            fresh = fresh.join(earlier, same, "left_anti")
         out = fresh.select(*cols, F.lit(batch_id).cast("bigint").alias("batch"))
         overwrite_present_partitions(out, location, ["stat_date", "batch"], tasks_per_partition=4)
 
