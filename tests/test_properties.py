@@ -96,3 +96,46 @@ def test_report_does_not_depend_on_partitioning(spark, sf001):
     assert one == many
     by_name = {r.name: r for r in one}
     assert all(by_name["app"].pv >= r.pv for r in one)
+
+
+def components_by_hand(rows):
+    """Union-find over the ids seen together on a row; identity = smallest node of the group."""
+    parent = {}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for ids in rows:
+        nodes = [n for n in ids if n is not None]
+        for n in nodes:
+            parent.setdefault(n, n)
+        for a, b in zip(nodes, nodes[1:]):
+            ra, rb = find(a), find(b)
+            if ra != rb:
+                parent[max(ra, rb)] = min(ra, rb)
+    groups = {}
+    for n in parent:
+        groups.setdefault(find(n), []).append(n)
+    return {n: min(g) for g in groups.values() for n in g}
+
+
+ids = st.one_of(st.none(), st.sampled_from([f"{i}" for i in range(8)]))
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(ids, ids, ids), min_size=1, max_size=25))
+def test_identity_components_match_union_find(spark, triples):
+    from feedlens.operators.identity import device_identity_components
+    from tests.conftest import frame, raw_row
+
+    # Made-up device ids: small numbers, so random rows chain into larger groups.
+    rows = [raw_row(umid=u and f"u{u}", imei=i and f"I{i}", ios=s and f"S{s}") for u, i, s in triples]
+    nodes = [
+        tuple(n for n in (u and f"umid:u{u}", i and f"imei:i{i}", s and f"ios:s{s}"))
+        for u, i, s in triples
+    ]
+    got = {r.node: r.identity for r in device_identity_components(frame(spark, "raw_events", rows)).collect()}
+    assert got == components_by_hand(nodes)
