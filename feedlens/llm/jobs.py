@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import repeats, simhash
+from feedlens.llm import decontaminate, mixing, repeats, simhash, tokens
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -21,3 +23,30 @@ def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of every document, without 50-word passages that an earlier document has, as a digest."""
     kept = repeats.drop_repeats(_table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_leak_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items that each leaking document holds, and whether the document is to go.
+
+    Every document has a row: ``leaks`` lists the item ids, ``share`` is the greatest share of an item held.
+    """
+    docs = _table(spark, tables_dir, "documents")
+    leaks = decontaminate.benchmark_leaks(docs, _table(spark, tables_dir, "benchmark"))
+    found = leaks.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("leaks"), F.max("share").alias("share"))
+    return docs.select("doc_id").join(found, "doc_id", "left").withColumn("contaminated", F.col("share").isNotNull())
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a mix of all sources at weights 5, 2, 1, repeating, takes of every document."""
+    return mixing.mix_counts(_table(spark, tables_dir, "documents"), weights=(5, 2, 1), max_repeat=3)
+
+
+def tokenizer_json(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer's definition; the folder defaults to the one that ``TOKENIZER_DIR`` names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
+def token_id_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place, length and checksum of every document's token ids, as read back from the token-id files."""
+    return tokens.token_digests(tokens.write_tokens(_table(spark, tables_dir, "documents"), tokenizer_json()))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.llm.graph import stored
-from feedlens.llm.words import hash_memo, hash_words, sliding_min, window_hashes
+from feedlens.llm.words import hash_words, sliding_min, window_hashes
 
 #: Bytes kept of a window's hash; windows are compared only under equal 64-bit anchors.
 _WIDTH = 6
@@ -47,7 +47,6 @@ def _runs(docs: DataFrame, length: int, seed_words: int) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = hash_memo()
         for batch in batches:
             ids, rows, seen = batch[0].to_numpy(), batch[1].to_numpy(), {}
             out: tuple[list, ...] = ([], [], [], [], [], [])
@@ -55,7 +54,7 @@ def _runs(docs: DataFrame, length: int, seed_words: int) -> DataFrame:
                 words = batch[2][k].as_py().split()
                 if len(words) < length:
                     continue
-                hashes = hash_words(words, memo)
+                hashes = hash_words(words)
                 anchors = sliding_min(window_hashes(hashes, seed_words, 1), length - seed_words + 1)
                 packed = window_hashes(hashes, length, 2).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_WIDTH].tobytes()
                 starts = np.concatenate(([0], np.flatnonzero(np.diff(anchors)) + 1))

@@ -1,8 +1,7 @@
-"""Words, memoised word hashes and rolling hashes of word windows."""
+"""Word hashes and rolling hashes of word windows."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -15,28 +14,9 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 
-class Memo(dict):
-    """A function of a word, remembered for up to ``limit`` words and then begun anew."""
-
-    def __init__(self, function: Callable, limit: int = 400_000):
-        super().__init__()
-        self._function, self._limit = function, limit
-
-    def __missing__(self, word):
-        if len(self) >= self._limit:
-            self.clear()
-        value = self[word] = self._function(word)
-        return value
-
-
-def hash_memo(seed: int = 0) -> Memo:
-    """Words (bytes) to 64-bit hashes."""
-    return Memo(lambda word: xxhash.xxh64_intdigest(word, seed))
-
-
-def hash_words(words: list[bytes], memo: Memo) -> np.ndarray:
-    """The memo's 64-bit value of each word."""
-    return np.fromiter(map(memo.__getitem__, words), np.uint64, len(words))
+def hash_words(words: list[bytes]) -> np.ndarray:
+    """The 64-bit hash of each word."""
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
 @lru_cache(maxsize=4)
