@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import decontaminate, mixing, repeats, simhash, tokens
+from feedlens.llm import decontaminate, embeddings, extraction, mixing, repeats, simhash, tokens, toxicity, urls, warc
+
+#: Verdicts on hosts and paths that are known beforehand.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -50,3 +53,41 @@ def tokenizer_json(folder: str | None = None, name: str = "byte_bpe_50k.json") -
 def token_id_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place, length and checksum of every document's token ids, as read back from the token-id files."""
     return tokens.token_digests(tokens.write_tokens(_table(spark, tables_dir, "documents"), tokenizer_json()))
+
+
+def _fold(doc_id: str = "doc_id"):
+    """One of four folds of the documents; labels of fold 2 are held out."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4
+
+
+def toxicity_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labels that scores may learn from."""
+    return _table(spark, tables_dir, "labels").where(_fold() != 2)
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score and decision of every document, learnt from three quarters of the labels."""
+    scores = toxicity.toxicity_scores(_table(spark, tables_dir, "documents"), toxicity_labels(spark, tables_dir))
+    return scores.select("doc_id", (_fold() == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "evidence")
+
+
+def url_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verdict on every page's URL by rules, or by how likely accepted and rejected URLs are to read like it."""
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url")
+    return urls.judge_urls(pages, URL_RULES)
+
+
+def embedding_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links of cosine 0.98 and above between vectors of one label, and their groups."""
+    found = embeddings.near_duplicates(_table(spark, tables_dir, "embeddings"), least_cosine=0.98)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def web_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's record as read back from the archives, in the order of the merged index."""
+    return warc.capture_index(warc.write_archives(_table(spark, tables_dir, "pages")))
+
+
+def main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return extraction.extract_text(_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))

@@ -70,7 +70,7 @@ def _threshold(docs: DataFrame, budgets: DataFrame) -> DataFrame:
             state.join(cut, "source_key", "left").select(
                 "source_key", "start", "most",
                 (F.col("room") - F.coalesce("used", F.lit(0))).alias("room"),
-                F.coalesce(F.greatest("at", first), "end").alias("at"),
+                F.when(F.col("cell").isNull(), F.col("end")).otherwise(F.greatest("at", first)).alias("at"),
                 F.coalesce(first + (1 << shift), "end").alias("end"),
             ), "mixing")
     return state.withColumnRenamed("at", "stop").drop("end")

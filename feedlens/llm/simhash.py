@@ -122,3 +122,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, seed:
     groups = stored(groups.select("fp", F.coalesce("root", "doc_id").alias("component_id")), "fingerprints")
     digits = F.lower(F.lpad(F.hex("fp"), 16, "0"))
     return prints.join(groups, "fp").select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
+    """The rows of ``docs`` but near copies of a document with a smaller doc_id. Options are those of `near_duplicates`.
+
+    Rows that repeat a doc_id stay or go together, as do rows without one.
+    """
+    copies = near_duplicates(docs, **options).where("doc_id != component_id").select(F.col("doc_id").alias("__doc")).distinct()
+    return docs.join(copies, F.col("doc_id").cast("long") == F.col("__doc"), "left_anti")
