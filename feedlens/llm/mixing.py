@@ -18,8 +18,9 @@ from feedlens.llm.graph import stored
 from feedlens.llm.words import WORD_PATTERN
 from feedlens.operators.models import with_row_index
 
-#: Bits of a document's hash, and how many of them one histogram tells apart.
-_BITS, _STEP = 36, 12
+#: Bits of a document's hash, and how many of them one histogram tells apart. A hash
+#: value then holds about one 16-millionth of a source, however large it is.
+_BITS, _STEP = 24, 12
 
 
 def _sized(docs: DataFrame) -> DataFrame:
@@ -59,12 +60,11 @@ def _threshold(docs: DataFrame, budgets: DataFrame) -> DataFrame:
     state = budgets.withColumns({"at": F.col("start"), "end": F.lit(1 << _BITS)})
     for shift in range(_BITS - _STEP, -1, -_STEP):
         key = F.shiftright("__hash", shift)
-        inside = docs.join(state.select("source_key", "at", "end", "most"), "source_key").where("__hash >= at and __hash < end and __size <= most")
-        cells = inside.groupBy("source_key", key.alias("cell")).agg(F.sum("__size").alias("words"))
+        inside = docs.join(state.select("source_key", "at", "end", "most", "room"), "source_key").where("__hash >= at and __hash < end and __size <= most")
+        cells = inside.groupBy("source_key", "room", key.alias("cell")).agg(F.sum("__size").alias("words"))
         so_far = F.sum("words").over(Window.partitionBy("source_key").orderBy("cell"))
-        over = cells.withColumn("so_far", so_far).join(state.select("source_key", "room"), "source_key")
         used = F.max(F.when(F.col("so_far") <= F.col("room"), F.col("so_far")))
-        cut = over.groupBy("source_key").agg(F.coalesce(used, F.lit(0)).alias("used"), F.min(F.when(F.col("so_far") > F.col("room"), F.col("cell"))).alias("cell"))
+        cut = cells.withColumn("so_far", so_far).groupBy("source_key").agg(F.coalesce(used, F.lit(0)).alias("used"), F.min(F.when(F.col("so_far") > F.col("room"), F.col("cell"))).alias("cell"))
         first = F.shiftleft("cell", shift)
         state = stored(
             state.join(cut, "source_key", "left").select(
@@ -76,7 +76,7 @@ def _threshold(docs: DataFrame, budgets: DataFrame) -> DataFrame:
     return state.withColumnRenamed("at", "stop").drop("end")
 
 
-def mixing_plan(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repeat: int = 3, tolerance: float = 0.002) -> DataFrame:
+def mixing_plan(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repeat: int = 3, tolerance: float = 0.01) -> DataFrame:
     """One row per source: ``source``, ``source_size``, ``target``, ``repeats`` of every document and the hash ranges that get one more.
 
     Thresholds are refined until what is left of a budget is below ``tolerance``
