@@ -173,7 +173,7 @@ def capture_index(archives: DataFrame, entries_per_cut: int = 100_000) -> DataFr
     key = F.struct("url_key", "captured", F.coalesce("page_id", F.lit(-(1 << 63))).alias("page"))
     sample = entries.where(F.pmod(F.xxhash64("page_id", "url"), F.lit(max(1, n // 1000))) == 0).select(key.alias("k")).orderBy("k").limit(3000).collect() if cuts > 1 else []
     edges = sorted({sample[len(sample) * c // cuts].k for c in range(1, cuts)}) if sample else []
-    cut = sum((F.when(key >= F.struct(F.lit(e[0]), F.lit(e[1]), F.lit(e[2])), 1).otherwise(0) for e in edges), F.lit(0))
+    cut = sum((F.when(key >= F.struct(F.lit(e[0]), F.lit(e[1]), F.lit(e[2]).cast("long")), 1).otherwise(0) for e in edges), F.lit(0))
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.astype(object).where(rows.notna(), None)
