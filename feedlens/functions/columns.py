@@ -75,15 +75,20 @@ def numeric_version_gate(pkg_ver: Column, minimum: str = MIN_CLIENT_VERSION) ->
     NULL when the version is NULL, empty or has a part that is not an integer.
     """
     parts = F.split(pkg_ver, r"\.", -1)
-    ok = F.forall(parts, lambda p: p.rlike(r"^[0-9]{1,30}$"))
-    target = [int(p) for p in minimum.split(".")]
-    nums = F.transform(parts, lambda p: p.try_cast("decimal(38,0)"))
+    ok = F.forall(parts, lambda p: p.rlike(r"^[0-9]+\z"))
+    target = [p.lstrip("0") for p in minimum.split(".")]
+
+    def number(digits: Column) -> Column:
+        """Digits without leading zeros as (length, text), which order like integers of any size."""
+        return F.struct(F.length(digits).alias("n"), digits.alias("digits"))
+
+    nums = F.transform(parts, lambda p: number(F.regexp_replace(p, "^0+", "")))
     # Pad with zeros to the target's length; Spark orders arrays element by element.
     padded = F.concat(
         nums,
-        F.array_repeat(F.lit(0).cast("decimal(38,0)"), F.greatest(F.lit(0), F.lit(len(target)) - F.size(parts))),
+        F.array_repeat(number(F.lit("")), F.greatest(F.lit(0), F.lit(len(target)) - F.size(parts))),
     )
-    ref = F.array(*[F.lit(t).cast("decimal(38,0)") for t in target])
+    ref = F.array(*[number(F.lit(t)) for t in target])
     return F.when(pkg_ver.isNull() | (pkg_ver == "") | ~ok, F.lit(None).cast("boolean")).otherwise(padded >= ref)
 
 
@@ -107,4 +112,4 @@ def digits_only(c: Column) -> Column:
 
 def epoch_ms_13(c: Column) -> Column:
     """Epoch milliseconds from a text of exactly 13 digits, else NULL."""
-    return F.when(c.rlike(r"^[0-9]{13}$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"^[0-9]{13}\z"), c.try_cast("bigint"))

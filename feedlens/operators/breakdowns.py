@@ -294,23 +294,18 @@ def position_ctr(raw: DataFrame, arms: DataFrame, day: str) -> DataFrame:
     ).where(F.size("arms") > 0)
     best = F.array_min(F.transform("arms", lambda a: a["position"]))
     entries = F.concat(
-        F.array(F.struct(F.lit(APP).alias("name"), best.alias("position"))),
-        F.transform("arms", lambda a: F.struct(a["arm"].alias("name"), a["position"].alias("position"))),
+        F.array(F.struct(F.lit(True).alias("total"), F.lit(APP).alias("name"), best.alias("position"))),
+        F.transform("arms", lambda a: F.struct(F.lit(False).alias("total"), a["arm"].alias("name"), a["position"].alias("position"))),
     )
-    listed = small_names(arms)
-    rows = per_pair.select("clicked", F.explode(entries).alias("x")).select("x.name", "x.position", "clicked")
-    rows = rows.join(listed, "name", "left_semi")
-    m = rows.groupBy("name", position_band(F.col("position")).alias("band")).agg(
+    # An arm may itself be called like the total row; the flag keeps the two apart.
+    rows = per_pair.select("clicked", F.explode(entries).alias("x")).select("x.total", "x.name", "x.position", "clicked")
+    rows = rows.join(report_names(arms), ["total", "name"], "left_semi")
+    m = rows.groupBy("total", "name", position_band(F.col("position")).alias("band")).agg(
         F.count(F.lit(1)).alias("examples"), F.count_if("clicked").alias("clicked")
     )
     return m.select("name", "band", "examples", "clicked", _ratio(F.col("clicked"), F.col("examples")).alias("ctr"))
 
 
-def small_names(arms: DataFrame) -> DataFrame:
-    """The report's row names (configured arms and ``app``) as a one-column table."""
-    return report_names(arms).select("name")
-
-
 def arm_next_day_return(raw: DataFrame, arms: DataFrame, day: str, next_day: str) -> DataFrame:
     """Devices exposed under each arm on ``day`` and the share seen again on ``next_day``.
 

@@ -74,10 +74,10 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return spokes.unionByName(low.select("a", F.col("m").alias("b"))).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each node with the smallest node of its connected group (``node``, ``identity``)."""
     current = edges.checkpoint()
-    for _ in range(max_rounds):
+    while True:
         nxt = _small_star(_large_star(current)).checkpoint()
         # Both edge sets are distinct; one full outer join finds any edge in only one.
         diff = nxt.withColumn("_new", F.lit(True)).join(
@@ -87,8 +87,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         current = nxt
         if same:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # At convergence every group is a star around its smallest node.
     return nodes.join(current.select(F.col("a").alias("node"), F.col("b").alias("root")), "node", "left").select(
         "node", F.coalesce("root", "node").alias("identity")

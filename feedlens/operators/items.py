@@ -26,7 +26,7 @@ ITEM_LOG_COLUMNS = [
     "publish_time", "update_time", "tag", "status", "stat_date",
 ]
 
-_SIGNED_INT = r"^[+-]?[0-9]+$"
+_SIGNED_INT = r"^[+-]?[0-9]+\z"
 
 
 # ---------------------------------------------------------------- authors

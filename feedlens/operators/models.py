@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -86,7 +85,8 @@ def click_features(examples: DataFrame) -> DataFrame:
     # A hot device or item has many examples on one day; split those keys out of the shuffle.
     j = split_hot_join(examples, dev, ["umid", "day"], "left")
     j = split_hot_join(j, item, ["content_id", "day"], "left").join(base, "day", "left")
-    pos = F.coalesce(F.col("position").cast("double"), F.lit(30.0))
+    # A missing or negative position is unknown.
+    pos = F.coalesce(F.when(F.col("position") >= 0, F.col("position").cast("double")), F.lit(30.0))
     return j.select(
         "day", "umid", "content_id", "label",
         _logit_rate(F.col("dev_clk"), F.col("dev_exp"), F.col("base")).alias("dev_rate"),
@@ -118,8 +118,13 @@ def click_prediction(raw: DataFrame, train_days: list[str], score_day: str) -> D
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),
     ]).fit(feats.where(F.col("day").isin(*train_days)))
-    scored = model.transform(feats.where(F.col("day") == score_day))
-    return scored.select("umid", "content_id", vector_to_array("probability")[1].alias("p_click"))
+    # The fitted model holds its session, which does not travel to the executors; its coefficients do.
+    fitted = model.stages[-1]
+    z = F.lit(float(fitted.intercept))
+    for name, weight in zip(FEATURES, fitted.coefficients, strict=True):
+        z = z + F.col(name) * float(weight)
+    scored = feats.where(F.col("day") == score_day)
+    return scored.select("umid", "content_id", (1 / (1 + F.exp(-z))).alias("p_click"))
 
 
 # ---------------------------------------------------------------- CTR trend

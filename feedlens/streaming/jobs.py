@@ -117,8 +117,10 @@ def stream_daily_report(
         ev = R.report_events(batch).withColumn("day", day_of(F.col("stat_date")))
         counters = R.device_counters(ev, ["day"]).withColumn("batch", F.lit(batch_id).cast("bigint"))
         overwrite_present_partitions(counters, counters_at, ["day", "batch"])
-        stored = spark.read.parquet(counters_at)
-        touched = small_values(stored.where(F.col("batch") == batch_id), "day", limit=100_000)
+        stored = spark.read.schema(counters.schema).parquet(counters_at)
+        # Every day that occurs gets its report, also one without a counted row.
+        days = batch.select(day_of(F.col("stat_date")).alias("day")).where("day is not null").distinct()
+        touched = sorted(r.day for r in days.collect())
         if not touched:
             return
         merged = R.combine_device_counters(
