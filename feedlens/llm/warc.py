@@ -2,7 +2,7 @@
 
 Each task writes one compressed archive whose records are sorted by URL key and
 capture time. Reading the archives back gives one sorted index run for each. To
-merge the runs, the key space is cut at sampled keys; each cut takes its slice
+merge the runs, the key space is cut into ranges; each cut takes its slice
 of every run, and a loser tree merges the slices. The cuts in order form the
 global capture history.
 """
@@ -16,11 +16,12 @@ import io
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime, timedelta
+from itertools import islice
 from urllib.parse import quote
 
-import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -164,22 +165,28 @@ def capture_index(archives: DataFrame, entries_per_cut: int = 100_000) -> DataFr
     """Every record of the archives in order of URL key and capture time.
 
     ``cut`` and ``place`` number the records: cuts in order, places within a cut.
-    ``refers_to`` is null for responses. Cuts fall at a sample of at most about
-    1,000 keys; they balance the work and don't change the order.
+    ``refers_to`` is null for responses. A cut is a key range of about
+    ``entries_per_cut`` records, so their number grows with the archives.
     """
     entries = stored(_entries(archives), "archives")
-    n = entries.count()
-    cuts = min(200, -(-n // entries_per_cut))
-    key = F.struct("url_key", "captured", F.coalesce("page_id", F.lit(-(1 << 63))).alias("page"))
-    sample = entries.where(F.pmod(F.xxhash64("page_id", "url"), F.lit(max(1, n // 1000))) == 0).select(key.alias("k")).orderBy("k").limit(3000).collect() if cuts > 1 else []
-    edges = sorted({sample[len(sample) * c // cuts].k for c in range(1, cuts)}) if sample else []
-    cut = sum((F.when(key >= F.struct(F.lit(e[0]), F.lit(e[1]), F.lit(e[2]).cast("long")), 1).otherwise(0) for e in edges), F.lit(0))
-
-    def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.astype(object).where(rows.notna(), None)
-        runs = [list(part.sort_values("at")[_NAMES].itertuples(index=False, name=None)) for _, part in rows.groupby("archive")]
-        out = pd.DataFrame(merge_runs(runs), columns=_NAMES).drop(columns="at")
-        return out.assign(cut=rows["cut"].iloc[0], place=range(len(out)))
-
-    merged = entries.withColumn("cut", cut).groupBy("cut").applyInPandas(merge, _ENTRY.replace(", at long", "") + ", cut int, place long")
+    cuts = max(1, -(-entries.count() // entries_per_cut))
+    names = [n for n in _NAMES if n not in ("url", "at")]
+    schema = pa.schema([*map(_SCHEMA.field, names), ("cut", pa.int32()), ("place", pa.int64())])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs: dict[str, list[tuple]] = {}
+        for batch in batches:
+            for entry in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                runs.setdefault(entry[-1], []).append(entry)
+        merged, cut, place = merge_runs(list(runs.values())), TaskContext.get().partitionId(), 0
+        while rows := list(islice(merged, 10_000)):
+            numbered = [*zip(*rows, strict=True), [cut] * len(rows), range(place, place + len(rows))]
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(numbered, schema.types, strict=True)], schema=schema)
+            place += len(rows)
+
+    # The archive and the place in it cut even a page that was captured over and over.
+    ranges = entries.repartitionByRange(cuts, "url_key", "captured", "page_id", "archive", "at")
+    kinds = dict(entries.dtypes)
+    ddl = ", ".join(f"{n} {kinds[n]}" for n in names) + ", cut int, place long"
+    merged = ranges.sortWithinPartitions("archive", "at").select(*names).mapInArrow(merge, ddl)
     return merged.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured", "archive", "cut", "place")
