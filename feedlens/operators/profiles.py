@@ -76,20 +76,24 @@ def canonical_map(m: Column) -> Column:
     return F.array_sort(F.map_entries(m))
 
 
+def row_fingerprint() -> Column:
+    """SHA-256 of a raw event: equal for two rows exactly when all five columns are.
+
+    Maps count as their key-sorted entries, so key order does not matter. Jobs
+    that look for repeats shuffle these 32 bytes instead of the row's maps.
+    """
+    maps = [canonical_map(F.col(c)).alias(c) for c in ("platform", "event_infos", "event_values")]
+    return F.unhex(F.sha2(F.to_json(F.struct(*maps, "pkg_ver", "stat_date")), 256))
+
+
 def duplicate_event_profile(raw: DataFrame) -> DataFrame:
     """Rows and distinct rows per arrival day and event name."""
     rows = raw.select(
         day_of(F.col("stat_date")).alias("day"),
         F.col("event_infos")["_name_"].alias("event_name"),
-        canonical_map(F.col("platform")).alias("p"),
-        canonical_map(F.col("event_infos")).alias("i"),
-        canonical_map(F.col("event_values")).alias("v"),
-        "pkg_ver",
-        "stat_date",
-    )
-    distinct_rows = rows.groupBy("day", "event_name", "p", "i", "v", "pkg_ver", "stat_date").agg(
-        F.count(F.lit(1)).alias("n")
+        row_fingerprint().alias("fingerprint"),
     )
+    distinct_rows = rows.groupBy("day", "event_name", "fingerprint").agg(F.count(F.lit(1)).alias("n"))
     return distinct_rows.groupBy("day", "event_name").agg(
         F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct")
     )

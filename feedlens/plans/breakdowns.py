@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.functions.dates import day_range, shift_hour_text, valid_day
 from feedlens.operators import breakdowns as B
+from feedlens.operators import exposures as E
 from feedlens.operators import items as I
 from feedlens.operators import pool_ctr as C
 from feedlens.plans.actions import day_actions
@@ -103,3 +104,13 @@ def arm_dwell_per_session(spark: SparkSession, tables_dir: str, day: str = "2018
     """Dwell time per app session, for the app and each configured arm."""
     raw, arms = _raw_arms(spark, tables_dir)
     return B.arm_dwell_per_session(raw, arms, valid_day(day))
+
+
+def click_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every click with the exposure that earned it, over the whole log."""
+    return E.click_attribution(read_table(spark, tables_dir, "raw_events"))
+
+
+def takedown_exposures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items that were shown while taken down, over the whole log."""
+    return E.takedown_exposures(read_table(spark, tables_dir, "raw_events"), read_table(spark, tables_dir, "item_log"))

@@ -108,19 +108,19 @@ BATCH_JOBS = ("action_table_build", "daily_ab_report", "item_pool_build", "user_
 RECORD_SCHEMA = "job string, stat_date bigint, rows bigint"
 
 
-def _finished(spark: SparkSession, progress: str, day: str) -> dict[str, str]:
-    """Complete job records of ``day``: job name to record folder."""
+def _newest_run(spark: SparkSession, progress: str, day: str) -> int:
+    """Number of the day's newest run, 0 if there is none."""
     fs, root = filesystem(spark, f"{progress}/stat_date={day}")
-    if not fs.exists(root):
-        return {}
+    names = [status.getPath().getName() for status in fs.listStatus(root)] if fs.exists(root) else []
+    return max((int(name.removeprefix("run=")) for name in names), default=0)
+
+
+def _finished(spark: SparkSession, records: str) -> dict[str, str]:
+    """Complete job records of a run: job name to record folder."""
+    fs, root = filesystem(spark, records)
     jvm = spark.sparkContext._jvm
-    out = {}
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        job = name.rsplit("_", 1)[0]
-        if job in BATCH_JOBS and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out[job] = status.getPath().toString()
-    return out
+    paths = {status.getPath().getName().rsplit("_", 1)[0]: status.getPath() for status in fs.listStatus(root)}
+    return {job: path.toString() for job, path in paths.items() if fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))}
 
 
 def daily_batch_run(
@@ -131,9 +131,10 @@ def daily_batch_run(
 
     Jobs: the action table, the A/B report, the item pool (as of the day's
     last second) and the user-item ratings, each stored as partition ``day``
-    of its table under ``location``. A job with a record for the day is
-    skipped unless ``fresh``; ``stop_after`` ends the run after that job.
-    Returns one row per finished job with the rows it stored.
+    of its table under ``location``. The day's newest run is resumed: jobs that
+    it has a record of are skipped. ``fresh`` starts a new run, which replaces
+    every partition. ``stop_after`` ends the run after that job. Returns one
+    row per finished job of the run with the rows it stored.
     """
     valid_day(day)
     root = (location or run_dir(spark, "daily_batch")).rstrip("/")
@@ -146,22 +147,25 @@ def daily_batch_run(
         ),
         "user_item_rating_build": lambda: user_item_rating_build(spark, tables_dir, day, location=f"{root}/ratings"),
     }
-    done = {} if fresh else _finished(spark, progress, day)
+    run = _newest_run(spark, progress, day)
+    records = f"{progress}/stat_date={day}/run={run + 1 if fresh or not run else run:06d}"
+    # The folder marks the run as the newest one before any job has finished.
+    fs, path = filesystem(spark, records)
+    fs.mkdirs(path)
+    done = _finished(spark, records)
     for job in BATCH_JOBS:
         if job not in done:
             rows = runs[job]().count()
             record = spark.createDataFrame([(job, int(day), rows)], RECORD_SCHEMA)
-            record.write.parquet(f"{progress}/stat_date={day}/{job}_{uuid.uuid4().hex}")
+            record.write.parquet(f"{records}/{job}_{uuid.uuid4().hex}")
             log.info("finished %s for %s: %d rows", job, day, rows)
         if job == stop_after:
             break
-    records = _finished(spark, progress, day)
-    if not records:
+    done = _finished(spark, records)
+    if not done:
         return spark.createDataFrame([], RECORD_SCHEMA)
     order = F.array_position(F.array(*[F.lit(j) for j in BATCH_JOBS]), F.col("job"))
-    # One record per job: a fresh rerun stores the same partitions again, so
-    # any complete record of a job holds the same row count.
-    return spark.read.schema(RECORD_SCHEMA).parquet(*records.values()).orderBy(order)
+    return spark.read.schema(RECORD_SCHEMA).parquet(*done.values()).orderBy(order)
 
 
 def _daily_batch_sql() -> str:

@@ -116,7 +116,7 @@ def stream_daily_report(
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         ev = R.report_events(batch).withColumn("day", day_of(F.col("stat_date")))
         counters = R.device_counters(ev, ["day"]).withColumn("batch", F.lit(batch_id).cast("bigint"))
-        overwrite_present_partitions(counters, counters_at, ["day", "batch"])
+        overwrite_present_partitions(counters, counters_at, ["day", "batch"], in_catalog=False)
         stored = spark.read.schema(counters.schema).parquet(counters_at)
         # Every day that occurs gets its report, also one without a counted row.
         days = batch.select(day_of(F.col("stat_date")).alias("day")).where("day is not null").distinct()
@@ -172,7 +172,7 @@ def stream_windowed_arm_ctr(
     )
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        overwrite_present_partitions(batch.withColumn("batch", F.lit(batch_id).cast("bigint")), location, "batch")
+        overwrite_present_partitions(batch.withColumn("batch", F.lit(batch_id).cast("bigint")), location, "batch", in_catalog=False)
 
     _run(counts.writeStream.outputMode("update").foreachBatch(per_batch), checkpoint)
     updates = spark.read.schema("window_start bigint, name string, exposures bigint, clicks bigint, batch bigint").parquet(location)
@@ -219,35 +219,6 @@ def stream_item_version_upsert(
 # ---------------------------------------------------------------- dedup and validation
 
 
-# Columns that identify a raw row: its maps as key-sorted entries, the version and the hour.
-CANONICAL_KEY = ["_p", "_i", "_v", "pkg_ver", "stat_date"]
-
-
-def canonical(df: DataFrame) -> DataFrame:
-    """Add the maps as key-sorted entry arrays, so equal rows have equal, groupable keys."""
-    return df.select(
-        "*",
-        P.canonical_map(F.col("platform")).alias("_p"),
-        P.canonical_map(F.col("event_infos")).alias("_i"),
-        P.canonical_map(F.col("event_values")).alias("_v"),
-    )
-
-
-def row_key(df: DataFrame) -> DataFrame:
-    """Add ``row_key``: a text equal for two raw rows exactly when all five columns are.
-
-    Maps are compared as their key-sorted entries, so key order does not matter.
-    """
-    canon = F.struct(
-        P.canonical_map(F.col("platform")).alias("p"),
-        P.canonical_map(F.col("event_infos")).alias("i"),
-        P.canonical_map(F.col("event_values")).alias("v"),
-        F.col("pkg_ver").alias("k"),
-        F.col("stat_date").alias("s"),
-    )
-    return df.withColumn("row_key", F.to_json(canon))
-
-
 def stream_event_dedup(
     spark: SparkSession, tables_dir: str, location: str | None = None, checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
@@ -255,32 +226,29 @@ def stream_event_dedup(
     """Drop exact repeats of raw events; store each distinct row once, by arrival hour.
 
     Repeats are exact copies, so they share ``stat_date``: each micro-batch
-    is deduplicated within itself and then against the rows already stored
-    for the arrival hours it touches (from earlier batches only), comparing
-    the maps as key-sorted entry arrays, and written under its batch id. A
-    replayed batch overwrites its own rows.
+    is deduplicated within itself and then against the rows that earlier
+    batches stored for its span of arrival hours, and written under its batch
+    id. Rows are told apart by a fingerprint stored beside them, so a batch
+    reads no other column of earlier rows. A replayed batch overwrites its own.
     """
     location, checkpoint = _dirs(spark, "stream_event_dedup", location, checkpoint)
     cols = ["platform", "event_infos", "event_values", "pkg_ver", "stat_date"]
-    schema = SCHEMAS["raw_events"] + ", batch bigint"
+    schema = SCHEMAS["raw_events"] + ", fingerprint binary, batch bigint"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         # A narrow first pass finds the arrival hours; the rows themselves are
         # not cached (wide map columns make in-memory batches expensive).
-        hours = small_values(batch.select("stat_date"), "stat_date", limit=1_000_000)
-        if not hours:
+        first, last = batch.agg(F.min("stat_date"), F.max("stat_date")).first()
+        if first is None:
             return
-        fresh = canonical(batch).dropDuplicates(CANONICAL_KEY)
+        fresh = batch.withColumn("fingerprint", P.row_fingerprint()).dropDuplicates(["fingerprint"])
         if path_exists(spark, location):
-            earlier = canonical(spark.read.schema(schema).parquet(location).where(
-                F.col("stat_date").isin(*hours) & (F.col("batch") < batch_id)
-            )).select(*[F.col(k).alias(f"_e{k}") for k in CANONICAL_KEY])
-            same = F.lit(True)
-            for k in CANONICAL_KEY:
-                same = same & fresh[k].eqNullSafe(earlier[f"_e{k}"])
-            fresh = fresh.join(earlier, same, "left_anti")
-        out = fresh.select(*cols, F.lit(batch_id).cast("bigint").alias("batch"))
-        overwrite_present_partitions(out, location, ["stat_date", "batch"], tasks_per_partition=4)
+            earlier = spark.read.schema(schema).parquet(location).where(
+                F.col("stat_date").between(first, last) & (F.col("batch") < batch_id)
+            )
+            fresh = fresh.join(earlier.select("fingerprint"), "fingerprint", "left_anti")
+        out = fresh.select(*cols, "fingerprint", F.lit(batch_id).cast("bigint").alias("batch"))
+        overwrite_present_partitions(out, location, ["stat_date", "batch"], sized_files=True, in_catalog=False)
 
     _for_each_batch(stream_table(spark, tables_dir, "raw_events", max_files_per_trigger), per_batch, checkpoint)
     return spark.read.schema(schema).parquet(location).select(*cols)
@@ -307,9 +275,9 @@ def stream_raw_event_validation(
         classified = P.classify_raw_events(batch, None).withColumn("day", day_of(F.col("stat_date")))
         classified = classified.withColumn("batch", F.lit(batch_id).cast("bigint"))
         rejected = classified.where(F.col("reason") != P.ACCEPTED)
-        overwrite_present_partitions(rejected, quarantine, ["day", "batch"], tasks_per_partition=4)
+        overwrite_present_partitions(rejected, quarantine, ["day", "batch"], sized_files=True, in_catalog=False)
         counts = P.reason_counts(classified, ["day"]).withColumn("batch", F.lit(batch_id).cast("bigint"))
-        overwrite_present_partitions(counts, location, "batch")
+        overwrite_present_partitions(counts, location, "batch", in_catalog=False)
 
     _for_each_batch(stream_table(spark, tables_dir, "raw_events", max_files_per_trigger), per_batch, checkpoint)
     counts = spark.read.schema("day string, reason string, n bigint, batch bigint").parquet(location)

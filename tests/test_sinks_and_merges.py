@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from feedlens.operators import items as I
 from feedlens.plans import merges as M
-from feedlens.sources.sinks import overwrite_partition, overwrite_present_partitions, read_partitioned
+from feedlens.plans import named_tables as N
+from feedlens.plans import profiles as P
+from feedlens.plans import report as R
+from feedlens.sources.sinks import overwrite_partition, overwrite_present_partitions, read_partitioned, table_name_for
 from feedlens.sources.snapshots import list_snapshots, read_current
 from tests.conftest import frame
 
@@ -79,3 +82,43 @@ def test_daily_batch_resumes_after_a_stop(spark, workdir, sf0001):
     assert rows["daily_ab_report"] == 6
     with pytest.raises(ValueError):
         M.daily_batch_run(spark, sf0001, "20180231", location=loc)
+
+
+def test_fresh_batch_counts_anew_and_resumes(spark, workdir, sf0001):
+    """After the log lost its rows, a fresh run reports none; stopped, it goes on where it stopped."""
+    changed = f"{workdir}/tables"
+    for name in ("item_log", "author_status", "event_rules", "ban_list", "report_arms", "raw_events"):
+        table = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        table.where("false" if name == "raw_events" else "true").write.parquet(f"{changed}/{name}.parquet")
+    loc = f"{workdir}/batch"
+    before = {r.job: r.rows for r in M.daily_batch_run(spark, sf0001, "20180702", location=loc).collect()}
+    stopped = M.daily_batch_run(spark, changed, "20180702", location=loc, fresh=True, stop_after="action_table_build")
+    assert [tuple(r) for r in stopped.collect()] == [("action_table_build", 20180702, 0)]
+    after = {r.job: r.rows for r in M.daily_batch_run(spark, changed, "20180702", location=loc).collect()}
+    assert before["action_table_build"] > 0 and before["user_item_rating_build"] > 0
+    assert after == before | {"action_table_build": 0, "user_item_rating_build": 0}
+
+
+def test_backfilled_report_shows_by_table_name(spark, workdir, sf0001):
+    loc = f"{workdir}/report"
+    assert R.report_backfill(spark, sf0001, location=loc).count() == 84
+    assert spark.table(table_name_for(loc)).count() == 84
+
+
+def test_quarantine_keeps_rejected_rows_whole(spark, workdir, sf0001):
+    loc = f"{workdir}/quarantine"
+    counts = {r.reason: r.n for r in P.raw_event_validation(spark, sf0001, quarantine=loc).collect()}
+    kept = spark.read.parquet(loc)
+    assert kept.count() == sum(n for reason, n in counts.items() if reason != "accepted")
+    assert {r.day for r in kept.select("day").distinct().collect()} == {20180702}
+    assert kept.where("length(stat_date) = 10 and stat_date like '20180702%'").count() == kept.count()
+
+
+def test_jobs_on_named_tables(spark, sf0001):
+    rows = N.named_table_run(spark, sf0001).collect()
+    assert sorted({r.stat_date for r in rows}) == [20180701, 20180702] and len(rows) == 12
+    by_key = {(r.stat_date, r.name): r for r in rows}
+    for day in (20180701, 20180702):
+        app = by_key[day, "app"]
+        assert app.shown > 0 and 0 < app.coverage <= 1
+        assert app.shown >= max(r.shown for r in rows if r.stat_date == day)

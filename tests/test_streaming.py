@@ -62,9 +62,9 @@ def test_daily_report_stream_equals_batch(spark, split_tables, workdir):
 def test_dedup_stream(spark, split_tables, workdir):
     out = S.stream_event_dedup(spark, split_tables, location=f"{workdir}/d", checkpoint=f"{workdir}/c", max_files_per_trigger=1)
     raw = read_table(spark, split_tables, "raw_events")
-    distinct = S.row_key(raw).select("row_key").distinct().count()
+    distinct = raw.select(P.row_fingerprint()).distinct().count()
     assert out.count() == distinct
-    assert S.row_key(out).select("row_key").distinct().count() == distinct
+    assert out.select(P.row_fingerprint()).distinct().count() == distinct
     # A restart from the same checkpoint emits no row twice.
     again = S.stream_event_dedup(spark, split_tables, location=f"{workdir}/d", checkpoint=f"{workdir}/c", max_files_per_trigger=1)
     assert again.count() == distinct
