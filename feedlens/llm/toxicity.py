@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -47,12 +48,16 @@ class Examples:
     def __post_init__(self) -> None:
         n = len(self.ids)
         self.dense_blocks = -(-n // _BLOCK)
-        order = np.lexsort((self.rows, self.columns))
-        self.rows, self.columns, self.values = self.rows[order], self.columns[order], self.values[order]
-        self.starts = np.searchsorted(self.columns, np.arange(len(self.idf) + 1))
         self.tops = np.zeros((len(self.idf), self.dense_blocks), np.float64)
         np.maximum.at(self.tops, (self.columns, self.rows // _BLOCK), self.values)
 
+    @cached_property
+    def postings(self) -> np.ndarray:
+        """Weights by term, block and place in the block. Made where it is used: it is larger than what it is made from."""
+        found = np.zeros((len(self.idf), self.dense_blocks, _BLOCK))
+        found[self.columns, self.rows // _BLOCK, self.rows % _BLOCK] = self.values
+        return found
+
     def vector(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
         weights = (1 + np.log(counts)) * self.idf[terms]
         return weights / np.sqrt(weights @ weights)
@@ -67,13 +72,7 @@ class Examples:
             if len(cosines) >= k and np.partition(cosines, -k)[-k] > bounds[order[0]] + 1e-12:
                 break
             blocks, order = order[:width], order[width:]
-            part = np.zeros((len(blocks), _BLOCK))
-            for t, q in zip(terms.tolist(), query.tolist(), strict=True):
-                a, b = self.starts[t], self.starts[t + 1]
-                rows = self.rows[a:b]
-                edges = np.searchsorted(rows, np.stack((blocks * _BLOCK, blocks * _BLOCK + _BLOCK)))
-                for place, (low, high) in enumerate(edges.T.tolist()):
-                    part[place, rows[low:high] % _BLOCK] += q * self.values[a + low : a + high]
+            part = np.tensordot(query, self.postings[terms[:, None], blocks], 1)
             at, slot = np.nonzero(part)
             near = blocks[at] * _BLOCK + slot
             keep = near != without if without is not None else slice(None)
