@@ -86,6 +86,25 @@ def test_main_text(spark):
     assert extraction.extract_text(pages.limit(0)).count() == 0
 
 
+def _texts(spark, bodies):
+    pages = spark.createDataFrame([(k, "http://a.org/", f"<html><body>{b}</body></html>") for k, b in enumerate(bodies)], "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in extraction.extract_text(pages.repartition(3)).collect()}
+    return [found[k] for k in range(len(bodies))]
+
+
+def test_copied_articles_are_no_template(spark):
+    page = "<nav>Menu {1}</nav><div>Welcome to the site</div><div>Story number {0}</div><div>It ends with {0}</div><div>All rights kept</div>"
+    numbers = [*range(6), *[99] * 6]
+    assert _texts(spark, [page.format(n, k) for k, n in enumerate(numbers)]) == [f"Story number {n} It ends with {n}" for n in numbers]
+
+
+def test_slots_of_classes_in_and_out_of_order():
+    frame, other = [0, 10, 12, 2], [20, 22]
+    assert extraction.slots([0, 10, 20, 22, 12, 2], [frame, other]) == {0: 0, 10: 1, 12: 2, 2: 3, 20: 2, 22: 2}
+    found = extraction.slots([0, 10, 22, 20, 12, 20, 2], [frame, other])
+    assert found[20] == -1 and found[10] == 1
+
+
 @pytest.mark.parametrize(("size", "part"), [(64, 1024), (16, 40), (2, 30)])
 def test_vector_links_equal_brute_force(spark, size, part):
     rng = np.random.default_rng(size)
