@@ -232,9 +232,14 @@ def site_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.3,
 
 
 def main_text(page: str, always: frozenset[int] | None, often: frozenset[int] = frozenset()) -> str:
-    """Text of the article's element, else what the page fills into its site's template; ``always`` is None if that is unknown."""
+    """What the page fills into its site's template, joined by one space; ``always`` is None if the template is unknown.
+
+    Texts that only some pages share are template outside the article's element,
+    but not inside it, nor on a page that has nothing else. Without a template, the element alone
+    tells the article.
+    """
     found = [(bool(_MAIN.search(path)), _text_token(path, text), text) for path, aside, text in blocks(page) if not aside]
-    if always is None or any(x[0] for x in found):
+    if always is None:
         return " ".join(text for _, _, text in [x for x in found if x[0]] or found)
     own = [x for x in found if x[1] not in always]
     return " ".join(text for _, _, text in [x for x in own if x[0] or x[1] not in often] or own)

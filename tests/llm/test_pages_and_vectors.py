@@ -92,6 +92,11 @@ def _texts(spark, bodies):
     return [found[k] for k in range(len(bodies))]
 
 
+def test_template_decides_inside_and_outside_the_article(spark):
+    page = "<div class='lead'>Lead of {0}</div><article><p>Story {0}</p><div class='hint'>Read this in our app</div><p>End {0}</p></article>"
+    assert _texts(spark, [page.format(k) for k in range(6)]) == [f"Lead of {k} Story {k} End {k}" for k in range(6)]
+
+
 def test_copied_articles_are_no_template(spark):
     page = "<nav>Menu {1}</nav><div>Welcome to the site</div><div>Story number {0}</div><div>It ends with {0}</div><div>All rights kept</div>"
     numbers = [*range(6), *[99] * 6]
