@@ -1,12 +1,12 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are vectors of the terms that mark toxic examples, weighted by
-TF-IDF. A term is a word's first letters, so that inflected forms meet. A text's
-nearest examples by cosine are found exactly through an inverted index that
-knows each term's greatest weight in every block of examples: blocks are visited
-by falling upper bound until no other can hold a nearer one. The neighbours vote
-with their similarity as weight, and votes become probabilities by a monotone
-fit to votes on the examples themselves, each without its own voice.
+Texts are vectors of all their terms. A term is a word's first letters, so that
+inflected forms meet. It is weighted by TF-IDF and by how well it tells toxic
+examples from others, as toxic texts differ from others in few words only. A text's nearest
+examples by cosine are found exactly: common terms are multiplied as a dense
+matrix for many texts at once, rare ones are added from an inverted index. The
+neighbours vote with their similarity as weight, and votes become probabilities
+by a monotone fit to votes on the examples themselves, each without its own voice.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from feedlens.llm.graph import stored
 
+#: Texts that are compared with the examples at once.
 _BLOCK = 64
-_VECTOR = "doc_id long, terms array<int>, counts array<int>"
 _BINS = 200
 
 
@@ -35,7 +35,7 @@ def terms(text: str, letters: int = 5) -> list[str]:
 
 @dataclass
 class Examples:
-    """Labelled vectors with unit length and their block-max index."""
+    """Labelled vectors with unit length and their index. ``idf`` has the weight of each term."""
 
     ids: np.ndarray
     toxic: np.ndarray
@@ -45,41 +45,49 @@ class Examples:
     columns: np.ndarray
     values: np.ndarray
 
-    def __post_init__(self) -> None:
-        n = len(self.ids)
-        self.dense_blocks = -(-n // _BLOCK)
-        self.tops = np.zeros((len(self.idf), self.dense_blocks), np.float64)
-        np.maximum.at(self.tops, (self.columns, self.rows // _BLOCK), self.values)
-
     @cached_property
-    def postings(self) -> np.ndarray:
-        """Weights by term, block and place in the block. Made where it is used: it is larger than what it is made from."""
-        found = np.zeros((len(self.idf), self.dense_blocks, _BLOCK))
-        found[self.columns, self.rows // _BLOCK, self.rows % _BLOCK] = self.values
-        return found
-
-    def vector(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        weights = (1 + np.log(counts)) * self.idf[terms]
-        return weights / np.sqrt(weights @ weights)
-
-    def nearest(self, terms: np.ndarray, query: np.ndarray, k: int, without: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    def postings(self) -> tuple[np.ndarray, ...]:
+        """Dense weights of common terms, each term's place there or -1, and starts, examples and weights of all terms' postings.
+
+        Made where it is used: it is larger than what it is made from.
+        """
+        order = np.argsort(self.columns, kind="stable")
+        rows, columns, values = self.rows[order], self.columns[order], self.values[order]
+        starts = np.searchsorted(columns, np.arange(len(self.idf) + 1))
+        common = np.diff(starts) > len(self.ids) / 16
+        place = np.where(common, np.cumsum(common) - 1, -1)
+        dense = np.zeros((np.count_nonzero(common), len(self.ids)), np.float32)
+        inside = common[columns]
+        dense[place[columns[inside]], rows[inside]] = values[inside]
+        return dense, place, starts, rows, values
+
+    def cosines(self, queries: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Cosine of every query, given as terms and weights, with every example."""
+        dense, place, starts, rows, values = self.postings
+        table = np.zeros((len(queries), len(dense)), np.float32)
+        for k, (terms, query) in enumerate(queries):
+            common = place[terms] >= 0
+            table[k, place[terms[common]]] = query[common]
+        out = table @ dense
+        for k, (terms, query) in enumerate(queries):
+            rare = place[terms] < 0
+            first, sizes = starts[terms[rare]], starts[terms[rare] + 1] - starts[terms[rare]]
+            at = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            out[k] += np.bincount(rows[at], values[at] * np.repeat(query[rare], sizes), len(self.ids))
+        return out.round(6)
+
+    def top(self, cosines: np.ndarray, k: int, without: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` nearest examples that share a term, and their cosines; ties go to the earlier example."""
-        bounds = query @ self.tops[terms]
-        order = np.argsort(-bounds, kind="stable")
-        order = order[: np.count_nonzero(bounds > 0)]
-        found, cosines, width = np.empty(0, np.int64), np.empty(0), 4
-        while len(order):
-            if len(cosines) >= k and np.partition(cosines, -k)[-k] > bounds[order[0]] + 1e-12:
-                break
-            blocks, order = order[:width], order[width:]
-            part = np.tensordot(query, self.postings[terms[:, None], blocks], 1)
-            at, slot = np.nonzero(part)
-            near = blocks[at] * _BLOCK + slot
-            keep = near != without if without is not None else slice(None)
-            found, cosines = np.concatenate((found, near[keep])), np.concatenate((cosines, part[at, slot][keep]))
-            width *= 2
-        best = np.lexsort((found, -cosines))[:k]
-        return found[best], cosines[best]
+        if without is not None:
+            cosines[without] = 0
+        least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0
+        found = np.flatnonzero((cosines >= least) & (cosines > 0))
+        best = found[np.lexsort((found, -cosines[found]))[:k]]
+        return best, cosines[best]
+
+    def nearest(self, terms: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """`top` for one query."""
+        return self.top(self.cosines([(terms, query)])[0], k)
 
     def vote(self, near: np.ndarray, cosines: np.ndarray, prior: float) -> float:
         """Share of toxic neighbours, weighted by squared cosine; ``prior`` has the voice of a tenth of a neighbour."""
@@ -87,41 +95,42 @@ class Examples:
         return float((voices @ self.toxic[near] + 0.1 * prior) / (voices.sum() + 0.1))
 
 
-def _vectors(docs: DataFrame, vocabulary: dict[str, int], letters: int) -> DataFrame:
-    """How often each text has each term of the vocabulary."""
+def _counted(examples: DataFrame, letters: int) -> pa.Table:
+    """``(doc_id, toxic, terms, counts)``: how often each example has each of its terms, by ``doc_id``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = vocabulary.get
         for batch in batches:
-            found = [Counter(t for t in map(known, terms(text.as_py() or "", letters)) if t is not None) for text in batch[1]]
-            yield pa.record_batch([batch[0], pa.array([list(c) for c in found], pa.list_(pa.int32())), pa.array([list(c.values()) for c in found], pa.list_(pa.int32()))], ["doc_id", "terms", "counts"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, _VECTOR)
+            found = [Counter(terms(text.as_py() or "", letters)) for text in batch[2]]
+            yield pa.record_batch([batch[0], batch[1], pa.array([list(c) for c in found], pa.list_(pa.string())), pa.array([list(c.values()) for c in found], pa.list_(pa.int32()))], ["doc_id", "toxic", "terms", "counts"])
 
+    return examples.select("doc_id", "toxic", "text").mapInArrow(run, "doc_id long, toxic int, terms array<string>, counts array<int>").toArrow().sort_by("doc_id")
 
-def _choose_terms(examples: DataFrame, letters: int, most: int) -> list[str]:
-    """Terms that toxic examples have more often than chance allows, by the likelihood ratio; at most ``most``."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seen = (Counter(), Counter())
-            for text, toxic in zip(batch[0], batch[1].to_pylist(), strict=True):
-                seen[toxic].update(set(terms(text.as_py() or "", letters)))
-            every = list(seen[0] | seen[1])
-            yield pa.record_batch([pa.array(every, pa.string()), *(pa.array([c[t] for t in every], pa.int64()) for c in seen)], ["term", "clean", "toxic"])
-
-    sizes = {r.toxic: r["count"] for r in examples.groupBy("toxic").count().collect()}
-    n0, n1 = float(sizes.get(0, 0)), float(sizes.get(1, 0))
+def _telling(clean: np.ndarray, toxic: np.ndarray, n0: int, n1: int) -> np.ndarray:
+    """Likelihood ratio of each term: how far its shares of clean and toxic examples are from equal. 0 without examples of both."""
     if not n0 or not n1:
-        return []
-    found = examples.select("text", "toxic").mapInArrow(run, "term string, clean long, toxic long").groupBy("term")
-    found = found.agg(F.sum("clean").alias("a"), F.sum("toxic").alias("b"))
-    rate = (F.col("a") + F.col("b")) / (n0 + n1)
-    part = lambda seen, expected: F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
-    ratio = 2 * sum(
-        (part(F.col(c), n * rate) + part(n - F.col(c), n * (1 - rate)) for c, n in (("a", n0), ("b", n1))), F.lit(0.0)
-    )
-    return [r.term for r in found.where(F.length("term") > 0).withColumn("g", ratio).where((F.col("g") > 30) & (F.col("b") * n0 > F.col("a") * n1)).orderBy(F.desc("g"), "term").limit(most).collect()]
+        return np.zeros(len(clean))
+    rate = (clean + toxic) / (n0 + n1)
+    part = lambda seen, expected: seen * np.log(np.where(seen > 0, seen, 1) / np.where(seen > 0, expected, 1))
+    return np.maximum(0, 2 * sum(part(x, n * rate) + part(n - x, n * (1 - rate)) for x, n in ((clean, n0), (toxic, n1))))
+
+
+def _index(held: pa.Table, totals: dict[int, int]) -> tuple[dict[str, int], Examples]:
+    """Numbers of all terms of the examples, and the examples' index. ``totals``: documents by label that the examples stand for."""
+    toxic = held["toxic"].to_numpy().astype(np.int64)
+    sizes = np.bincount(toxic, minlength=2)
+    weight = np.array([totals.get(t, 0) / max(1, sizes[t]) for t in (0, 1)])[toxic]
+    coded = held["terms"].combine_chunks().flatten().dictionary_encode()
+    columns = coded.indices.to_numpy().astype(np.int32)
+    rows = np.repeat(np.arange(len(toxic), dtype=np.int32), held["terms"].combine_chunks().value_lengths().to_numpy())
+    counts, n = held["counts"].combine_chunks().flatten().to_numpy(), len(coded.dictionary)
+    seen = [np.bincount(columns[toxic[rows] == t], minlength=n) for t in (0, 1)]
+    idf = np.log((weight.sum() + 1) / (np.bincount(columns, weight[rows], n) + 1)) + 1
+    idf *= 1 + _telling(*seen, *sizes)
+    values = (1 + np.log(counts)) * idf[columns]
+    values /= np.sqrt(np.bincount(rows, values**2, len(toxic)))[rows]
+    index = Examples(held["doc_id"].to_numpy(), toxic.astype(np.float64), weight / max(weight, default=1), idf, rows, columns, values.astype(np.float32))
+    return {t: k for k, t in enumerate(coded.dictionary.to_pylist())}, index
 
 
 def _calibration(votes: list[tuple[int, float, float]]) -> np.ndarray:
@@ -138,18 +147,16 @@ def _calibration(votes: list[tuple[int, float, float]]) -> np.ndarray:
     return np.array([shares[min(np.searchsorted([p[2] for p in pools], k), len(pools) - 1)] for k in range(_BINS + 1)])
 
 
-def toxicity_scores(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, max_terms: int = 2_000, letters: int = 5, neighbours: int = 15
-) -> DataFrame:
+def toxicity_scores(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, letters: int = 5, neighbours: int = 15) -> DataFrame:
     """``(doc_id, score, evidence)`` for every row of ``docs`` (``doc_id``, ``text``).
 
     ``labels`` (``doc_id``, ``toxic`` 0 or 1) gives the examples: of each label
     at most half of ``max_examples`` documents, picked by a hash of their id. If
     a document has several labels, toxic wins; null labels count for nothing.
     ``score`` is the probability of toxic, from 0 to 1; ``evidence`` lists the
-    toxic examples that spoke for it, nearest first. Texts without any telling
-    term, null and empty ones included, get the share of toxic examples among
-    such texts. Without examples of both labels every score is the toxic share.
+    toxic examples that spoke for it, nearest first. Texts without words score 0,
+    others that share no term with an example get the toxic share, as all do
+    without examples of both labels.
     """
     given = labels.where("toxic is not null and doc_id is not null").groupBy(F.col("doc_id").cast("long")).agg(F.max((F.col("toxic") > 0).cast("int")).alias("toxic"))
     given = stored(given.withColumn("h", F.xxhash64("doc_id")), "toxicity")
@@ -157,67 +164,49 @@ def toxicity_scores(
     half = [given.where(F.col("toxic") == t).orderBy("h", "doc_id").limit(max_examples // 2) for t in (0, 1)]
     picked = stored(half[0].unionByName(half[1]).drop("h"), "toxicity")
     own = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    examples = stored(own.join(picked, "doc_id").dropDuplicates(["doc_id"]), "toxicity")
-
-    vocabulary = {t: k for k, t in enumerate(_choose_terms(examples, letters, max_terms))}
-    vectors = stored(_vectors(own, vocabulary, letters), "toxicity")
-    n, seen = vectors.count(), np.ones(len(vocabulary))
-    for r in vectors.select(F.explode("terms").alias("t")).groupBy("t").count().collect():
-        seen[r.t] = r["count"]
-    held = _vectors(examples, vocabulary, letters).join(picked, "doc_id").orderBy("terms", "doc_id").collect()
-
-    sizes = Counter(r.toxic for r in held)
-    weigh = {t: totals.get(t, 0) / sizes[t] for t in sizes}
-    full, blank = [r for r in held if r.terms], [r for r in held if not r.terms]
-    share = lambda rows: sum(weigh[r.toxic] * r.toxic for r in rows) / (sum(weigh[r.toxic] for r in rows) or 1)
-    prior, without_terms = share(held), share(blank or held)
-    idf = np.log((n + 1) / seen) + 1
-    raw = [(1 + np.log(r.counts)) * idf[r.terms] for r in full]
-    joined = lambda parts, kind: np.concatenate(parts).astype(kind) if parts else np.empty(0, kind)
-    index = Examples(
-        ids=np.array([r.doc_id for r in full], np.int64),
-        toxic=np.array([r.toxic for r in full], np.float64),
-        weight=np.array([weigh[r.toxic] for r in full]) / max(weigh.values(), default=1),
-        idf=idf,
-        rows=np.repeat(np.arange(len(full)), [len(r.terms) for r in full]),
-        columns=joined([r.terms for r in full], np.int64),
-        values=joined([x / np.sqrt(x @ x) for x in raw], np.float64),
-    )
+    examples = stored(own.join(picked, "doc_id").dropDuplicates(["doc_id"]).repartition(32, "doc_id"), "toxicity")
+
+    vocabulary, index = _index(_counted(examples, letters), totals)
+    prior = float(index.weight @ index.toxic / (index.weight.sum() or 1))
+    new = float(np.log(sum(totals.values()) + 1) + 1)
+
+    def vector(text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Terms that examples have, with their weights in the whole text; terms that none has count for the length."""
+        found = Counter(terms(text, letters))
+        numbers = np.fromiter((vocabulary.get(t, -1) for t in found), np.int64, len(found))
+        weights = 1 + np.log(np.fromiter(found.values(), np.float64, len(found)))
+        weights *= np.where(numbers < 0, new, index.idf[numbers])
+        return numbers[numbers >= 0], weights[numbers >= 0] / np.sqrt(weights @ weights)
 
     def voted(rows: DataFrame, apart: bool) -> DataFrame:
-        """Votes on vectors; ``apart``: the vectors are examples, which have no voice on themselves."""
+        """Votes on texts, null without a neighbour and -1 without words; ``apart``: the texts are examples, which have no voice on themselves."""
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             place = {int(d): k for k, d in enumerate(index.ids)} if apart else {}
-            known: dict = {}
             for batch in batches:
                 out = []
-                for doc_id, found, counts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                    key = tuple(sorted(zip(found, counts, strict=True)))
-                    if not found or not len(index.ids):
-                        out.append((None, []))
-                    elif apart or key not in known:
-                        ts = np.array([t for t, _ in key])
-                        near, cosines = index.nearest(ts, index.vector(ts, np.array([c for _, c in key])), neighbours, place.get(doc_id))
-                        result = (index.vote(near, cosines, prior), index.ids[near[index.toxic[near] > 0]][:3].tolist())
-                        out.append(result)
-                        if len(known) < 100_000:
-                            known[key] = result
-                    else:
-                        out.append(known[key])
+                for start in range(0, len(batch[0]), _BLOCK):
+                    part = batch.slice(start, _BLOCK)
+                    texts = [text.as_py() or "" for text in part[1]]
+                    cosines = index.cosines([vector(text) for text in texts]) if len(index.idf) else np.zeros((len(texts), 0))
+                    for doc_id, text, row in zip(part[0].to_pylist(), texts, cosines, strict=True):
+                        near, close = index.top(row, neighbours, place.get(doc_id))
+                        vote = index.vote(near, close, prior) if len(near) else None if text.strip() else -1.0
+                        out.append((vote, index.ids[near[index.toxic[near] > 0]][:3].tolist()))
                 yield pa.record_batch([batch[0], pa.array([v for v, _ in out], pa.float64()), pa.array([e for _, e in out], pa.list_(pa.int64()))], ["doc_id", "vote", "evidence"])
 
-        return rows.mapInArrow(run, "doc_id long, vote double, evidence array<long>")
+        return rows.select("doc_id", "text").mapInArrow(run, "doc_id long, vote double, evidence array<long>")
 
-    tried = voted(vectors.join(picked.select("doc_id"), "doc_id", "left_semi"), True).join(picked, "doc_id").where("vote is not null")
+    tried = voted(examples, True).join(picked, "doc_id").where("vote >= 0")
     by_bin = tried.groupBy(F.round(F.col("vote") * _BINS).cast("int").alias("bin"), "toxic").count().collect()
+    weigh = dict(zip(index.toxic.astype(int).tolist(), index.weight.tolist(), strict=True))
     bins = {k: [0.0, 0.0] for k in {r.bin for r in by_bin}}
     for r in by_bin:
-        bins[r.bin][r.toxic] += r["count"] * weigh.get(r.toxic, 1.0)
+        bins[r.bin][r.toxic] += r["count"] * weigh[r.toxic]
     curve = _calibration([(k, clean + toxic, toxic) for k, (clean, toxic) in bins.items()])
     score = F.element_at(F.array(*(F.lit(float(x)) for x in curve)), F.round(F.col("vote") * _BINS).cast("int") + 1)
-    score = F.when(F.col("vote").isNull(), float(without_terms)).otherwise(score)
-    return voted(vectors, False).select("doc_id", score.alias("score"), "evidence")
+    score = F.when(F.col("vote").isNull(), prior).when(F.col("vote") < 0, 0.0).otherwise(score)
+    return voted(own, False).select("doc_id", score.alias("score"), "evidence")
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, **options) -> DataFrame:

@@ -40,6 +40,15 @@ def test_scores_tell_held_out_texts_apart(spark):
     assert 700 < kept.count() < 740
 
 
+def test_few_examples_of_a_word_are_enough(spark):
+    rng = random.Random(4)
+    filler = lambda: [rng.choice("abcdefgh") + rng.choice("aeiou") + rng.choice("xyz") * 2 for _ in range(12)]
+    rows = [(k, " ".join(filler() + [BAD[k // 10 % 3]] * (k % 10 == 0)), int(k % 10 == 0)) for k in range(180)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = {r.doc_id: r.score for r in toxicity.toxicity_scores(docs, docs.where("doc_id < 120").select("doc_id", "toxic")).collect()}
+    assert min(found[k] for k in range(120, 180, 10)) > max(0.3, *(found[k] for k in range(121, 130)))
+
+
 def test_scores_without_labels_or_documents(spark):
     table = _table(spark, 20)
     none = table.where("doc_id < 0").select("doc_id", "toxic")
