@@ -2,9 +2,10 @@
 
 Numbers, units and names are replaced by typed placeholders, so a question and
 its re-parameterised copies share one template. Windows of the template are hash
-joined with those of the benchmark; for the items met, the values in the slots
+joined with those of the benchmark. Windows that put an item's start at about
+the same place are one occurrence; there, the values in the slots
 must translate consistently (the same value always into the same other value)
-before a window counts. A document leaks an item if it holds enough of the
+before a window counts. A document leaks an item if one occurrence holds enough of the
 item's windows. The benchmark is joined in blocks of bounded size, so any
 number of items works without a broadcast that grows.
 """
@@ -12,6 +13,7 @@ number of items works without a broadcast that grows.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -78,19 +80,41 @@ class Items:
             for p in np.flatnonzero(self.known[at] == own).tolist():
                 for key, k in self.places[int(own[p])]:
                     found[key].add((p, k))
-        shares = {key: self._share(words, key, hits) for key, hits in found.items()}
+        shares = {key: self._share(words, key, hits, least) for key, hits in found.items()}
         return [(self.items[key][0], share) for key, share in shares.items() if share >= least]
 
-    def _share(self, words: list[bytes], key: int, hits: set[tuple[int, int]]) -> float:
-        """Share of an item's windows met with slot values that translate consistently."""
+    def _share(self, words: list[bytes], key: int, hits: set[tuple[int, int]], least: float) -> float:
+        """Greatest share of an item's windows that one occurrence holds; 0 if none can reach ``least``."""
+        _, own, _, literal = self.items[key]
+        starts, best = defaultdict(set), 0.0
+        for p, k in hits:
+            if k in literal:
+                starts[p - k].add(k)
+        order = sorted(starts)
+        for start in order:
+            near = order[bisect_left(order, start - len(own) + 1) : bisect_left(order, start + len(own))]
+            if len(set().union(*(starts[s] for s in near))) >= max(least, best) * len(literal):
+                near.sort(key=lambda s: abs(s - start))
+                best = max(best, self._held(words, key, {s: starts[s] for s in near}))
+            if best == 1:
+                break
+        return best
+
+    def _held(self, words: list[bytes], key: int, starts: dict[int, set[int]]) -> float:
+        """Share of an item's windows met with slot values that translate consistently.
+
+        ``starts`` has the windows by the item's start in the document. The first start
+        has the first say on values; the others are parts moved by words put in or left out.
+        """
         _, own, size, literal = self.items[key]
-        pairs = {(p, k): [(own[k + j].strip(_EDGES), words[p + j].strip(_EDGES)) for j in range(size)] for p, k in hits}
-        votes = Counter(x for window in pairs.values() for x in set(window))
-        there, back = {}, {}
-        for (a, b), _ in votes.most_common():
-            if a.lower() not in there and b.lower() not in back:
-                there[a.lower()], back[b.lower()] = b.lower(), a.lower()
-        good = {k for (p, k), window in pairs.items() if k in literal and all(there.get(a.lower()) == b.lower() for a, b in window)}
+        there, back, good = {}, {}, set()
+        for start, found in starts.items():
+            pairs = {j: (own[j].strip(_EDGES).lower(), words[start + j].strip(_EDGES).lower()) for j in sorted({k + j for k in found for j in range(size)})}
+            for (a, b), _ in Counter(pairs.values()).most_common():
+                if a not in there and b not in back:
+                    there[a], back[b] = b, a
+            fits = {j for j, (a, b) in pairs.items() if there.get(a) == b}
+            good |= {k for k in found if fits.issuperset(range(k, k + size))}
         return len(good) / len(literal)
 
 

@@ -79,6 +79,15 @@ def test_inconsistent_slots_do_not_leak():
     assert items.leaks(b"add 6 to 8 then take 3 from 1 and give 4 to 2 again", 0.8) == []
 
 
+def test_exact_copy_among_variants_leaks():
+    text = "a farmer sells {} eggs and {} hens at the market then walks home along the river"
+    items = decontaminate.Items([(1, text.format(5, 3))], 5)
+    page = " . ".join(text.format(*x) for x in [(5, 3), (6, 1), (6, 2), (7, 9), (8, 9)])
+    assert items.leaks(page.encode(), 0.8) == [(1, 1.0)]
+    mixed = "a farmer sells 5 eggs and 3 hens at the big market then walks home along the river"
+    assert items.leaks(mixed.encode(), 0.6) == [(1, pytest.approx(9 / 13))]
+
+
 @pytest.mark.parametrize("high", [1, 2, 200, 50_000, (1 << 32) - 1])
 @pytest.mark.parametrize("n", [1, 63, 64, 65, 5000])
 def test_packed_blocks_round_trip(high, n):
