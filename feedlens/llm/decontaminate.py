@@ -32,23 +32,30 @@ _EDGES = b".,;:!?\"'()[]{}"
 _UNITS = frozenset(u.encode() for u in UNITS)
 
 
-def template(text: bytes) -> tuple[list[bytes], list[bytes]]:
-    """The words of a text, and its template.
+def template(text: bytes) -> tuple[list[bytes], list[bytes], list[bytes]]:
+    """The words of a text, and its template in two forms.
 
     In the template ``<n>``, ``<u>`` and ``<name>`` stand for numbers, their
-    units and words with a capital (A-Z) inside a sentence; others are in lower case.
+    units and words with a capital (A-Z) inside a sentence; others are in lower case. In the second form ``<name>`` also
+    stands for words with a capital that begin a sentence, as they may be names.
     """
     words, out = text.split(), text.lower().split()
+    first = []
     for k in [k for k, w in enumerate(words) if w[0] < 97]:
         w = words[k]
         if 65 <= w[0] <= 90:
             if k and words[k - 1][-1] not in b".!?":
                 out[k] = b"<name>"
+            else:
+                first.append(k)
         elif _NUMBER.fullmatch(w):
             out[k] = b"<n>"
             if k + 1 < len(words) and out[k + 1].strip(_EDGES) in _UNITS:
                 out[k + 1] = b"<u>"
-    return words, out
+    named = out.copy()
+    for k in first:
+        named[k] = b"<name>"
+    return words, out, named
 
 
 class Items:
@@ -57,29 +64,32 @@ class Items:
     def __init__(self, rows: list[tuple[int, str]], window: int):
         self.items, places = [], defaultdict(list)
         for item, text in rows:
-            words, plain = template(text.encode())
+            words, plain, named = template(text.encode())
             if not words:
                 continue
             size = min(window, len(words))
             starts = range(len(words) - size + 1)
             literal = {k for k in starts if any(w[:1] != b"<" for w in plain[k : k + size])}
-            for k, h in enumerate(window_hashes(hash_words(plain), size).tolist()):
-                places[h].append((len(self.items), k))
+            forms = (window_hashes(hash_words(form), size).tolist() for form in (plain, named))
+            for k, found in enumerate(zip(*forms, strict=True)):
+                for h in set(found):
+                    places[h].append((len(self.items), k))
             self.items.append((item, words, size, literal or set(starts)))
         self.places, self.known = dict(places), np.array(sorted(places), np.uint64)
         self.sizes = {size for _, _, size, _ in self.items}
 
     def leaks(self, text: bytes, least: float) -> list[tuple[int, float]]:
         """Items of which the document holds at least the share ``least`` of the windows, and that share."""
-        words, plain = template(text)
-        hashes, found = hash_words(plain), defaultdict(set)
-        for size in self.sizes:
-            own = window_hashes(hashes, size)
-            at = np.searchsorted(self.known, own)
-            at[at == len(self.known)] = 0
-            for p in np.flatnonzero(self.known[at] == own).tolist():
-                for key, k in self.places[int(own[p])]:
-                    found[key].add((p, k))
+        words, *forms = template(text)
+        found = defaultdict(set)
+        for hashes in map(hash_words, forms):
+            for size in self.sizes:
+                own = window_hashes(hashes, size)
+                at = np.searchsorted(self.known, own)
+                at[at == len(self.known)] = 0
+                for p in np.flatnonzero(self.known[at] == own).tolist():
+                    for key, k in self.places[int(own[p])]:
+                        found[key].add((p, k))
         shares = {key: self._share(words, key, hits, least) for key, hits in found.items()}
         return [(self.items[key][0], share) for key, share in shares.items() if share >= least]
 

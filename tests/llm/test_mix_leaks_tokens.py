@@ -88,6 +88,12 @@ def test_exact_copy_among_variants_leaks():
     assert items.leaks(mixed.encode(), 0.6) == [(1, pytest.approx(9 / 13))]
 
 
+def test_names_that_begin_sentences_may_change():
+    text = "Tom has 5 apples. Tom buys 3 more apples at the market. How many apples does Tom have now?"
+    items = decontaminate.Items([(1, text)], 5)
+    assert items.leaks(text.replace("Tom", "Ann").encode(), 0.8) == [(1, 1.0)]
+
+
 @pytest.mark.parametrize("high", [1, 2, 200, 50_000, (1 << 32) - 1])
 @pytest.mark.parametrize("n", [1, 63, 64, 65, 5000])
 def test_packed_blocks_round_trip(high, n):
