@@ -18,9 +18,9 @@ from feedlens.llm.graph import stored
 from feedlens.llm.words import WORD_PATTERN
 from feedlens.operators.models import with_row_index
 
-#: Bits of a document's hash, and how many of them one histogram tells apart. A hash
-#: value then holds about one 16-millionth of a source, however large it is.
-_BITS, _STEP = 24, 12
+#: Bits of a document's hash, and how many of them one histogram tells apart. Other
+#: than equal rows, few documents of a source then share a hash value, however large it is.
+_BITS, _STEP = 36, 12
 
 
 def _sized(docs: DataFrame) -> DataFrame:
@@ -95,7 +95,9 @@ def mixing_plan(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_rep
         step = found.select("source_key", "start", "stop", "most", "room")
         steps = step if steps is None else steps.unionByName(step)
         left = found.join(plan.select("source_key", "target"), "source_key").where((F.col("room") > F.col("target") * tolerance) & (F.col("stop") < F.lit(1 << _BITS)))
-        budgets = stored(left.select("source_key", F.col("stop").alias("start"), F.least("most", "room").alias("most"), "room"), "mixing")
+        # Documents with one hash that fit alone but not together cannot be split: the next round begins after them.
+        stuck = (F.col("stop") == F.col("start")) & (F.col("most") <= F.col("room"))
+        budgets = stored(left.select("source_key", (F.col("stop") + stuck.cast("long")).alias("start"), F.least("most", "room").alias("most"), "room"), "mixing")
         if not budgets.limit(1).count():
             break
     ranges = steps.groupBy("source_key").agg(F.collect_list(F.struct("start", "stop", "most")).alias("ranges"))

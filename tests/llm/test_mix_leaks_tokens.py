@@ -50,6 +50,12 @@ def test_mix_comes_near_the_targets(spark):
     assert mixing.mix_counts(docs.limit(0)).count() == 0
 
 
+def test_equal_rows_that_fit_only_alone(spark):
+    rows = [(1, "a", "w " * 10), (1, "a", "w " * 10), (2, "b", "w " * 30)]
+    found = mixing.mix_counts(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
+    assert sorted((r.doc_id, r.taken) for r in found) == [(1, 10), (1, 10), (2, 0)]
+
+
 ITEM = "A train leaves Paris at 9 with 120 people and travels 300 km to reach Lyon before noon while another waits near Dijon"
 
 
