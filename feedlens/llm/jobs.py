@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import decontaminate, embeddings, extraction, mixing, repeats, simhash, tokens, toxicity, urls, warc
+from feedlens.llm import decontaminate, embeddings, extraction, mixing, negatives, repeats, simhash, suffixes, tokens, toxicity, urls, warc, whitening
 
 #: Verdicts on hosts and paths that are known beforehand.
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
@@ -91,3 +91,25 @@ def web_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 def main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every page."""
     return extraction.extract_text(_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sound vector on the table's four leading components, one row each, with variance one."""
+    found = whitening.whiten(_table(spark, tables_dir, "embeddings"), components=4)
+    each = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "on")
+    return found.select("vec_id", "n", "deviation", "identity_error", each).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "on.whitened", "on.explained", "identity_error"
+    )
+
+
+def hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every fiftieth vector; a seventh of the labels is moved on by one, as in noisy data."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    noisy = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.hard_negatives(vectors.withColumn("label", noisy))
+
+
+def repeated_text_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes of every document, without strings of 400 bytes that start anywhere else too, as a digest."""
+    kept = suffixes.drop_repeats(_table(spark, tables_dir, "documents"), length=400)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
