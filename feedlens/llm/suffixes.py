@@ -28,6 +28,8 @@ from feedlens.operators.joins import split_hot_join
 
 _KEY = ["anchor", "digest", "n"]
 _RANGES = "array<struct<start:int,stop:int>>"
+#: Bits for a place in an indexed text, and how many bytes its suffixes are first sorted by.
+_PLACE, _FIRST = 21, 5
 #: A byte that UTF-8 never uses.
 _END = b"\xff"
 _BASE = 0x9E3779B97F4A7C15
@@ -91,56 +93,56 @@ def anchored_parts(text: bytes, length: int, anchor: int) -> tuple[np.ndarray, n
 
 
 def sort_suffixes(text: np.ndarray, depth: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Suffixes of a text in order of their first ``depth`` bytes, by prefix doubling.
+    """Suffixes of a text under 2^21 bytes in order of their first ``depth`` bytes, by prefix doubling.
 
-    Also returns the ranks by the first 8, 16, 32, ... bytes. Ranks of one level
+    Also returns the ranks by the first 5, 10, 20, ... bytes. Ranks of one level
     are equal just where those bytes are.
     """
-    n = len(text)
-    key = np.zeros(n, np.uint64)
-    for k in range(8):
-        key[: n - k] |= text[k:].astype(np.uint64) << np.uint64(56 - 8 * k)
-    levels, width = [], 8
-    order = np.argsort(key, kind="stable")
+    n, low = len(text), np.uint64((1 << _PLACE) - 1)
+    if n > low:
+        raise ValueError("the text is too long for one index")
+    keys = np.arange(n, dtype=np.uint64)
+    for k in range(_FIRST):
+        keys[: n - k] |= text[k:].astype(np.uint64) << np.uint64(_PLACE + 8 * (_FIRST - 1 - k))
+    order, rank, levels = np.empty(n, np.int32), np.empty(n, np.int32), []
+    tied, width = np.arange(n, dtype=np.int32), _FIRST
     while True:
-        sorted_key = key[order]
-        first = np.concatenate(([True], sorted_key[1:] != sorted_key[:-1]))
+        # Keys hold what is sorted by, then the place in the text; only suffixes that still tie are sorted again.
+        keys.sort()
+        members = (keys & low).astype(np.int32)
+        order[tied] = members
+        keys >>= np.uint64(_PLACE)
+        first = np.concatenate(([True], keys[1:] != keys[:-1]))
         heads = np.flatnonzero(first)
-        rank = np.empty(n, np.int32)
-        rank[order] = np.repeat(heads, np.diff(np.append(heads, n)))
+        rank = rank.copy()
+        rank[members] = np.repeat(tied[heads], np.diff(np.append(heads, len(tied))))
         levels.append(rank)
-        if width >= depth or len(heads) == n:
+        more = ~(first & np.append(first[1:], True))
+        tied, members = tied[more], members[more]
+        if width >= depth or not len(tied):
             return order, levels
-        # Only suffixes that still tie are sorted again, each group within its own places.
-        tied = np.flatnonzero(~(first & np.append(first[1:], True)))
-        members = order[tied]
-        after = members + width
-        following = np.where(after < n, rank[np.minimum(after, n - 1)].astype(np.int64) + 1, 0)
-        again = (rank[members].astype(np.int64) << 32) | following
-        resorted = np.argsort(again, kind="stable")
-        order[tied] = members[resorted]
-        key = np.zeros(n, np.uint64)
-        key[:] = rank.astype(np.uint64) << np.uint64(32)
-        key[members] = again.astype(np.uint64)
+        after = members + np.int32(width)
+        following = np.where(after < n, rank[np.minimum(after, n - 1)] + 1, 0)
+        keys = (((rank[members].astype(np.uint64) << np.uint64(_PLACE)) | following.astype(np.uint64)) << np.uint64(_PLACE)) | members.astype(np.uint64)
         width *= 2
 
 
 def shared_lengths(text: np.ndarray, levels: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many bytes the suffixes at ``a`` and ``b`` share."""
+    """How many bytes the suffixes at ``a`` and ``b`` share, as far as they were sorted."""
     n, done = len(text), np.zeros(len(a), np.int64)
-    for level in range(len(levels) - 1, -1, -1):
+    steps = [(rank, _FIRST << k) for k, rank in enumerate(levels)][::-1] + [(text, 1)] * (_FIRST - 1)
+    for values, step in steps:
         x, y = a + done, b + done
         inside = (x < n) & (y < n)
-        done += (inside & (levels[level][np.where(inside, x, 0)] == levels[level][np.where(inside, y, 0)])) * (8 << level)
-    for _ in range(7):
-        x, y = a + done, b + done
-        inside = (x < n) & (y < n)
-        done += inside & (text[np.where(inside, x, 0)] == text[np.where(inside, y, 0)])
+        done += (inside & (values[np.where(inside, x, 0)] == values[np.where(inside, y, 0)])) * step
     return done
 
 
-def repeated_strings(parts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Strings of at least ``length`` bytes that occur again in the parts: part, start and end, which together cover all."""
+def repeated_strings(parts: list[bytes], copies: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Strings of at least ``length`` bytes that occur again in the parts: part, start and end, which together cover all.
+
+    Equal parts are indexed once, with their number of copies: at its start, such a part shares all of itself.
+    """
     sizes = np.fromiter(map(len, parts), np.int64, len(parts))
     text = np.frombuffer(b"".join(x for part in parts for x in (part, _END)), np.uint8)
     starts = np.cumsum(sizes + 1) - sizes - 1
@@ -151,14 +153,15 @@ def repeated_strings(parts: list[bytes], length: int) -> tuple[np.ndarray, np.nd
     # A run of the transform ends where the preceding byte changes; nothing precedes the start of a part.
     ends = np.flatnonzero((before[1:] != before[:-1]) | opens[order[1:]] | opens[order[:-1]])
     a, b = order[ends], order[ends + 1]
-    level = min(len(levels), length.bit_length() - 3) - 1
-    alike = levels[level][a] == levels[level][b]
+    likely = levels[min(len(levels), (length // _FIRST).bit_length()) - 1]
+    alike = likely[a] == likely[b]
     a, b = a[alike], b[alike]
     part_a, part_b = (np.searchsorted(starts, x, "right") - 1 for x in (a, b))
     shared = np.minimum(shared_lengths(text, levels, a, b), np.minimum(starts[part_a] + sizes[part_a] - a, starts[part_b] + sizes[part_b] - b))
     long = shared >= length
-    part, at = np.concatenate((part_a[long], part_b[long])), np.concatenate((a[long], b[long]))
-    return part, at - starts[part], at - starts[part] + np.tile(shared[long], 2)
+    same = np.flatnonzero(copies > 1)
+    part, at = np.concatenate((part_a[long], part_b[long], same)), np.concatenate((a[long], b[long], starts[same]))
+    return part, at - starts[part], at - starts[part] + np.concatenate((shared[long], shared[long], sizes[same]))
 
 
 def merged(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -206,12 +209,9 @@ def _indexed(texts: DataFrame, length: int, room: int) -> DataFrame:
     """Repeated ranges of each part: all parts of an anchor go into one index, with others up to ``room`` bytes."""
 
     def search(waiting: list[tuple]) -> pa.RecordBatch:
-        # Strings that occur in one part only, but in several copies of it, show when it is indexed twice.
-        texts = [w[4] for w in waiting] + [w[4] for w in waiting if w[3] > 1]
-        part, starts, stops = repeated_strings(texts, length)
-        mine = part < len(waiting)
-        order = np.argsort(part[mine], kind="stable")
-        part, starts, stops = part[mine][order], starts[mine][order], stops[mine][order]
+        part, starts, stops = repeated_strings([w[4] for w in waiting], np.array([w[3] for w in waiting]), length)
+        order = np.argsort(part, kind="stable")
+        part, starts, stops = part[order], starts[order], stops[order]
         heads = np.flatnonzero(np.concatenate(([True], np.diff(part) > 0))) if len(part) else []
         rows = []
         for a, b in pairwise([*heads, len(part)]):
@@ -229,7 +229,7 @@ def _indexed(texts: DataFrame, length: int, room: int) -> DataFrame:
                     yield search(waiting)
                     waiting, held = [], 0
                 waiting.append(part)
-                held += len(part[4]) * (1 + (part[3] > 1))
+                held += len(part[4]) + 1
         if waiting:
             yield search(waiting)
 
@@ -254,9 +254,9 @@ def _by_window(texts: DataFrame, length: int) -> DataFrame:
 
 def repeated_ranges(docs: DataFrame, length: int, room: int, held: int) -> DataFrame:
     """``(doc, row, ranges)``: byte ranges of the documents that are covered by strings which occur again."""
-    parts = stored(_parts(docs, length, min(128, length // 2)), "suffixes")
+    parts = stored(_parts(docs, length, max(1, length * 2 // 5)), "suffixes")
     different = stored(parts.groupBy(*_KEY).agg(F.min(F.struct("doc", "row", "start")).alias("at"), F.count("*").alias("copies")), "suffixes")
-    anchors = different.groupBy("anchor").agg(F.sum("copies").alias("times"), F.sum(F.col("n") + length - 1).alias("bytes")).where("times > 1")
+    anchors = different.groupBy("anchor").agg(F.sum("copies").alias("times"), F.sum(F.col("n") + length).alias("bytes")).where("times > 1")
     shared = stored(different.join(anchors.select("anchor", (F.col("bytes") > held).alias("crowded")), "anchor"), "suffixes")
     found = _indexed(_texts(docs, shared.where("not crowded"), length), length, room)
     if not shared.where("crowded").isEmpty():
@@ -266,10 +266,10 @@ def repeated_ranges(docs: DataFrame, length: int, room: int, held: int) -> DataF
     return everywhere.groupBy("doc", "row").agg(F.flatten(F.collect_list(moved)).alias("ranges"))
 
 
-def drop_repeats(docs: DataFrame, length: int = 400, room: int = 1 << 20, held: int = 1 << 22) -> DataFrame:
+def drop_repeats(docs: DataFrame, length: int = 400, room: int = 1 << 18, held: int = 3 << 19) -> DataFrame:
     """``(doc_id, n_bytes, n_removed, n_spans, text)`` of every row, without strings that occur more than once.
 
-    A byte goes if some string of ``length`` bytes (at least 16) that covers it also starts anywhere
+    A byte goes if some string of ``length`` bytes (at least 10) that covers it also starts anywhere
     else, in the same document or another; strings never cross documents, and all are judged on the
     input. ``text`` is the remaining bytes, which may start or end inside a character; ``n_spans``
     counts the removed runs. A null text is empty. Repeated rows are documents of their own, so they
