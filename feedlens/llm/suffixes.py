@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from feedlens.llm.graph import stored
 from feedlens.llm.words import sliding_min
-from feedlens.operators.joins import split_hot_join
 
 _KEY = ["anchor", "digest", "n"]
 _RANGES = "array<struct<start:int,stop:int>>"
@@ -216,10 +215,10 @@ def _indexed(texts: DataFrame, length: int, room: int) -> DataFrame:
         rows = []
         for a, b in pairwise([*heads, len(part)]):
             ranges = [{"start": x, "stop": y} for x, y in zip(*(r.tolist() for r in merged(starts[a:b], stops[a:b])), strict=True)]
-            rows.append((*waiting[part[a]][:3], ranges))
-        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())])))
-        columns = zip(*rows, strict=True) if rows else [()] * 4
-        return pa.record_batch([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], [*_KEY, "ranges"])
+            rows.append((*waiting[part[a]][:4], ranges))
+        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())])))
+        columns = zip(*rows, strict=True) if rows else [()] * 5
+        return pa.record_batch([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], [*_KEY, "copies", "ranges"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, held = [], 0
@@ -233,7 +232,7 @@ def _indexed(texts: DataFrame, length: int, room: int) -> DataFrame:
         if waiting:
             yield search(waiting)
 
-    return texts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, f"anchor long, digest long, n int, ranges {_RANGES}")
+    return texts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, f"anchor long, digest long, n int, copies long, ranges {_RANGES}")
 
 
 def _by_window(texts: DataFrame, length: int) -> DataFrame:
@@ -249,7 +248,21 @@ def _by_window(texts: DataFrame, length: int) -> DataFrame:
     windows = texts.mapInArrow(run, "anchor long, digest long, n int, copies long, window long, start int")
     again = windows.groupBy("anchor", "window").agg(F.sum("copies").alias("times")).where("times > 1")
     ranges = F.struct("start", (F.col("start") + length).alias("stop"))
-    return windows.join(again, ["anchor", "window"]).groupBy(*_KEY).agg(F.collect_list(ranges).alias("ranges"))
+    return windows.join(again, ["anchor", "window"]).groupBy(*_KEY, "copies").agg(F.collect_list(ranges).alias("ranges"))
+
+
+def _everywhere(parts: DataFrame, found: DataFrame) -> DataFrame:
+    """All places of the parts found, with the ranges of each.
+
+    A part that makes up a thousandth of all rows or more meets its ranges by broadcast, as there are at
+    most a thousand of those. Its rows then go through the shuffle of the others under keys of their own.
+    """
+    often = F.col("copies") > parts.count() // 1000
+    hot = found.where(often).select(*_KEY, F.col("ranges").alias("known"))
+    spread = F.when(F.col("known").isNull(), F.col("anchor")).otherwise(F.xxhash64("doc", "row", "start")).alias("anchor")
+    rest = parts.join(F.broadcast(hot), _KEY, "left").select(spread, "digest", "n", "doc", "row", "start", "known")
+    both = rest.join(found.where(~often).drop("copies"), _KEY, "left").withColumn("ranges", F.coalesce("known", "ranges"))
+    return both.where("ranges is not null")
 
 
 def repeated_ranges(docs: DataFrame, length: int, room: int, held: int) -> DataFrame:
@@ -261,7 +274,7 @@ def repeated_ranges(docs: DataFrame, length: int, room: int, held: int) -> DataF
     found = _indexed(_texts(docs, shared.where("not crowded"), length), length, room)
     if not shared.where("crowded").isEmpty():
         found = found.unionByName(_by_window(_texts(docs, shared.where("crowded"), length), length))
-    everywhere = split_hot_join(parts, stored(found, "suffixes"), _KEY, stage=False)
+    everywhere = _everywhere(parts, stored(found, "suffixes"))
     moved = F.transform("ranges", lambda r: F.struct((r["start"] + F.col("start")).alias("start"), (r["stop"] + F.col("start")).alias("stop")))
     return everywhere.groupBy("doc", "row").agg(F.flatten(F.collect_list(moved)).alias("ranges"))
 
