@@ -25,6 +25,8 @@ MIN_CLIENT_VERSION = "1.0.7"
 
 # Optional sign and spaces, digits, optional fraction: group 1 is the integer part.
 _INT_PART = r"^\s*([+-]?\d+)(\.\d*)?\s*$"
+# Decimal digits with optional sign, fraction and exponent, control characters or spaces around them.
+_DECIMAL = r"^[\x00-\x20]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?[\x00-\x20]*\z"
 
 
 def strip_control(c: Column) -> Column:
@@ -100,9 +102,17 @@ def int_part(c: Column) -> Column:
     return F.regexp_extract(c, _INT_PART, 1).try_cast("bigint")
 
 
+def decimal_number(c: Column) -> Column:
+    """The value of a decimal number's text, spaces around it allowed; NULL for any other text.
+
+    A plain cast also takes suffixes and other notations (``'12d'``, ``'5f'``, ``'0x1p3'``) for numbers.
+    """
+    return F.when(c.rlike(_DECIMAL), c.try_cast("double"))
+
+
 def is_nonzero_number(c: Column) -> Column:
-    """True when the text reads as a number other than zero (``' 12'`` passes)."""
-    return F.coalesce(c.try_cast("double") != F.lit(0.0), F.lit(False))
+    """True when the text reads as a decimal number other than zero (``' 12'`` passes)."""
+    return F.coalesce(decimal_number(c) != F.lit(0.0), F.lit(False))
 
 
 def digits_only(c: Column) -> Column:

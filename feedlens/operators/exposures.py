@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import (
-    CLICK_EVENT, EXPOSURE_EVENTS, digits_only, epoch_ms_13, is_nonzero_number, strip_control, version_filter,
+    CLICK_EVENT, EXPOSURE_EVENTS, decimal_number, digits_only, epoch_ms_13, is_nonzero_number, strip_control, version_filter,
 )
 from feedlens.operators.actions import UNKNOWN_ARM
 from feedlens.operators.joins import split_hot_join
@@ -60,7 +60,7 @@ def down_periods(item_log: DataFrame) -> DataFrame:
     """
     stamp = digits_only(F.col("update_time"))
     versions = item_log.where(F.col("content_id").isNotNull() & F.col("status").isNotNull() & (F.length(stamp) >= 10))
-    down = F.coalesce(strip_control(F.col("status")).try_cast("double") == 0.0, F.lit(False))
+    down = F.coalesce(decimal_number(strip_control(F.col("status"))) == 0.0, F.lit(False))
     states = versions.groupBy(strip_control(F.col("content_id")).alias("content_id"), stamp.alias("start")).agg(F.min(down).alias("down"))
     following = F.lead("start").over(Window.partitionBy("content_id").orderBy("start"))
     periods = states.withColumn("end", following).where("down")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.columns import digits_only, strip_control
+from feedlens.functions.columns import decimal_number, digits_only, strip_control
 from feedlens.functions.dates import lookback_start
 
 AUTHOR_COLUMNS = ["author_id", "author_status", "update_time"]
@@ -78,7 +78,7 @@ def item_lookback_window(item_log: DataFrame, as_of: str, day_offset: int = 0, m
 
 def status_published(status: Column) -> Column:
     """The status text, trimmed, reads as the number 1 (``'1'``, ``' 1'``, ``'1.0'``)."""
-    return F.coalesce(strip_control(status).try_cast("double") == 1.0, F.lit(False))
+    return F.coalesce(decimal_number(strip_control(status)) == 1.0, F.lit(False))
 
 
 def _normalised_versions(rows: DataFrame, published_only: bool = True) -> DataFrame:
@@ -156,7 +156,7 @@ def parse_tags(tag: Column) -> Column:
     trimmed. A NULL tag gives an empty array.
     """
     entries = F.split(F.coalesce(tag, F.lit("")), ",", -1)
-    fields = F.transform(entries, lambda e: F.split(F.regexp_replace(e, ":+$", ""), ":", -1))
+    fields = F.transform(entries, lambda e: F.split(F.regexp_replace(e, r":+\z", ""), ":", -1))
     good = F.filter(fields, lambda f: F.size(f) == 3)
     return F.transform(
         good,
@@ -425,6 +425,9 @@ pool{sfx} AS (SELECT * FROM cands{sfx} WHERE content_id NOT IN (SELECT content_i
 """
 
 
+# Tags of every item's newest version, whatever its age.
+ALL_TAGS_CTE = _versions_cte(None)
+
 LATEST_AUTHOR_STATUS_SQL = "WITH " + _AUTHORS_CTE + "SELECT * FROM latest_status"
 
 BANNED_AUTHORS_SQL = "WITH " + _AUTHORS_CTE + "SELECT author_id FROM banned"

@@ -14,6 +14,7 @@ from feedlens.functions.columns import (
     DWELL_EVENT,
     DWELL_PAGES,
     day_of,
+    decimal_number,
     epoch_ms_13,
     int_part,
     numeric_version_gate,
@@ -129,7 +130,7 @@ def daily_active_devices(raw: DataFrame) -> DataFrame:
 def validation_reason() -> Column:
     """First action rule a raw row fails, or ``accepted``."""
     content = F.col("event_values")["content_id"]
-    num = content.try_cast("double")
+    num = decimal_number(content)
     return (
         F.when(~version_gate(F.col("pkg_ver")), "old_client")
         .when(F.col("platform")["_umid_"].isNull(), "no_device")

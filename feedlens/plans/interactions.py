@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.functions.dates import day_range, valid_day
 from feedlens.operators import interactions as U
+from feedlens.operators import interests as T
+from feedlens.operators.items import latest_item_versions
+from feedlens.operators.similarity import similar_items as most_similar
 from feedlens.sources.sinks import overwrite_partition, read_partitioned
 from feedlens.sources.storage import run_dir
 from feedlens.sources.tables import read_table
@@ -54,3 +57,18 @@ def item_hot_value(
     raw = read_table(spark, tables_dir, "raw_events")
     rules = read_table(spark, tables_dir, "event_rules")
     return U.item_hot_value(U.user_events(raw, rules, day_range(first, last)), rules)
+
+
+def _all_user_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return U.user_events(read_table(spark, tables_dir, "raw_events"), read_table(spark, tables_dir, "event_rules"), None)
+
+
+def similar_items(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
+    """Each item's most similar items by the devices that acted on both, over the whole log."""
+    return most_similar(_all_user_events(spark, tables_dir), top)
+
+
+def device_tag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each device favours each content tag compared with all devices, over the whole log."""
+    versions = latest_item_versions(read_table(spark, tables_dir, "item_log"), None)
+    return T.device_tag_profile(_all_user_events(spark, tables_dir), read_table(spark, tables_dir, "event_rules"), versions)
