@@ -81,8 +81,8 @@ def status_published(status: Column) -> Column:
     return F.coalesce(decimal_number(strip_control(status)) == 1.0, F.lit(False))
 
 
-def _normalised_versions(rows: DataFrame, published_only: bool = True) -> DataFrame:
-    """Published rows with required fields, trimmed keys and digit-only times."""
+def _normalised_versions(rows: DataFrame, published_only: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Published rows with required fields, trimmed keys and digit-only times, and the columns to ``keep``."""
     required = (
         F.col("content_id").isNotNull() & F.col("publish_time").isNotNull()
         & F.col("channel").isNotNull() & F.col("update_time").isNotNull()
@@ -99,6 +99,7 @@ def _normalised_versions(rows: DataFrame, published_only: bool = True) -> DataFr
         digits_only(F.col("update_time")).alias("update_time"),
         "tag",
         "status",
+        *keep,
     )
     return out.where((F.length("publish_time") >= 10) & (F.length("update_time") >= 10))
 
@@ -125,6 +126,11 @@ def normalised_versions(rows: DataFrame) -> DataFrame:
     return _normalised_versions(rows)
 
 
+def versions_with_day(rows: DataFrame) -> DataFrame:
+    """As :func:`normalised_versions`, with the arrival hour ``stat_date``."""
+    return _normalised_versions(rows, keep=("stat_date",))
+
+
 def newest_versions(rows: DataFrame) -> DataFrame:
     """One row per trimmed ``content_id``: the winning valid published version."""
     return reduce_versions(_normalised_versions(rows))

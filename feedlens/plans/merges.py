@@ -95,7 +95,8 @@ def item_version_merge(
         with_rows = [d for d in chunk if d in present]
         if not with_rows:
             continue
-        on_days = F.substring("stat_date", 1, 8).isin(*with_rows)
+        # A plain range of the partition column, so that the scan skips all other days.
+        on_days = (F.col("stat_date") >= with_rows[0]) & (F.col("stat_date") < with_rows[-1] + ":")
         batch = I.normalised_versions(item_log.where(on_days))
         batch_id = chunk[0] if len(chunk) == 1 else f"{chunk[0]}-{chunk[-1]}"
         merge_item_batch(spark, location, batch_id, batch)

@@ -1,12 +1,14 @@
-"""Current-state tables kept as a series of complete snapshots.
-
-A keyed "current" table (newest status per author, newest version per item)
-is updated by merging a batch into the latest snapshot and writing the result
-as a new snapshot folder, copy-on-write. Readers take the newest *complete*
-snapshot, so a merge that dies half way leaves the previous state readable,
-and the next run simply merges again. Snapshot folders are never rewritten:
-each write goes to a fresh name ``seq=<n>_batch=<id>_<uuid>``, and a snapshot
-counts once Spark's commit has written its ``_SUCCESS`` marker.
+"""Current-state tables kept as snapshots of the key buckets that changed.
+
+A keyed "current" table (newest status per author, newest version per item) is
+cut into buckets by the hash of its key, the first column. A merge reads and
+rewrites only the buckets that its batch touches, as a new snapshot folder;
+readers take the newest complete copy of every bucket. So a merge that dies half
+way leaves the previous state readable, and the next run simply merges again.
+Files are never rewritten: each write goes to a fresh name
+``seq=<n>_batch=<id>_<uuid>``, and a snapshot counts once Spark's commit has
+written its ``_SUCCESS`` marker. A run removes the buckets that it wrote itself
+once two newer copies exist, and leaves the markers, which tell merged batches.
 
 Merges are idempotent when the reduction is a maximum under a total order,
 which is how both current tables are defined: replaying a batch, or merging
@@ -20,8 +22,12 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+BUCKETS = 16
+# Bucket folders written by this run, which alone may remove them.
+_written: set[str] = set()
 _NAME = re.compile(r"^seq=(\d+)_batch=([^_]+)_([0-9a-f]{32})$")
 
 
@@ -61,12 +67,30 @@ def list_snapshots(spark: SparkSession, location: str) -> list[Snapshot]:
     return sorted(out, key=lambda s: s.seq)
 
 
-def read_current(spark: SparkSession, location: str, schema: str) -> DataFrame:
-    """The newest complete snapshot, or an empty table of ``schema``."""
-    snaps = list_snapshots(spark, location)
-    if not snaps:
+def _bucket_copies(spark: SparkSession, location: str, enough: int = 1) -> dict[int, list[str]]:
+    """Folders of each bucket, newest first; the search ends once all buckets have ``enough``."""
+    copies: dict[int, list[str]] = {}
+    for snapshot in reversed(list_snapshots(spark, location)):
+        fs, path = filesystem(spark, snapshot.path)
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            if name.startswith("bucket="):
+                copies.setdefault(int(name.removeprefix("bucket=")), []).append(status.getPath().toString())
+        if len(copies) == BUCKETS and min(map(len, copies.values())) >= enough:
+            break
+    return copies
+
+
+def _read(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(snaps[-1].path)
+    rows = spark.read.schema(schema).parquet(*paths)
+    return rows.where(F.col(rows.columns[0]).isNotNull())
+
+
+def read_current(spark: SparkSession, location: str, schema: str) -> DataFrame:
+    """The newest complete copy of every bucket, or an empty table of ``schema``."""
+    return _read(spark, [paths[0] for _, paths in sorted(_bucket_copies(spark, location).items())], schema)
 
 
 def merged_batches(spark: SparkSession, location: str) -> set[str]:
@@ -74,6 +98,37 @@ def merged_batches(spark: SparkSession, location: str) -> set[str]:
     return {s.batch for s in list_snapshots(spark, location)}
 
 
+def _bucket(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int").alias("bucket")
+
+
+def _rewrite(
+    spark: SparkSession, location: str, batch_id: str, keys: DataFrame, schema: str, update: Callable[[DataFrame], DataFrame]
+) -> Snapshot:
+    """Store ``update`` of the current rows in the buckets of ``keys`` as a new snapshot."""
+    if not re.fullmatch(r"[0-9A-Za-z-]+", batch_id):
+        raise ValueError(f"batch id must be alphanumeric, got {batch_id!r}")
+    key = keys.columns[0]
+    touched = sorted(r.bucket for r in keys.select(_bucket(key)).distinct().collect())
+    copies = _bucket_copies(spark, location, enough=3)
+    state = update(_read(spark, [copies[b][0] for b in touched if b in copies], schema))
+    # A row without a key keeps the place of a bucket that has no rows left.
+    places = spark.createDataFrame([(b,) for b in touched], "bucket int")
+    snaps = list_snapshots(spark, location)
+    seq = (snaps[-1].seq + 1) if snaps else 1
+    path = f"{location.rstrip('/')}/seq={seq:09d}_batch={batch_id}_{uuid.uuid4().hex}"
+    rows = state.withColumn("bucket", _bucket(key)).unionByName(places, allowMissingColumns=True)
+    rows.repartition(max(1, len(touched)), "bucket").write.partitionBy("bucket").parquet(path)
+    fs, root = filesystem(spark, path)
+    _written.update(status.getPath().toString() for status in fs.listStatus(root))
+    for b in touched:
+        for old in copies.get(b, [])[2:]:
+            if old in _written:
+                fs.delete(filesystem(spark, old)[1], True)
+                _written.discard(old)
+    return Snapshot(seq, batch_id, path)
+
+
 def merge_batch(
     spark: SparkSession,
     location: str,
@@ -82,18 +137,25 @@ def merge_batch(
     schema: str,
     reduce: Callable[[DataFrame], DataFrame],
 ) -> Snapshot:
-    """Merge ``batch`` into the current state and store the result as a new snapshot.
+    """Merge ``batch`` into the current state; only the buckets of its keys are read and rewritten.
 
     ``reduce`` maps the union of the current rows and the batch rows (same
-    columns) to one row per key.
+    columns) to the rows to keep, each key by itself.
     """
-    if not re.fullmatch(r"[0-9A-Za-z-]+", batch_id):
-        raise ValueError(f"batch id must be alphanumeric, got {batch_id!r}")
-    snaps = list_snapshots(spark, location)
-    current = read_current(spark, location, schema)
-    cols = current.columns
-    state = reduce(current.unionByName(batch.select(*cols))).select(*cols)
-    seq = (snaps[-1].seq + 1) if snaps else 1
-    path = f"{location.rstrip('/')}/seq={seq:09d}_batch={batch_id}_{uuid.uuid4().hex}"
-    state.write.parquet(path)
-    return Snapshot(seq, batch_id, path)
+
+    def update(current: DataFrame) -> DataFrame:
+        return reduce(current.unionByName(batch.select(*current.columns))).select(*current.columns)
+
+    key = spark.createDataFrame([], schema).columns[0]
+    return _rewrite(spark, location, batch_id, batch.select(key), schema, update)
+
+
+def replace_keys(
+    spark: SparkSession, location: str, batch_id: str, keys: DataFrame, rows: DataFrame, schema: str
+) -> Snapshot:
+    """Put ``rows`` in the place of all current rows with one of ``keys`` (one column, each key once)."""
+
+    def update(current: DataFrame) -> DataFrame:
+        return current.join(keys, keys.columns, "left_anti").select(*current.columns).unionByName(rows.select(*current.columns))
+
+    return _rewrite(spark, location, batch_id, keys, schema, update)
