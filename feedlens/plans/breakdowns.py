@@ -5,14 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.functions.dates import day_range, shift_hour_text, valid_day
+from feedlens.operators import bootstrap as D
 from feedlens.operators import breakdowns as B
 from feedlens.operators import exposures as E
 from feedlens.operators import items as I
 from feedlens.operators import pool_ctr as C
+from feedlens.operators import reach as H
 from feedlens.plans.actions import day_actions
 from feedlens.plans.items import pool, _banned
+from feedlens.sources.sinks import overwrite_present_partitions, read_partitioned
+from feedlens.sources.storage import run_dir
 from feedlens.sources.tables import read_table, small_values
 
+DEVICE_SET_SCHEMA = "name string, umid string, exposed boolean, clicked boolean, stat_date bigint"
+
 
 def _raw_arms(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, tables_dir, "raw_events"), read_table(spark, tables_dir, "report_arms")
@@ -114,3 +120,23 @@ def click_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 def takedown_exposures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Items that were shown while taken down, over the whole log."""
     return E.takedown_exposures(read_table(spark, tables_dir, "raw_events"), read_table(spark, tables_dir, "item_log"))
+
+
+def arm_reach_by_range(
+    spark: SparkSession, tables_dir: str, location: str | None = None, days: list[str] | None = None
+) -> DataFrame:
+    """Exact exposed and clicking devices of each arm over every range of days.
+
+    Stores the device sets of ``days`` (all days of the log by default) as partitions of the table at
+    ``location``, leaves its other days as they are, and answers from the stored sets.
+    """
+    raw, arms = _raw_arms(spark, tables_dir)
+    location = location or run_dir(spark, "device_sets")
+    overwrite_present_partitions(H.daily_device_sets(raw, arms, days), location, sized_files=True)
+    return H.reach_by_range(read_partitioned(spark, location, DEVICE_SET_SCHEMA), arms)
+
+
+def arm_ctr_differences(spark: SparkSession, tables_dir: str, draws: int = 2000) -> DataFrame:
+    """Differences in click-through rate between arms over the whole log, with 95% intervals over devices."""
+    raw, arms = _raw_arms(spark, tables_dir)
+    return D.arm_ctr_differences(D.device_arm_counts(raw, arms), arms, draws)

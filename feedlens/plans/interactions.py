@@ -7,13 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from feedlens.functions.dates import day_range, valid_day
 from feedlens.operators import interactions as U
 from feedlens.operators import interests as T
+from feedlens.operators import recommend as R
 from feedlens.operators.items import latest_item_versions
 from feedlens.operators.similarity import similar_items as most_similar
+from feedlens.plans.items import pool
 from feedlens.sources.sinks import overwrite_partition, read_partitioned
 from feedlens.sources.storage import run_dir
 from feedlens.sources.tables import read_table
 
 RATING_SCHEMA = "imei string, item_id string, event string, rating double, stat_date bigint"
+RECOMMENDATION_SCHEMA = "imei string, rank int, content_id string, score double, stat_date bigint"
 RATING_TIME_SCHEMA = "imei string, item_id string, event string, rating double, time bigint, stat_date bigint"
 
 
@@ -72,3 +75,18 @@ def device_tag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much each device favours each content tag compared with all devices, over the whole log."""
     versions = latest_item_versions(read_table(spark, tables_dir, "item_log"), None)
     return T.device_tag_profile(_all_user_events(spark, tables_dir), read_table(spark, tables_dir, "event_rules"), versions)
+
+
+def interest_recommendations(
+    spark: SparkSession, tables_dir: str, day: str = "20180708", location: str | None = None, top: int = 10
+) -> DataFrame:
+    """Daily job: store each device's best new items of the day's pool as partition ``day`` and return them."""
+    location = location or run_dir(spark, "interest_recommendations")
+    as_of = valid_day(day) + "235959"
+    rules = read_table(spark, tables_dir, "event_rules")
+    events = _all_user_events(spark, tables_dir).select("imei", "content_id", "event_name").checkpoint()
+    versions = latest_item_versions(read_table(spark, tables_dir, "item_log"), None)
+    weights = T.device_tag_weights(events, rules, versions)
+    found = R.interest_recommendations(weights, events.select("imei", "content_id"), pool(spark, tables_dir, as_of), top)
+    overwrite_partition(found, location, day)
+    return read_partitioned(spark, location, RECOMMENDATION_SCHEMA, day).drop("stat_date")

@@ -1,5 +1,6 @@
 """Similar items and tag profiles against plain Python on small made-up logs."""
 
+import math
 import random
 from collections import Counter, defaultdict
 
@@ -7,6 +8,7 @@ import pytest
 
 from feedlens.operators import similarity
 from feedlens.operators.interests import device_tag_profile
+from feedlens.operators.recommend import interest_recommendations
 from tests.conftest import frame
 
 
@@ -73,3 +75,33 @@ def test_profile_without_weight(spark):
     versions = spark.createDataFrame([("a", "x:1:n")], "content_id string, tag string")
     (row,) = device_tag_profile(events, rules, versions).collect()
     assert (row.events, row.weight, row.share, row.lift) == (1, 0.0, None, None)
+
+
+@pytest.mark.parametrize("blocks", [(8192, 32_768), (5, 40)])
+def test_recommendations_equal_brute_force(spark, blocks):
+    rng = random.Random(blocks[0])
+    # Every item has tag 0; the last tag is on one item only.
+    tags = {f"i{k}": sorted({0, *(rng.randrange(1, 9) for _ in range(rng.randrange(4)))} | ({9} if k == 7 else set())) for k in range(150)}
+    times = {c: f"201807{rng.randrange(1, 9):02}000000" for c in tags}
+    pool = spark.createDataFrame([(c, times[c], ",".join(f"x:{t}:n" for t in tags[c])) for c in tags] + [("bare", "20180701", None)], "content_id string, publish_time string, tag string")
+    weights = {(f"d{d}", t): rng.choice([0.0, 0.5, 1.0, 3.0]) for d in range(30) for t in rng.sample(range(12), 4)}
+    acts = {(f"d{rng.randrange(30)}", f"i{rng.randrange(200)}") for _ in range(400)} | {("d3", c) for c in list(tags)[:140]}
+    idf = {t: math.log(len(tags) / sum(t in x for x in tags.values())) for t in range(10)}
+    expected = []
+    for device in {d for d, _ in weights}:
+        mine = {t: w * idf[t] for (d, t), w in weights.items() if d == device and t in idf}
+        length = math.sqrt(sum(x * x for x in mine.values()))
+        scored = []
+        for c, on in tags.items():
+            norm = math.sqrt(sum(idf[t] ** 2 for t in on)) * length
+            score = round(sum(mine.get(t, 0) * idf[t] for t in on) / norm, 9) if norm else 0
+            if score > 0 and (device, c) not in acts:
+                scored.append((-score, -int(times[c]), c))
+        expected += [(device, k + 1, c, -s) for k, (s, _, c) in enumerate(sorted(scored)[:10])]
+    found = interest_recommendations(
+        spark.createDataFrame([(d, str(t), w) for (d, t), w in weights.items()], "imei string, tag_id string, weight double"),
+        spark.createDataFrame(list(acts), "imei string, content_id string"), pool, 10, *blocks,
+    ).collect()
+    assert sorted((r.imei, r.rank, r.content_id) for r in found) == sorted(e[:3] for e in expected)
+    assert sorted(r.score for r in found) == pytest.approx(sorted(e[3] for e in expected), abs=2e-9)
+    assert len({r.content_id for r in found}) > 30
