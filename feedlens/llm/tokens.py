@@ -42,47 +42,72 @@ _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 _BYTES = {b: 256 + k for k, b in enumerate(b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b <= 255))}
 
 
+class _Known(dict):
+    """Ids as bytes of strings seen before; others are encoded when asked for.
+
+    Once ``limit`` strings are known they are set aside, and only those asked for again come back.
+    """
+
+    def __init__(self, encode: Callable[[str], bytes], limit: int):
+        self._encode, self._limit, self._aside = encode, limit, {}
+
+    def __missing__(self, text: str) -> bytes:
+        ids = self._aside.get(text) or self._encode(text)
+        if len(self) >= self._limit:
+            self._aside = dict(self)
+            self.clear()
+        self[text] = ids
+        return ids
+
+
+class _Spaces(Exception):
+    """A text has more white space than single spaces between its words."""
+
+
 class Encoder:
     """Texts to their token ids as ``<u4`` bytes, without special tokens added.
 
-    Byte-level BPE never merges across single spaces between words, so each distinct
-    word is encoded once and remembered, for up to ``limit`` words at a time.
+    Byte-level BPE never merges across single spaces between words, nor across the
+    pieces of a word, so words are remembered whole and new words are put together
+    from pieces, each encoded once; up to ``limit`` of either are held at a time.
     Other tokenizers, and texts that spell out a special token, encode whole texts.
     """
 
-    def __init__(self, tokenizer_json: str, limit: int = 600_000):
+    def __init__(self, tokenizer_json: str, limit: int = 150_000):
         from tokenizers import Tokenizer
 
         spec, self._tokenizer = json.loads(tokenizer_json), Tokenizer.from_str(tokenizer_json)
         before = spec.get("pre_tokenizer") or {}
         self._by_word = before.get("type") == "ByteLevel" and not before.get("add_prefix_space") and before.get("use_regex", True) and not spec.get("normalizer")
         self._special = [t["content"] for t in spec.get("added_tokens", [])]
-        self._known, self._limit = {}, limit
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _word(self, word: str) -> bytes:
-        """The ids of a word with a space before it."""
-        merge = self._tokenizer.model.tokenize
-        pieces = _PIECES(f" {word}")
-        return np.array([t.id for p in pieces for t in merge(p.encode().decode("latin-1").translate(_BYTES))], "<u4").tobytes()
+        self._pieces = _Known(self._piece, 2 * limit)
+        self._firsts, self._words = _Known(self._first, limit // 10), _Known(lambda word: self._first(f" {word}"), limit)
+
+    def _whole(self, text: str) -> bytes:
+        (found,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(found.ids, "<u4").tobytes()
+
+    def _piece(self, piece: str) -> bytes:
+        found = self._tokenizer.model.tokenize(piece.encode().decode("latin-1").translate(_BYTES))
+        return b"".join([t.id.to_bytes(4, "little") for t in found])
+
+    def _first(self, word: str) -> bytes:
+        """The ids of a word, with a space before it unless it begins the text."""
+        bare = word.removeprefix(" ")
+        if not bare or bare[0].isspace() or bare[-1].isspace():
+            raise _Spaces
+        if bare.isalpha():  # letters are one piece, with the space before them
+            return self._pieces[word]
+        return b"".join(map(self._pieces.__getitem__, _PIECES(word)))
 
     def __call__(self, text: str) -> bytes:
         if not self._by_word or any(s in text for s in self._special):
-            return self._whole([text])[0]
+            return self._whole(text)
         first, *words = text.split(" ")
-        ids = list(map(self._known.get, words))
-        new = list({w for w, i in zip(words, ids, strict=True) if i is None})
-        if not first or first[-1].isspace() or any(not w or w[0].isspace() or w[-1].isspace() for w in new):
-            return self._whole([text])[0]  # more white space than single spaces between words
-        if new:
-            fresh = {w: self._word(w) for w in new}
-            ids = [fresh[w] if i is None else i for w, i in zip(words, ids, strict=True)]
-            if len(self._known) > self._limit:
-                self._known.clear()
-            self._known.update(fresh)
-        return b"".join([*self._whole([first]), *ids])
+        try:
+            return self._firsts[first] + b"".join(map(self._words.__getitem__, words))
+        except _Spaces:
+            return self._whole(text)
 
 
 @lru_cache(maxsize=1)
@@ -130,7 +155,7 @@ def unpack(block: bytes) -> np.ndarray:
 def _write(path: str, docs: Iterator[tuple[int | None, bytes]]) -> tuple[int, int]:
     """A shard of the documents; how many documents and ids it holds. Null ids are stored as the smallest long."""
     filesystem, place = fs.FileSystem.from_uri(path)
-    starts, doc_ids, sizes, waiting, at = [], [], [], b"", 0
+    starts, doc_ids, sizes, waiting, at = [], [], [], bytearray(), 0
     with filesystem.open_output_stream(place) as file:
 
         def put(ids: bytes) -> None:
@@ -144,10 +169,10 @@ def _write(path: str, docs: Iterator[tuple[int | None, bytes]]) -> tuple[int, in
             waiting += ids
             full = len(waiting) // (4 * BLOCK) * 4 * BLOCK
             for k in range(0, full, 4 * BLOCK):
-                put(waiting[k : k + 4 * BLOCK])
-            waiting = waiting[full:]
+                put(bytes(waiting[k : k + 4 * BLOCK]))
+            del waiting[:full]
         if waiting:
-            put(waiting)
+            put(bytes(waiting))
         trailer = np.array([len(starts), len(doc_ids), sum(sizes), at, _MAGIC], "<u8")
         for x in (np.array(starts, "<u8"), np.array(doc_ids, "<i8"), np.array(sizes, "<u4"), trailer):
             file.write(x.tobytes())
