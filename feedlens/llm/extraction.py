@@ -60,45 +60,67 @@ def _aside(tag: str, attributes: str) -> bool:
     return False
 
 
-def blocks(page: str) -> Iterator[tuple[str, bool, str]]:
-    """Text blocks of a page in order: path of block tags with their classes, whether it serves other ends, text."""
-    stack: list[tuple[str, str, bool]] = [("", "", False)]
-    parts, at = [], 0
+def blocks(page: str) -> list[tuple[str, bool, str]]:
+    """Text blocks of a page in order: path of block tags with their classes, whether it serves other ends, text.
 
-    def block() -> Iterator[tuple[str, bool, str]]:
+    Tags and names tell which elements serve other ends, but never of one that holds the article: the
+    outermost article or main element with the most text. Nor does a form around all text of a page.
+    """
+    # Of each open element: tag, path, the marked elements that it is in, and its article's number (0: none).
+    stack: list[tuple[str, str, tuple[int, ...], int]] = [("", "", (), 0)]
+    found: list[tuple[str, tuple[int, ...], str]] = []
+    articles: list[tuple[int, tuple[int, ...]]] = [(0, ())]
+    parts, at, marked, forms = [], 0, 0, set()
+
+    def block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            yield stack[-1][1], stack[-1][2], text
-
-    for found in _TOKEN.finditer(page):
-        parts.append(page[at : found.start()])
-        at = found.end()
-        if found[3] is None:
+            _, path, marks, article = stack[-1]
+            found.append((path, marks, text))
+            if article:
+                articles[article] = articles[article][0] + len(text), articles[article][1]
+
+    for token in _TOKEN.finditer(page):
+        parts.append(page[at : token.start()])
+        at = token.end()
+        if token[3] is None:
             continue
-        end, tag, attributes = found[2], found[3].lower(), found[4]
+        end, tag, attributes = token[2], token[3].lower(), token[4]
         if tag == "br":
             parts.append(" ")
         elif tag in _INLINE and not (attributes and not end and _aside(tag, attributes)):
             if not end or stack[-1][0] != tag:
                 continue
-            yield from block()
+            block()
             stack.pop()
         elif end:
-            yield from block()
+            block()
             depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), None)
             if depth:
                 del stack[depth:]
         else:
-            yield from block()
+            block()
             if tag in _VOID:
                 continue
             if stack[-1][0] == "p" or (tag in _SELF_ENDING and stack[-1][0] == tag):
                 stack.pop()
             names = " ".join(sorted("".join(v) for k, *v in _NAMED.findall(attributes) if k.lower() in ("class", "id"))) if attributes else ""
-            stack.append((tag, f"{stack[-1][1]}/{tag}" + f"[{names}]" * bool(names), stack[-1][2] or _aside(tag, attributes)))
+            _, path, marks, article = stack[-1]
+            if tag not in ("html", "body") and _aside(tag, attributes):
+                marked += 1
+                marks = (*marks, marked)
+                if tag == "form":
+                    forms.add(marked)
+            if tag in ("article", "main") and not article:
+                article = len(articles)
+                articles.append((0, marks))
+            stack.append((tag, f"{path}/{tag}" + f"[{names}]" * bool(names), marks, article))
     parts.append(page[at:])
-    yield from block()
+    block()
+    around = set(max(articles, key=lambda a: a[0])[1])
+    around |= forms.intersection(*(marks for _, marks, _ in found))
+    return [(path, not around.issuperset(marks), text) for path, marks, text in found]
 
 
 def _hash(text: str) -> int:

@@ -103,6 +103,27 @@ def test_copied_articles_are_no_template(spark):
     assert _texts(spark, [page.format(n, k) for k, n in enumerate(numbers)]) == [f"Story number {n} It ends with {n}" for n in numbers]
 
 
+def _kept(page):
+    return " ".join(text for _, aside, text in extraction.blocks(page) if not aside)
+
+
+@pytest.mark.parametrize("around", [
+    "<body class='single has-sidebar'>{}</body>", "<div class='page header-fixed'>{}</div>", "<form id='aspnetForm'>{}</form>",
+    "<article class='post social-share-on'>{}</article>",
+])
+def test_names_around_the_article_do_not_drop_it(around):
+    story = "<h2>Lead</h2><article><p>A long story.</p><div class='ad'>Buy</div><p>Its end.</p></article>"
+    others = "<aside><article>Other</article></aside>", "<section id='comments'><article>Nice</article></section><footer>Us</footer>"
+    assert _kept(around.format(story)) == "Lead A long story. Its end."
+    assert _kept(around.format(story.join(others))) == "Lead A long story. Its end."
+
+
+def test_pages_without_an_article_element():
+    assert _kept("<form id='f'><p>All in</p><nav>Menu</nav><p>a form</p></form>") == "All in a form"
+    assert _kept("<body class='menu'><p>Text</p><form>Mail</form></body>") == "Text"
+    assert _kept("<nav>Menu</nav>") == _kept("") == ""
+
+
 def test_slots_of_classes_in_and_out_of_order():
     frame, other = [0, 10, 12, 2], [20, 22]
     assert extraction.slots([0, 10, 20, 22, 12, 2], [frame, other]) == {0: 0, 10: 1, 12: 2, 2: 3, 20: 2, 22: 2}
