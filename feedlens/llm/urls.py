@@ -82,26 +82,30 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], order: int = 4, strength
 
     ``rule`` is the longest fitting key of ``rules`` (``host/path`` to ``allow``
     or ``block``), else null; then ``score``, the models' mean log-likelihood
-    difference, decides. Null URLs, and those without ``://``, have an empty
-    host and path and score 0. With ruled URLs of one kind only, or none, URLs
+    difference over all that follows ``://``, decides. URLs without ``://`` have
+    an empty host and path and are read whole; null and empty ones score 0. Equal
+    URLs train the models once. With ruled URLs of one kind only, or none, URLs
     that score 0 and above are allowed.
     """
-    pages = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    pages = pages.withColumn("rule", matching_rule(rules, F.col("host"), F.col("path")))
+    host, path = host_of(F.col("url")), path_of(F.col("url"))
+    after = F.regexp_extract("url", r"(?s)^.*?://[^/?#]*(.*)\z", 1)
+    read = F.when(F.contains("url", F.lit("://")), F.concat(host, after)).otherwise(F.coalesce("url", F.lit("")))
+    pages = pages.select("page_id", host.alias("host"), path.alias("path"), read.alias("text"))
+    pages = pages.withColumns({"rule": matching_rule(rules, F.col("host"), F.col("path")), "key": F.xxhash64("text")})
     given = F.create_map(*(F.lit(x) for r in rules.items() for x in r)) if rules else None
     pages = pages.withColumn("given", given[F.col("rule")] if rules else F.lit(None).cast("string"))
-    texts = stored(pages.groupBy("host", "path").agg(F.first("given").alias("given")).select("host", "path", "given", (F.crc32(F.concat("host", "path").cast("binary")) % 4 == 0).alias("unseen")), "urls")
+    texts = pages.where("text != ''").groupBy("key").agg(F.first("text").alias("text"), F.first("given").alias("given"))
+    texts = stored(texts.withColumn("unseen", F.pmod("key", F.lit(4)) == 0), "urls")
 
-    text = F.concat(F.lit(_PAD * order), F.col("host"), F.col("path"))
-    places = F.sequence(F.lit(1), F.length("host") + F.length("path"))
-    spelled = texts.where("host != '' or path != ''").withColumn("text", text).select("host", "path", "given", "unseen", "text", F.explode(places).alias("at"))
-    spelled = spelled.select("host", "path", "given", "unseen", F.col("text").substr(F.col("at"), F.lit(order + 1)).alias("gram"))
+    # Every character with those before it; from here on a URL is known by its key alone.
+    every = F.regexp_extract_all(F.concat(F.lit(_PAD * order), "text"), F.lit(f"(?s)(?=(.{{{order + 1}}}))."), F.lit(1))
+    spelled = texts.select("key", "given", "unseen", F.explode(every).alias("gram"))
     learnt = lambda verdict: F.sum(F.when((F.col("given") == verdict) & ~F.col("unseen"), 1).otherwise(0)).cast("double")
     grams = stored(spelled.groupBy("gram").agg(learnt("allow").alias("yes"), learnt("block").alias("no")), "urls")
     ratios = stored(_models(grams, order, strength), "urls")
-    scores = stored(spelled.join(ratios, "gram").groupBy("host", "path", "given", "unseen").agg(F.avg("ratio").alias("score")), "urls")
+    scores = stored(spelled.join(ratios, "gram").groupBy("key", "given", "unseen").agg(F.avg("ratio").alias("score")), "urls")
 
     cut = _threshold(scores.where("given is not null and unseen").select("score", (F.col("given") == "allow").alias("accepted")))
-    judged = pages.join(scores.select("host", "path", "score"), ["host", "path"], "left").withColumn("score", F.coalesce("score", F.lit(0.0)))
+    judged = pages.join(scores.select("key", "score"), "key", "left").withColumn("score", F.coalesce("score", F.lit(0.0)))
     verdict = F.coalesce("given", F.when(F.col("score") >= cut, "allow").otherwise("block"))
     return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "score")

@@ -41,6 +41,38 @@ def test_unruled_urls_follow_the_likelier_model(spark):
     assert (found[1000], found[1001]) == ("allow", "block")
 
 
+def test_url_scores_equal_a_plain_model(spark):
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choice("abcé😀") for _ in range(rng.randrange(5)))
+    given = [(f"{x}.{'org' if k % 2 else 'com'}/de/?q={'ok' if k % 2 else 'spam'}{word()}", k % 2) for k, x in enumerate(word() + str(k) for k in range(60))]
+    free = ["x.net/v?q=ok", "x.net/v?q=spam", "x.net/v#" + "long" * 25_000]
+    rows = [(k, f"http://{u}") for k, u in enumerate([*(u for u, _ in given), *free])] + [(90, "no scheme?q=spam"), (91, "http://x.net/v?q=ok"), (92, None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string").withColumn("key", F.lit("k"))
+    found = {r.page_id: r for r in urls.judge_urls(pages, RULES).collect()}
+    keys = {r.u: r.k for r in spark.createDataFrame([(u,) for u, _ in given], "u string").select("u", F.xxhash64("u").alias("k")).collect()}
+    counts = ({}, {})
+    for u, accepted in given:
+        for k in range(len(u) if keys[u] % 4 else 0):
+            for n in range(5):
+                context = ("\u0002" * 4 + u)[k + 4 - n : k + 4]
+                for key in ((context, u[k]), (context, None)):
+                    counts[accepted][n, *key] = counts[accepted].get((n, *key), 0) + 1
+
+    def chance(accepted, text, k):
+        p = 1 / 256
+        for n in range(5):
+            context = text[k - n : k]
+            p = (counts[accepted].get((n, context, text[k]), 0) + 2 * p) / (counts[accepted].get((n, context, None), 0) + 2)
+        return p
+
+    for k, url in rows[:-1]:
+        text = "\u0002" * 4 + url.removeprefix("http://")
+        expected = np.mean([np.log(chance(1, text, at) / chance(0, text, at)) for at in range(4, len(text))])
+        assert found[k].score == pytest.approx(expected, abs=1e-9)
+    assert found[60].score == found[91].score > 0 > found[61].score and found[92].score == 0
+    assert (found[60].verdict, found[61].verdict) == ("allow", "block")
+
+
 def test_archives_round_trip_in_global_order(spark):
     rng = random.Random(2)
     bodies = ["", None, "<p>é</p>", "x" * 100_000, *(f"<p>{k}</p>" for k in range(20))]
