@@ -4,9 +4,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from feedlens.llm import toxicity
+from feedlens.llm import jobs, toxicity
 
 # Invented stand-ins for insults.
 BAD = ["grobnik", "snarfle", "blortish"]
@@ -58,16 +59,49 @@ def test_scores_without_labels_or_documents(spark):
 
 @pytest.mark.parametrize("seed", range(4))
 def test_nearest_examples_equal_brute_force(seed):
-    rng, n, width = np.random.default_rng(seed), 700, 12
-    dense = rng.integers(0, 4, (n, width)) * (rng.random((n, width)) < 0.3)
+    rng, n, width = np.random.default_rng(seed), 700, 60
+    dense = rng.integers(0, 4, (n, width)) * (rng.random((n, width)) < np.where(np.arange(width) < 6, 0.3, 0.04))
     dense[:, 0] += dense.sum(1) == 0
     unit = dense / np.linalg.norm(dense, axis=1, keepdims=True)
     rows, columns = np.nonzero(dense)
-    index = toxicity.Examples(np.arange(n), np.zeros(n), np.ones(n), np.ones(width), rows, columns, unit[rows, columns])
-    for query in unit[:60]:
-        terms = np.flatnonzero(query)
-        _, cosines = index.nearest(terms, query[terms], 15)
-        assert np.allclose(cosines, np.sort(unit @ query)[::-1][:15])
+    index = toxicity.BlockMaxIndex(n, width, rows, columns, unit[rows, columns])
+    queries = [(np.flatnonzero(query), query[query > 0]) for query in unit[:60]]
+    for without in (None, list(range(60))):
+        for k, (near, cosines) in enumerate(index.search(queries, 15, without)):
+            every = (unit @ unit[k]).round(6)
+            if without:
+                every[k] = 0
+            best = np.lexsort((np.arange(n), -every))[:15]
+            best = best[every[best] > 0]
+            assert np.allclose(cosines, every[best], atol=2e-6)
+            assert set(near[cosines > cosines[-1] + 1e-5]) <= set(best)
+
+
+def test_only_blocks_that_can_hold_a_neighbour_are_scored(monkeypatch):
+    # Forty groups of texts, each with words of its own.
+    n, width = 1600, 400
+    group = np.repeat(np.arange(40), 40)
+    rows = np.repeat(np.arange(n), 5)
+    columns = np.repeat(group * 10, 5) + np.tile([0, 1, 2, 3, 4], n)
+    index = toxicity.BlockMaxIndex(n, width, rows, columns, np.full(len(rows), 5**-0.5))
+    reached = []
+    monkeypatch.setattr(toxicity, "_spread", lambda first, sizes, spread=toxicity._spread: reached.append(int(sizes.sum())) or spread(first, sizes))
+    near, cosines = index.search([(np.array([0, 1, 2, 10]), np.array([0.7, 0.5, 0.5, 0.1]))], 5)[0]
+    assert near.tolist() == [0, 1, 2, 3, 4] and len(set(cosines)) == 1
+    pieces, *postings = reached
+    assert sum(postings) < 40 * 4
+
+
+def test_registered_scores_never_learn_from_held_out_labels(spark, workdir):
+    table = _table(spark, 400)
+    turned = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, 1 - F.col("toxic")).otherwise(F.col("toxic"))
+    found = []
+    for name, toxic in (("given", F.col("toxic")), ("turned", turned)):
+        table.select("doc_id", "text").write.parquet(f"{workdir}/{name}/documents.parquet")
+        table.select("doc_id", toxic.alias("toxic")).write.parquet(f"{workdir}/{name}/labels.parquet")
+        found.append(sorted(jobs.document_toxicity(spark, f"{workdir}/{name}").collect()))
+    assert found[0] == found[1] and len(found[0]) == 400
+    assert all(r.predicted == (r.score >= 0.3) for r in found[0]) and {r.held_out for r in found[0]} == {True, False}
 
 
 def test_pipeline_applies_every_stage(spark, sf0001):
