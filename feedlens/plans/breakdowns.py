@@ -8,6 +8,7 @@ from feedlens.functions.dates import day_range, shift_hour_text, valid_day
 from feedlens.operators import bootstrap as D
 from feedlens.operators import breakdowns as B
 from feedlens.operators import exposures as E
+from feedlens.operators import funnels as N
 from feedlens.operators import items as I
 from feedlens.operators import pool_ctr as C
 from feedlens.operators import reach as H
@@ -140,3 +141,8 @@ def arm_ctr_differences(spark: SparkSession, tables_dir: str, draws: int = 2000)
     """Differences in click-through rate between arms over the whole log, with 95% intervals over devices."""
     raw, arms = _raw_arms(spark, tables_dir)
     return D.arm_ctr_differences(D.device_arm_counts(raw, arms), arms, draws)
+
+
+def session_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many sessions get from seeing an item to each later stage, per arm, over the whole log."""
+    return N.session_funnel(read_table(spark, tables_dir, "raw_events"))
