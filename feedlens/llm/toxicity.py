@@ -199,6 +199,7 @@ def _index(held: pa.Table, totals: dict[int, int]) -> tuple[dict[str, int], dict
     values = (1 + np.log(counts)) * idf[columns]
     values /= np.sqrt(np.bincount(rows, values**2, len(toxic)))[rows]
     index = BlockMaxIndex(len(toxic), len(idf), rows, columns, values)
+    idf, *without = (w.astype(np.float32) for w in (idf, *without))
     examples = Examples(held["doc_id"].to_numpy(), toxic.astype(np.float64), weight / max(weight, default=1), idf, tuple(without), index)
     named = dict(zip(starts.filter(pa.array(telling)).to_pylist(), number[telling].tolist(), strict=True))
     return {t: k for k, t in enumerate(coded.dictionary.to_pylist())}, named, examples
@@ -240,12 +241,17 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, max_examples: int = 10_0
     vocabulary, beginnings, index = _index(_counted(examples), totals)
     prior = float(index.weight @ index.toxic / (index.weight.sum() or 1))
     new = float(np.log(sum(totals.values()) + 1) + 1)
+    # One copy for both passes, which every worker reads once; its size is bounded by the examples.
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, beginnings, index))
+    toxic, weights_of = index.toxic.astype(int).tolist(), index.weight.tolist()
+    del vocabulary, beginnings, index
 
     def vector(text: str, example: int | None) -> tuple[np.ndarray, np.ndarray]:
         """Words that examples have, with their weights in the whole text; words that none has count for the length.
 
         An ``example`` is weighed as if its label weren't known.
         """
+        vocabulary, beginnings, index = shared.value
         found, starts = Counter(text.lower().split()), Counter()
         for word, count in found.items():
             if len(word) > _LETTERS and word[:_LETTERS] in beginnings:
@@ -262,6 +268,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, max_examples: int = 10_0
         """Votes on texts, null without a neighbour and -1 without words; ``apart``: the texts are examples, which have no voice on themselves."""
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            index = shared.value[2]
             place = {int(d): k for k, d in enumerate(index.ids)} if apart else {}
             for batch in batches:
                 out = []
@@ -278,7 +285,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, max_examples: int = 10_0
 
     tried = voted(examples, True).join(picked, "doc_id").where("vote >= 0")
     by_bin = tried.groupBy(F.round(F.col("vote") * _BINS).cast("int").alias("bin"), "toxic").count().collect()
-    weigh = dict(zip(index.toxic.astype(int).tolist(), index.weight.tolist(), strict=True))
+    weigh = dict(zip(toxic, weights_of, strict=True))
     bins = {k: [0.0, 0.0] for k in {r.bin for r in by_bin}}
     for r in by_bin:
         bins[r.bin][r.toxic] += r["count"] * weigh[r.toxic]
