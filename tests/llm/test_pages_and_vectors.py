@@ -1,6 +1,7 @@
 """URL verdicts, archives, main text and vector groups on small made-up tables."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedlens.llm import embeddings, extraction, urls, warc
 from feedlens.llm.graph import forest
+from feedlens.sources.storage import shared_dir
 
 RULES = {"org/": "allow", "example.org/es/": "block", "com/de/": "block"}
 
@@ -183,3 +185,12 @@ def test_vector_links_equal_brute_force(spark, size, part):
     roots = forest(np.argwhere(links).tolist())
     assert found == {k: (int(links[k].sum()), roots.get(k, k)) for k in range(len(x))} | {k: (0, k) for k in range(900, 906)}
     assert embeddings.near_duplicates(table.limit(0)).count() == 0
+
+
+def test_vectors_are_stored_once(spark):
+    folder = Path(shared_dir(spark).removeprefix("file:")) / "feedlens" / "embeddings"
+    before = set(folder.glob("*"))
+    vectors = np.random.default_rng(3).standard_normal((600, 64)).astype(np.float32)
+    table = spark.createDataFrame([(k, v.tolist(), 1) for k, v in enumerate(vectors)], "vec_id long, embedding array<float>, label int")
+    assert embeddings.near_duplicates(table).where("n_links > 0").count() == 0
+    assert sum(spark.read.parquet(str(path)).count() for path in set(folder.glob("*")) - before) == 600
