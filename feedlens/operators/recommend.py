@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from feedlens.operators.interests import item_tag_ids
 
+# Numbers that a task holds at once while it scores devices: 8 MB.
+SCORE_CELLS = 1 << 20
+
 
 def tag_rarity(tagged: DataFrame) -> DataFrame:
     """``(tag_id, rarity)``: log of all tagged items over those with the tag."""
@@ -40,7 +43,11 @@ def _matrix(tags: pd.Series, shares: pd.Series, places: dict[str, int]) -> np.nd
 
 
 def _best_items(top: int):
-    """A function of a block of devices and a block of items: each device's ``top`` new items in the block."""
+    """A function of a block of devices and a block of items: each device's ``top`` new items in the block.
+
+    Items keep only the tags they have, and as many devices are scored at once as fill
+    :data:`SCORE_CELLS` numbers, so memory depends neither on the number of tags nor on that of devices.
+    """
 
     def run(devices: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         items = items.sort_values("content_id").sort_values("publish_time", ascending=False, kind="stable").reset_index(drop=True)
@@ -48,11 +55,16 @@ def _best_items(top: int):
         alike = items.groupby(items["tags"].map(tuple)).indices  # items with equal tags, in their order
         members, first = list(alike.values()), [rows[0] for rows in alike.values()]
         words = {tag: k for k, tag in enumerate(sorted({tag for tags in alike for tag in tags}))}
-        vectors = _matrix(items["tags"].iloc[first], items["shares"].iloc[first], words)
+        at = np.array([words[tag] for tags in items["tags"].iloc[first] for tag in tags], np.int64)
+        shares = np.array([share for row in items["shares"].iloc[first] for share in row])
+        starts = np.cumsum([0, *map(len, items["tags"].iloc[first])])[:-1]
+        step = max(1, SCORE_CELLS // max(1, len(at)))
         out: list[tuple] = []
-        for start in range(0, len(devices) if members else 0, 256):
-            part = devices.iloc[start : start + 256]
-            scores = np.round(_matrix(part["tags"], part["shares"], words) @ vectors.T, 9)
+        for start in range(0, len(devices) if members else 0, step):
+            part = devices.iloc[start : start + step]
+            products = _matrix(part["tags"], part["shares"], words)[:, at]
+            products *= shares
+            scores = np.round(np.add.reduceat(products, starts, axis=1), 9)
             for imei, acted, row in zip(part["imei"], part["acted"], scores, strict=True):
                 known = {place_of[c] for c in acted if c in place_of}
                 found: list[tuple] = []

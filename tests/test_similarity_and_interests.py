@@ -2,13 +2,15 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pandas as pd
 import pytest
 
 from feedlens.operators import similarity
 from feedlens.operators.interests import device_tag_profile
-from feedlens.operators.recommend import interest_recommendations
+from feedlens.operators.recommend import _best_items, interest_recommendations
 from tests.conftest import frame
 
 
@@ -105,3 +107,15 @@ def test_recommendations_equal_brute_force(spark, blocks):
     assert sorted((r.imei, r.rank, r.content_id) for r in found) == sorted(e[:3] for e in expected)
     assert sorted(r.score for r in found) == pytest.approx(sorted(e[3] for e in expected), abs=2e-9)
     assert len({r.content_id for r in found}) > 30
+
+
+def test_memory_does_not_grow_with_the_number_of_tags():
+    """Items that share no tags need no table of all items by all tags (here 72 MB)."""
+    items = pd.DataFrame({"content_id": [f"i{k}" for k in range(3000)], "publish_time": "20180701", "tags": [[str(k)] for k in range(3000)], "shares": [[1.0]] * 3000})
+    devices = pd.DataFrame({"imei": ["d", "e"], "tags": [["5"], ["7", "9"]], "shares": [[1.0], [0.6, 0.8]], "acted": [[], ["i9"]]})
+    tracemalloc.start()
+    found = _best_items(10)(devices, items)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found[["imei", "content_id", "score"]].values.tolist() == [["d", "i5", 1.0], ["e", "i7", 0.6]]
+    assert peak < 20_000_000
