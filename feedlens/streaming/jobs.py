@@ -47,6 +47,9 @@ WINDOW_MS = 10 * 60 * 1000
 WINDOW_FIRST_MS = 1529856000000
 WINDOW_END_MS = 1531065600000
 
+# Rows of one arrival hour that one task of the repeat filter takes at most, about.
+DEDUP_ROWS = 250_000
+
 
 def _run(writer, checkpoint: str) -> None:
     """Start a stream with its checkpoint, process what is available, and wait."""
@@ -225,11 +228,12 @@ def stream_event_dedup(
 ) -> DataFrame:
     """Drop exact repeats of raw events; store each distinct row once, by arrival hour.
 
-    Repeats are exact copies, so they share ``stat_date``: each micro-batch
-    is deduplicated within itself and then against the rows that earlier
-    batches stored for its span of arrival hours, and written under its batch
-    id. Rows are told apart by a fingerprint stored beside them, so a batch
-    reads no other column of earlier rows. A replayed batch overwrites its own.
+    Repeats are exact copies, so they share ``stat_date``. Each micro-batch is
+    dealt once by arrival hour (a large hour in several pieces), together with
+    the fingerprints that earlier batches stored for its span of hours. There
+    repeats are dropped and the rest is written, under the batch's id, so the
+    rows with their wide maps are shuffled only once. A replayed batch
+    overwrites its own rows.
     """
     location, checkpoint = _dirs(spark, "stream_event_dedup", location, checkpoint)
     cols = ["platform", "event_infos", "event_values", "pkg_ver", "stat_date"]
@@ -238,17 +242,25 @@ def stream_event_dedup(
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         # A narrow first pass finds the arrival hours; the rows themselves are
         # not cached (wide map columns make in-memory batches expensive).
-        first, last = batch.agg(F.min("stat_date"), F.max("stat_date")).first()
+        first, last, most, total = batch.groupBy("stat_date").count().agg(
+            F.min("stat_date"), F.max("stat_date"), F.max("count"), F.sum("count")
+        ).first()
         if first is None:
             return
-        fresh = batch.withColumn("fingerprint", P.row_fingerprint()).dropDuplicates(["fingerprint"])
+        rows = batch.select(*cols, F.substring(P.row_fingerprint(), 1, 16).alias("fingerprint"), F.lit(False).alias("known"))
         if path_exists(spark, location):
             earlier = spark.read.schema(schema).parquet(location).where(
                 F.col("stat_date").between(first, last) & (F.col("batch") < batch_id)
             )
-            fresh = fresh.join(earlier.select("fingerprint"), "fingerprint", "left_anti")
-        out = fresh.select(*cols, "fingerprint", F.lit(batch_id).cast("bigint").alias("batch"))
-        overwrite_present_partitions(out, location, ["stat_date", "batch"], sized_files=True, in_catalog=False)
+            known = earlier.select("stat_date", F.substring("fingerprint", 1, 16).alias("fingerprint"), F.lit(True).alias("known"))
+            rows = rows.unionByName(known, allowMissingColumns=True)
+        pieces = -(-most // DEDUP_ROWS)
+        parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // DEDUP_ROWS))
+        key = ["stat_date", "piece"]
+        dealt = rows.withColumn("piece", F.pmod(F.xxhash64("fingerprint"), F.lit(pieces)).cast("int")).repartition(parts, *key)
+        once = dealt.groupBy(*key, "fingerprint").agg(F.max("known").alias("known"), *[F.first(c).alias(c) for c in cols[:-1]])
+        out = once.where(~F.col("known")).select(*cols, "fingerprint", F.lit(batch_id).cast("bigint").alias("batch"))
+        overwrite_present_partitions(out, location, ["stat_date", "batch"], in_catalog=False)
 
     _for_each_batch(stream_table(spark, tables_dir, "raw_events", max_files_per_trigger), per_batch, checkpoint)
     return spark.read.schema(schema).parquet(location).select(*cols)

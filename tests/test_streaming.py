@@ -91,3 +91,19 @@ def test_current_table_streams(spark, split_tables, workdir):
     assert rows(authors) == rows(I.latest_author_status(read_table(spark, split_tables, "author_status")))
     items = S.stream_item_version_upsert(spark, split_tables, location=f"{workdir}/i", checkpoint=f"{workdir}/ci", max_files_per_trigger=1)
     assert rows(items) == rows(I.latest_item_versions(read_table(spark, split_tables, "item_log"), None))
+
+
+def test_dedup_shuffles_its_rows_once(spark, split_tables, workdir, monkeypatch):
+    shuffles, write = [], S.overwrite_present_partitions
+
+    def watched(df, *args, **options):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        shuffles.append(plan.count("Exchange hashpartitioning") + bool(options.get("sized_files")))
+        return write(df, *args, **options)
+
+    monkeypatch.setattr(S, "overwrite_present_partitions", watched)
+    monkeypatch.setattr(S, "DEDUP_ROWS", 1000, raising=False)
+    out = S.stream_event_dedup(spark, split_tables, location=f"{workdir}/d", checkpoint=f"{workdir}/c", max_files_per_trigger=1)
+    raw = read_table(spark, split_tables, "raw_events")
+    assert out.count() == raw.select(P.row_fingerprint()).distinct().count()
+    assert len(shuffles) > 1 and max(shuffles) == 1
