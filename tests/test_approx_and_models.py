@@ -106,3 +106,14 @@ def test_trend_forecast_is_a_rate(spark, sf001):
     assert [r.arm for r in out] == ["v_ctr2", "v_lr_v1", "welfare_v1", "cartoon_v1", "animation_v1"]
     for r in out:
         assert r.forecast_ctr is None or 0.0 <= r.forecast_ctr <= 1.0
+
+
+def test_candidates_are_found_once_for_all_blend_weights(spark, monkeypatch):
+    calls, popularity = [], M.popularity
+    monkeypatch.setattr(M, "popularity", lambda train: calls.append(1) or popularity(train))
+    rows = [(f"d{d}", f"i{(d * 3 + k * k) % 17}", float(1 + k % 3), day) for d in range(12) for k in range(5) for day in (1, 2) if (d + k + day) % 3]
+    ratings = spark.createDataFrame(rows, "imei string, item_id string, rating double, stat_date long")
+    found = M.rating_recommendations(ratings, ratings.select("imei").distinct(), k=3).collect()
+    rated = {(d, i) for d, i, *_ in rows}
+    assert len(found) == 12 and all(len(set(r["items"])) == 3 and not {(r.imei, i) for i in r["items"]} & rated for r in found)
+    assert len(calls) == 2
