@@ -4,6 +4,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from feedlens.llm import decontaminate, mixing, tokens
@@ -125,3 +126,19 @@ def test_token_files_round_trip(spark):
         at += len(ids)
     assert len(found) == len(texts)
     assert tokens.token_digests(tokens.write_tokens(docs.limit(0), definition)).count() == 0
+
+
+def test_texts_encoded_together_equal_texts_encoded_alone(monkeypatch):
+    from tokenizers import Tokenizer
+
+    definition = tokenizer_json()
+    whole = Tokenizer.from_str(definition)
+    texts = ["the cat's 12 hats", None, "the\u2003", "the hats of 12 cats", " the", "<|endoftext|> hats", "", "the a\nb the", "x1y2 the"]
+    encode = tokens.Encoder(definition, limit=3)
+    found = encode(pa.array(texts))
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [whole.encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert encode(pa.array([], pa.string())) == []
+    monkeypatch.setattr(tokens, "_TOGETHER", 20)
+    batch = pa.record_batch([list(range(len(texts))), texts], ["doc_id", "text"])
+    parts = list(tokens._cut(batch))
+    assert len(parts) > 2 and pa.Table.from_batches(parts).to_pylist() == batch.to_pylist()
