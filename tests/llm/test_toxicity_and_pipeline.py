@@ -1,8 +1,10 @@
 """Toxicity scores on held-out made-up texts, exact neighbours, and the corpus pipeline."""
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -112,3 +114,16 @@ def test_pipeline_applies_every_stage(spark, sf0001):
         assert stage(spark, docs.limit(0), sf0001).count() == 0, name
     result = corpus_pipeline.run(spark, sf0001)
     assert 0 < result.count() and result.columns == ["doc_id", "start", "n_tokens", "ids_crc32"]
+
+
+def test_index_of_examples_is_built_in_little_memory():
+    examples, each = 400, 1000
+    words = [[f"word{(row * 37 + k) % 5000}" for k in range(each)] for row in range(examples)]
+    counts = pa.array([[1] * each] * examples, pa.list_(pa.int32()))
+    held = pa.table({"doc_id": range(examples), "toxic": [row % 2 for row in range(examples)], "words": words, "counts": counts})
+    tracemalloc.start()
+    _, index = toxicity._index(held, {0: 200, 1: 200})
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(index.vocabulary) == 5000 and index.vocabulary["word0"] == 0
+    assert peak < 72 * examples * each
