@@ -1,68 +1,98 @@
 """Items that are alike because the same devices acted on them.
 
 Counting, for every two items, the devices they share costs the square of a
-device's items. Two things keep that even: the few most active devices (test
-devices, crawlers) are kept as one bit each of a mask on every item and never
-make pairs, and the items of all other devices are cut into blocks that meet two
-by two, so that no task gets all pairs of one device. Items that share nothing
-but masked devices are found through their masks: with as many such devices in
-common, the item with fewer devices is the more similar one, so a handful of
-items stands for each mask. All neighbours are exact; nothing is sampled.
+device's items, so rows for pairs never leave a task. Instead the items are dealt
+into parts twice, and a task gets what each device did in one part of either deal.
+It counts for one item after the other which items of the second part share devices
+with it, and only the most similar ones go on. What is sent between tasks therefore
+grows with the devices' acts, not with their pairs. All neighbours are exact;
+nothing is sampled.
 """
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.operators.interactions import user_events_cte
 from feedlens.operators.joins import split_hot_join
 
-# Devices kept as bits of a mask: at most this many, each with more than ACTIVE_ITEMS items.
-MASKED_DEVICES = 8
-ACTIVE_ITEMS = 1000
-BLOCK_ITEMS = 500
-
-
-def _masked_devices(acts: DataFrame, active: int) -> DataFrame:
-    """The most active devices with a bit each (at most :data:`MASKED_DEVICES` rows)."""
-    busy = acts.groupBy("imei").agg(F.count(F.lit(1)).alias("items")).where(F.col("items") > active)
-    top = busy.orderBy(F.desc("items"), "imei").limit(MASKED_DEVICES).collect()
-    return acts.sparkSession.createDataFrame([(r.imei, 1 << k) for k, r in enumerate(top)], "imei string, bit int")
-
-
-def _pairs(acts: DataFrame, block: int) -> DataFrame:
-    """Items that share a device, the lesser id first, with the number of devices shared.
-
-    ``acts`` holds one row per item and device, with the item's ``n`` and ``mask``.
-    """
-    per_device = acts.groupBy("imei").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"), F.count(F.lit(1)).alias("items"))
-    rows = acts.join(per_device.where("items > 1").drop("items"), "imei")
-    own, every = F.pmod(F.xxhash64("content_id"), F.col("blocks")).cast("int"), F.sequence(F.lit(0), F.col("blocks") - 1)
-    left = rows.select("imei", own.alias("a"), F.explode(every).alias("b"), *[F.col(c).alias(f"{c}_1") for c in ("content_id", "n", "mask")])
-    right = rows.select("imei", F.explode(every).alias("a"), own.alias("b"), *[F.col(c).alias(f"{c}_2") for c in ("content_id", "n", "mask")])
-    both = left.join(right, ["imei", "a", "b"]).where("content_id_1 < content_id_2")
-    return both.groupBy("content_id_1", "content_id_2", "n_1", "n_2", "mask_1", "mask_2").agg(F.count(F.lit(1)).alias("c"))
-
-
-def _alike_by_mask(items: DataFrame, top: int) -> DataFrame:
-    """For every item, enough items to fill its list from those that share masked devices with it.
-
-    For each mask and number of shared devices only the ``top + 1`` items with the fewest devices count
-    (one may be the item itself). There are at most 2^MASKED_DEVICES masks, so this table stays small.
-    """
-    shared = F.bit_count(F.col("mask").bitwiseAND(F.col("other")))
-    some = items.where(F.bit_count("mask") > 1)
-    by_size = F.row_number().over(Window.partitionBy("other").orderBy("n_2", "similar_id"))
-    first = some.select(F.col("mask").alias("other"), F.col("n").alias("n_2"), F.col("content_id").alias("similar_id")).withColumn("k", by_size).where(F.col("k") <= top + 1)
-    met = some.select("mask").distinct().join(F.broadcast(first.drop("k")), shared > 1).withColumn("c", shared)
-    best = met.withColumn("k", F.row_number().over(Window.partitionBy("mask", "c").orderBy("n_2", "similar_id"))).where(F.col("k") <= top + 1)
-    found = some.join(F.broadcast(best.select("mask", "c", "n_2", "similar_id")), "mask").where("content_id != similar_id")
-    return found.select("content_id", "similar_id", F.col("c").cast("long").alias("shared"), F.col("n").alias("n_1"), "n_2")
+# Parts whose items get their neighbours in a task of their own: at least this many.
+PARTS = 32
+# Items, and sixteenths of their acts, that the neighbours in one task are looked for among.
+BLOCK_ITEMS = 1 << 18
+# An item that meets more others than this is counted in a table of all items of the block.
+ACTIVE_MEETINGS = 10_000
+
+
+def _places(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All places of the ranges that start at ``first``, one range after the other."""
+    return np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+def _cuts(sizes: np.ndarray, most: int) -> np.ndarray:
+    """Where to cut a row of things so that each piece has a size of about ``most``; both ends are included."""
+    piece = np.cumsum(sizes) // most
+    return np.concatenate(([0], np.flatnonzero(piece[1:] != piece[:-1]) + 1, [len(sizes)]))
+
+
+def _neighbours(acts: pa.Table, top: int, least: int, active: int) -> pa.Table:
+    """The ``top`` most similar among ``items_2`` for each of ``items_1``; ``acts`` has a row for each device."""
+    flat = lambda name: pc.list_flatten(acts[name]).to_numpy()
+    lengths = pc.list_value_length(acts["items_2"]).to_numpy().astype(np.int64)
+    starts = np.cumsum(lengths) - lengths
+    others, other = np.unique(flat("items_2"), return_inverse=True)
+    other_n = np.empty(len(others), np.int64)
+    other_n[other] = flat("sizes_2")
+    # The devices of each item lie together.
+    items = flat("items_1")
+    order = np.argsort(items, kind="stable")
+    items, n = items[order], flat("sizes_1")[order]
+    device = np.repeat(np.arange(len(acts)), pc.list_value_length(acts["items_1"]).to_numpy())[order]
+    heads = np.flatnonzero(np.append(True, items[1:] != items[:-1]))
+    ends = np.append(heads[1:], len(items))
+    meetings = np.add.reduceat(lengths[device], heads)
+    items, n = items[heads], n[heads].astype(np.int64)
+    found = []
+
+    def keep(item: np.ndarray, near: np.ndarray, shared: np.ndarray) -> None:
+        real = (shared >= least) & (others[near] != items[item])
+        item, near, shared = item[real], near[real], shared[real]
+        similarity = shared / (n[item] + other_n[near] - shared)
+        if len(item) > top and item[0] == item[-1]:
+            real = similarity >= np.partition(similarity, -top)[-top]
+            item, near, shared, similarity = item[real], near[real], shared[real], similarity[real]
+        order = np.lexsort((near, -similarity, item))
+        order = order[np.arange(len(order)) - np.searchsorted(item[order], item[order]) < top]
+        found.append((items[item[order]], others[near[order]], shared[order], similarity[order]))
+
+    for k in np.flatnonzero(meetings > active):
+        of_item, counts = device[heads[k] : ends[k]], np.zeros(len(others), np.int64)
+        cuts = _cuts(lengths[of_item], 100 * active)
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+            counts += np.bincount(other[_places(starts[of_item[a:b]], lengths[of_item[a:b]])], minlength=len(others))
+        near = np.flatnonzero(counts >= least)
+        keep(np.full(len(near), k), near, counts[near])
+    rest = np.flatnonzero(meetings <= active)
+    cuts = _cuts(meetings[rest], 100 * active)
+    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+        some = rest[a:b]
+        of_items = device[_places(heads[some], ends[some] - heads[some])]
+        pairs = np.repeat(some, meetings[some]) * len(others) + other[_places(starts[of_items], lengths[of_items])]
+        pairs.sort()
+        first = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1])[: len(pairs)])
+        keep(pairs[first] // len(others), pairs[first] % len(others), np.diff(np.append(first, len(pairs))))
+    columns = [np.concatenate(c) for c in zip(*found, strict=True)]
+    return pa.table(dict(zip(("item", "similar", "shared", "similarity"), columns, strict=True)))
 
 
 def similar_items(
-    events: DataFrame, top: int = 10, least: int = 2, active: int = ACTIVE_ITEMS, block: int = BLOCK_ITEMS
+    events: DataFrame, top: int = 10, least: int = 2, active: int = ACTIVE_MEETINGS, block: int = BLOCK_ITEMS
 ) -> DataFrame:
     """``(content_id, rank, similar_id, shared, similarity)``: each item's ``top`` most similar items.
 
@@ -73,23 +103,29 @@ def similar_items(
     if least < 2:
         raise ValueError("items that share one device only are not searched for")
     acts = events.select("imei", "content_id").distinct().checkpoint()
-    masked = _masked_devices(acts, active)
-    bits = acts.join(F.broadcast(masked), "imei", "left")
-    items = bits.groupBy("content_id").agg(F.count(F.lit(1)).alias("n"), F.bit_or(F.coalesce("bit", F.lit(0))).alias("mask"))
-    items = items.where(F.col("n") >= least).checkpoint()
-    light = bits.where("bit is null").select("imei", "content_id")
-    pairs = _pairs(split_hot_join(light, items, ["content_id"], stage=False), block)
-    pairs = pairs.withColumn("shared", F.col("c") + F.bit_count(F.col("mask_1").bitwiseAND(F.col("mask_2"))))
-    ways = [F.struct(F.col(f"content_id_{a}").alias("content_id"), F.col(f"content_id_{b}").alias("similar_id")) for a, b in ((1, 2), (2, 1))]
-    found = pairs.where(F.col("shared") >= least).select(F.explode(F.array(*ways)).alias("way"), "shared", "n_1", "n_2").select("way.*", "shared", "n_1", "n_2")
-    if not masked.isEmpty():
-        found = found.unionByName(_alike_by_mask(items, top).where(F.col("shared") >= least))
-    scored = found.select("content_id", "similar_id", "shared", (F.col("shared") / (F.col("n_1") + F.col("n_2") - F.col("shared"))).alias("similarity"))
-    rank = F.row_number().over(Window.partitionBy("content_id").orderBy(F.desc("similarity"), "similar_id"))
-    # A neighbour found both ways is there twice, so twice as many rows hold the first ``top`` of them.
-    best = scored.withColumn("rank", rank).where(F.col("rank") <= 2 * top)
-    once = best.groupBy("content_id", "similar_id").agg(F.max("shared").alias("shared"), F.max("similarity").alias("similarity"))
-    return once.withColumn("rank", rank).where(F.col("rank") <= top).select("content_id", "rank", "similar_id", "shared", "similarity")
+    sizes = acts.groupBy("content_id").agg(F.count(F.lit(1)).cast("int").alias("n")).where(F.col("n") >= least)
+    # Numbers in the order of the ids, so that ties can go by number.
+    items = sizes.orderBy("content_id").withColumn("item", F.monotonically_increasing_id()).checkpoint()
+    total = items.agg(F.count(F.lit(1)).alias("items"), F.coalesce(F.sum("n"), F.lit(0)).alias("acts")).first()
+    by_acts = math.ceil(total.acts / (16 * block))
+    parts = {1: max(PARTS, by_acts), 2: max(1, by_acts, math.ceil(total.items / block))}
+
+    rows = split_hot_join(acts, items, ["content_id"], stage=False).select("imei", "item", "n").repartition("imei")
+
+    def dealt(k: int) -> DataFrame:
+        """What each device did in each part of the items."""
+        part = F.pmod(F.xxhash64("item"), F.lit(parts[k])).cast("int").alias(f"part_{k}")
+        each = rows.groupBy("imei", part).agg(F.collect_list(F.struct("item", "n")).alias("acts"))
+        return each.select("imei", f"part_{k}", F.col("acts.item").alias(f"items_{k}"), F.col("acts.n").alias(f"sizes_{k}"))
+
+    # A single item that meets only itself adds nothing.
+    both = dealt(1).join(dealt(2), "imei").drop("imei").where((F.size("items_1") > 1) | (F.col("items_1") != F.col("items_2")))
+    tasks = both.repartition(parts[1] * parts[2], "part_1", "part_2").groupBy("part_1", "part_2")
+    found = tasks.applyInArrow(lambda acts: _neighbours(acts, top, least, active), "item long, similar long, shared long, similarity double")
+    rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("similarity"), "similar"))
+    best = found.withColumn("rank", rank).where(F.col("rank") <= top).join(items.select("item", "content_id"), "item")
+    names = items.select(F.col("item").alias("similar"), F.col("content_id").alias("similar_id"))
+    return best.join(names, "similar").select("content_id", "rank", "similar_id", "shared", "similarity")
 
 
 # DuckDB SQL of the ten most similar items over the whole log.

@@ -37,6 +37,24 @@ def test_similar_items_equal_brute_force(spark, active, block):
     assert sorted(tuple(r) for r in found) == brute_force(acts)
 
 
+def _shuffled_rows(plan) -> int:
+    """Rows written by all shuffles of an executed plan."""
+    if "QueryStage" in plan.nodeName() or plan.nodeName() == "AdaptiveSparkPlan":
+        return _shuffled_rows(plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan.plan())
+    metric = plan.metrics().get("shuffleRecordsWritten")
+    children = plan.children()
+    return (metric.get().value() if metric.isDefined() else 0) + sum(_shuffled_rows(children.apply(k)) for k in range(children.size()))
+
+
+def test_similar_items_shuffle_acts_not_pairs(spark):
+    devices, items = 40, 500
+    acts = spark.range(devices * items).selectExpr(f"concat('d', id % {devices}) imei", f"concat('i', id div {devices}) content_id")
+    found = similarity.similar_items(acts)
+    assert len(found.collect()) == 10 * items
+    # 20,000 acts and ten neighbours for each item, but 124,750 pairs of items.
+    assert devices * items <= _shuffled_rows(found._jdf.queryExecution().executedPlan()) < 3 * devices * items
+
+
 def test_no_neighbours(spark):
     events = spark.createDataFrame([("d", "a"), ("d", "b")], "imei string, content_id string")
     assert similarity.similar_items(events).count() == 0
