@@ -1,7 +1,10 @@
 """Toxicity scores on held-out made-up texts, exact neighbours, and the corpus pipeline."""
 
+import os
 import random
+import sys
 import tracemalloc
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +46,17 @@ def test_scores_tell_held_out_texts_apart(spark):
     assert 700 < kept.count() < 740
 
 
+def test_texts_are_not_shuffled_to_drop_toxic_ones(spark, workdir):
+    table = _table(spark, 60)
+    table.write.parquet(f"{workdir}/docs")
+    docs = spark.read.parquet(f"{workdir}/docs")
+    kept = toxicity.drop_toxic(docs, table.select("doc_id", "toxic"))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+    scores = {r.doc_id: r.score for r in toxicity.toxicity_scores(docs, table.select("doc_id", "toxic")).collect()}
+    assert sorted(kept.collect()) == sorted(r for r in docs.collect() if scores[r.doc_id] < 0.3)
+
+
 def test_few_examples_of_a_word_are_enough(spark):
     rng = random.Random(4)
     filler = lambda: [rng.choice("abcdefgh") + rng.choice("aeiou") + rng.choice("xyz") * 2 for _ in range(12)]
@@ -127,3 +141,14 @@ def test_index_of_examples_is_built_in_little_memory():
     tracemalloc.stop()
     assert len(index.vocabulary) == 5000 and index.vocabulary["word0"] == 0
     assert peak < 72 * examples * each
+
+
+@pytest.mark.skipif(sys.platform != "linux", reason="reads /proc")
+def test_freed_memory_goes_back_to_the_system():
+    held = lambda: int(Path("/proc/self/statm").read_text().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+    # Every hundredth piece stays, so that the freed ones lie between others.
+    pieces = [bytes(2000) for _ in range(100_000)]
+    pieces = pieces[::100]
+    before = held()
+    toxicity._give_back()
+    assert before - held() > 100e6 and len(pieces) == 1000
