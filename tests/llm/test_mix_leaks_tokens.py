@@ -57,6 +57,25 @@ def test_equal_rows_that_fit_only_alone(spark):
     assert sorted((r.doc_id, r.taken) for r in found) == [(1, 10), (1, 10), (2, 0)]
 
 
+def test_mix_takes_few_jobs_and_does_not_depend_on_how_many_hashes_are_seen_at_once(spark, monkeypatch):
+    rng, steps, stored = random.Random(3), [], mixing.stored
+    monkeypatch.setattr(mixing, "stored", lambda df, name: steps.append(name) or stored(df, name))
+    rows = [(k, "ab"[k % 7 == 0], "w " * rng.choice((3, 11, 40, 300, 900))) for k in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    found = sorted(map(tuple, mixing.mix_counts(docs, tolerance=0.0).collect()))
+    assert len(steps) <= 6
+    monkeypatch.setattr(mixing, "_AHEAD", 2)
+    assert sorted(map(tuple, mixing.mix_counts(docs, tolerance=0.0).collect())) == found
+
+
+def test_room_is_filled_by_hash():
+    end = 1 << 36
+    assert mixing.fill([], 0, 99, 10, 0.0, [(1, 4, 4), (2, 8, 8), (3, 5, 5), (4, 2, 2)], False)[0] == [(0, 2, 99), (2, 4, 6), (4, end, 1)]
+    # Two documents of one hash fit alone but not together.
+    assert mixing.fill([], 0, 99, 10, 0.0, [(1, 6, 12), (2, 10, 10)], False)[0] == [(0, 1, 99), (1, 1, 10), (2, end, 10)]
+    assert mixing.fill([(0, 1, 9)], 5, 7, 7, 0.0, [(6, 3, 3)], True) == ([(0, 1, 9)], 5, 7, 7, 4, True)
+
+
 ITEM = "A train leaves Paris at 9 with 120 people and travels 300 km to reach Lyon before noon while another waits near Dijon"
 
 
