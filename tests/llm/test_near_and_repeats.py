@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 import xxhash
 
-from feedlens.llm import repeats, simhash
+from feedlens.llm import graph, repeats, simhash
 from feedlens.llm.graph import component_roots, forest
 
 ODD = [None, "", " \t\n", "one", "one two", "ONE two", "É é x", "a " * 400]
@@ -92,3 +92,11 @@ def test_repeated_passages_with_repeated_and_missing_ids(spark):
     docs = spark.createDataFrame([(1, text), (1, text), (None, text), (2, text + " end")], "doc_id long, text string")
     assert sorted((r.doc_id or 0, r.n_removed) for r in repeats.drop_repeats(docs).collect()) == [(0, 0), (1, 0), (1, 0), (2, 60)]
     assert repeats.drop_repeats(docs.limit(0)).count() == 0
+
+
+def test_no_stage_of_the_near_copy_search_has_two_python_steps(spark, monkeypatch):
+    plans, stored = [], graph.stored
+    monkeypatch.setattr(graph, "stored", lambda df, name: plans.append(df._jdf.queryExecution().executedPlan().toString()) or stored(df, name))
+    docs = spark.createDataFrame([(k, f"one two three four {k % 2}") for k in range(6)], "doc_id long, text string")
+    assert {r.component_id for r in simhash.near_duplicates(docs).collect()} <= {0, 1}
+    assert plans and max(plan.count("MapInArrow") for plan in plans) == 1
